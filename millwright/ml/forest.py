@@ -25,12 +25,15 @@ from millwright.ml.split import (
     training_sizes,
 )
 from millwright.schema import LABEL, MODEL_FEATURES
+from millwright.sources.scratch import materialize
 
 MIN_ROWS_PER_LABEL = 2
 
 # Every task ships a histogram for every open tree node, so few large partitions train fastest.
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
+# Column metadata that spares Spark ML a pass over the labels.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -62,32 +65,28 @@ class FailureModel:
         """
         counts = label_counts(rows)
         require_labels(counts, 1)
-        scaler = fit_scaler(rows)
         assembler = VectorAssembler(
             inputCols=list(SCALED.values()), outputCol="_features", handleInvalid="keep"
         )
-        examples = (
+        preparation = [fit_scaler(rows), assembler]
+        laid_out = (
             rows.select(*MODEL_FEATURES, LABEL, "draw")
             .repartition(_task_count(rows, sum(counts.values())), "draw")
             .sortWithinPartitions("draw", LABEL)
-            .withColumn("_weight", by_label(balanced_weights(counts)))
         )
-        forest = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol=LABEL,
-            weightCol="_weight",
-            probabilityCol="_probabilities",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            # The usual square root of the feature count; Spark's "sqrt" would round it up.
-            featureSubsetStrategy=str(math.isqrt(len(MODEL_FEATURES))),
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-        ).fit(assembler.transform(scaler.transform(examples)))
+        weight = by_label(balanced_weights(counts)).alias("_weight")
+        label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
+        examples = PipelineModel(preparation).transform(laid_out).select("_features", label, weight)
+        # Spark ML plans its input four times, and would repeat the shuffle each time.
+        examples.persist()
+        try:
+            forest = _classifier(settings).fit(examples)
+        finally:
+            examples.unpersist()
         forest.setRawPredictionCol("").setPredictionCol("")
-        return cls(PipelineModel([scaler, assembler, forest]))
+        # The training summary holds the session, which cannot always be sent to the executors.
+        forest._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        return cls(PipelineModel([*preparation, forest]))
 
     @classmethod
     def load(cls, path: str) -> "FailureModel":
@@ -127,9 +126,9 @@ def prepare_deck(features: DataFrame, seed: int, min_rows_per_label: int) -> Dec
     """Check the labelled rows of a feature table and store them, shuffled, for training."""
     deck = Deck.shuffle(with_model_features(features), seed)
     require_labels(deck.counts, min_rows_per_label)
-    deck = deck.materialized()
-    require_finite(deck.rows)
-    return deck
+    rows = materialize(deck.rows)
+    require_finite(rows)
+    return Deck(rows, deck.counts)
 
 
 def fit_with_holdout(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> HoldoutFit:
@@ -142,6 +141,23 @@ def fit_with_holdout(features: DataFrame, settings: ForestSettings = DEFAULT_FOR
     return HoldoutFit(model, holdout, train_rows, sum(deck.counts.values()) - train_rows)
 
 
+def _classifier(settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        featuresCol="_features",
+        labelCol=LABEL,
+        weightCol="_weight",
+        probabilityCol="_probabilities",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        # The usual square root of the feature count; Spark's "sqrt" would round it up.
+        featureSubsetStrategy=str(math.isqrt(len(MODEL_FEATURES))),
+        cacheNodeIds=True,
+        checkpointInterval=-1,
+    )
+
+
 def _task_count(rows: DataFrame, row_count: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))

@@ -11,7 +11,8 @@ from millwright.operators.skew import HotKeys, lookup
 from millwright.schema import BATCH_FORMATS
 from millwright.sources.scratch import materialize
 
-# The number of untrained files at which a retraining falls due.
+# How often the raw folder is checked, and at how many untrained files a retraining falls due.
+POLL_SECONDS = 15
 RETRAIN_THRESHOLD = 3
 
 

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.times import SECOND, floor_divide
-from millwright.operators.arrivals import RETRAIN_THRESHOLD, data_files
-
-POLL_SECONDS = 15
+from millwright.operators.arrivals import POLL_SECONDS, RETRAIN_THRESHOLD, data_files
 
 # One day of polls at the default interval. It bounds the arrays that a task folds over.
 _POLLS_PER_BLOCK = 5760

@@ -35,18 +35,21 @@ class HotKeys:
     pieces: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the groups of ``rows``."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
+        """Count the groups of ``rows``; in a summary, each row stands for ``weight`` rows."""
         spark = rows.sparkSession
+        size = (F.sum(weight) if weight else F.count("*")).alias("size")
         largest = (
             rows.groupBy(F.xxhash64(*keys))
-            .count()
-            .where(F.col("count") > MIN_SPLIT_ROWS.of(spark))
-            .orderBy(F.desc("count"))
+            .agg(size)
+            .where(F.col("size") > MIN_SPLIT_ROWS.of(spark))
+            .orderBy(F.desc("size"))
             .limit(2 * SHUFFLE_PARTITIONS.of(spark))
             .collect()
         )
-        return cls.among(spark, keys, dict(largest), rows.count()) if largest else cls(keys)
+        if not largest:
+            return cls(keys)
+        return cls.among(spark, keys, dict(largest), total=rows.agg(size).first()[0])
 
     @classmethod
     def among(

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -26,6 +28,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

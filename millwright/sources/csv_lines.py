@@ -28,6 +28,8 @@ _VALUE_CHECKS = {
     "sensor": (SENSORS, parsing.parse_number),
     "label": ([LABEL], parsing.parse_whole_number),
 }
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_FILE_FACTS = ("file_name", "unterminated", "header_no", "width", "layout")
 _KINDS = ("file", "reading", "rejected")
 _RECORD_SCHEMA = StructType(
     [
@@ -47,9 +49,10 @@ def lines_of_texts(texts: DataFrame) -> DataFrame:
     holds its header, so that even an empty file leaves a trace.
     """
     content = F.coalesce("content", F.lit(""))
+    text = F.concat(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit("\n"))
     files = texts.select(
         "file_name",
-        F.split(F.ltrim(content, F.lit("﻿")), r"\r?\n|\r\z").alias("lines"),
+        F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
         ((content != "") & ~content.endswith("\n")).alias("unterminated"),
     )
     headed = files.withColumn("header", F.get(F.array_remove("lines", ""), 0)).withColumn(
@@ -108,9 +111,6 @@ def lines_of_splits(scan: DataFrame) -> DataFrame:
     )
 
 
-_FILE_FACTS = ("file_name", "unterminated", "header_no", "width", "layout")
-
-
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add the header's ``width`` and the place of each field, null unless each is named once."""
     names = F.col("names")
