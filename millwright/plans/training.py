@@ -18,6 +18,7 @@ from millwright.sources.scratch import materialize, scratch_folder
 from millwright.sources.versions import StoredTable
 
 _FEATURES_SQL = ", ".join(MODEL_FEATURES)
+_FEATURE_NAMES_SQL = f"SELECT unnest({list(MODEL_FEATURES)}) AS feature"
 _SCORED_FIELDS = (*READING_FIELDS, "probability", "prediction")
 
 
@@ -81,9 +82,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCALER_STATS_SQL = f"""
 SELECT feature, list_position({list(MODEL_FEATURES)}, feature) - 1 AS position,
-       count(*) AS train_rows, avg(value) AS mean, stddev_pop(value) AS std,
+       count(value) AS train_rows, avg(value) AS mean, stddev_pop(value) AS std,
        if(min(value) = max(value), 1, std) AS scale
 FROM (UNPIVOT ({LABELED_FEATURES_SQL}) ON {_FEATURES_SQL} INTO NAME feature VALUE value)
+RIGHT JOIN ({_FEATURE_NAMES_SQL}) USING (feature)
 GROUP BY feature"""
 
 
@@ -114,6 +116,7 @@ SELECT feature, count(*) FILTER (NOT is_new) AS covered_rows,
        avg(value) FILTER (is_new) AS pending_mean,
        (pending_mean - covered_mean) / coalesce(nullif(covered_std, 0), 1) AS shift
 FROM (UNPIVOT ({REFRESHED_FEATURES_SQL}) ON {_FEATURES_SQL} INTO NAME feature VALUE value)
+RIGHT JOIN ({_FEATURE_NAMES_SQL}) USING (feature)
 GROUP BY feature"""
 
 

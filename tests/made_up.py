@@ -10,10 +10,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from millwright.ml.forest import ForestSettings
 from millwright.schema import BASELINE_OF, DELIVERED_READING_SCHEMA, READING_FIELDS
 from millwright.sources.literals import small_table
 from tests.support import NAN, START, hours
 
+SMALL_FOREST = ForestSettings(trees=20, max_depth=3)
 HEADER = ",".join(READING_FIELDS)
 ODD_IDS = ["rig"] * 6 + ["Rig", "rig ", "", 'saw 9", bay 2', "kühler", "unlisted", None]
 
