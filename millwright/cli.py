@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright.jobs.etl import build_feature_table
 from millwright.jobs.feature_store import FeatureStore
+from millwright.jobs.retention import superseded_versions
 from millwright.jobs.retrain import Retraining, retrain_cycle
 from millwright.jobs.train import load_features, score_features, train_model
 from millwright.ml.forest import DEFAULT_FOREST, ForestSettings
@@ -116,6 +117,12 @@ def _score_live(spark: SparkSession, options: argparse.Namespace) -> None:
     _serve(start_live_scoring(spark, options.raw_dir, store, options.model_dir, trigger=trigger))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the old versions of a table that nothing reads any more."""
+    for path in superseded_versions(spark, options.table_dir):
+        print(path)
+
+
 def _forest(options: argparse.Namespace) -> ForestSettings:
     return ForestSettings(trees=options.trees, max_depth=options.max_depth, seed=options.seed)
 
@@ -177,4 +184,5 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "raw_dir history_dir", archive, stream)
     live = command("score-live", _score_live, "raw_dir model_dir output_dir", stream)
     live.add_argument("--machine-buckets", type=int, default=1, help="partitions per day")
+    command("superseded", _superseded, "table_dir")
     return parser

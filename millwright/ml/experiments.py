@@ -22,6 +22,7 @@ from millwright.ml.forest import (
 from millwright.ml.metrics import label_measures, quality, row_count
 from millwright.operators.cleaning import failure_count
 from millwright.operators.rule import DEFAULT_RULE, Rule, apply_rule
+from millwright.operators.series import WHOLE_GROUP
 from millwright.schema import LABEL
 from millwright.sources.literals import small_table
 from millwright.sources.scratch import materialize, scratch_folder, write_and_read
@@ -81,6 +82,8 @@ def depth_search(
         for depth in depths
         for fold in range(1, folds + 1)
     ]
+    # Summed in a fixed order, so that equal areas give exactly equal means.
+    all_folds = Window.partitionBy("max_depth").orderBy("roc_auc").rowsBetween(*WHOLE_GROUP)
     results = materialize(
         _run_trials(deck.rows, trials).select(
             "max_depth",
@@ -89,7 +92,7 @@ def depth_search(
             row_count().alias("test_rows"),
             F.col("positives").alias("test_failures"),
             "roc_auc",
-            F.avg("roc_auc").over(_all_folds()).alias("mean_auc"),
+            F.avg("roc_auc").over(all_folds).alias("mean_auc"),
         )
     )
     best = results.orderBy(F.desc("mean_auc"), "max_depth").select("max_depth").limit(1)
@@ -123,7 +126,8 @@ def daily_backtest(
     if not trials:
         return report.withColumns(dict.fromkeys(("roc_auc", "recall"), F.lit(None).cast("double")))
     recall = label_measures(1)["recall"].alias("recall")
-    return report.join(_run_trials(deck.rows, trials).select("day", "roc_auc", recall), "day", "left")
+    measures = _run_trials(deck.rows, trials).select("day", "roc_auc", recall)
+    return report.join(measures, "day", "left")
 
 
 class _Trial(NamedTuple):
@@ -155,9 +159,3 @@ def _run_trials(rows: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
         ]
         scores = reduce(DataFrame.unionByName, (trial.result() for trial in running))
     return quality(scores, list(trials[0].labels))
-
-
-def _all_folds():
-    """A depth's folds in a fixed order, so that equal areas give exactly equal means."""
-    folds = Window.partitionBy("max_depth").orderBy("fold")
-    return folds.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import is_missing, or_zero, share
 from millwright.operators.cleaning import binary_labeled
-from millwright.operators.series import BEFORE_ROW, WHOLE_GROUP, Fold, over_series
+from millwright.operators.series import BEFORE_ROW, WHOLE_GROUP, Fold, over_summary
 from millwright.operators.skew import HotKeys, lookup
 from millwright.schema import LABEL
 from millwright.sources.scratch import materialize
@@ -130,7 +130,7 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         for name in ("ones", "zeros")
         for span, frame in (("below", BEFORE_ROW), ("in_all", WHOLE_GROUP))
     }
-    levels = over_series(_levels(rows, keys), keys, ["score"], folds, hot=HotKeys.measure(rows, keys))
+    levels = over_summary(_levels(rows, keys), HotKeys.measure(rows, keys), ["score"], folds)
     true_alarms = F.col("ones_in_all") - or_zero("ones_below")
     false_alarms = F.col("zeros_in_all") - or_zero("zeros_below")
     return levels.select(
@@ -165,7 +165,7 @@ def _area(rows: DataFrame, keys: Sequence[str], hot: HotKeys, *more: Column) ->
     pairs_won = F.sum(F.col("ones") * (or_zero("zeros_below") + F.col("zeros") / 2))
     pairs = F.sum("ones").cast("double") * F.sum("zeros")
     return (
-        over_series(_levels(rows, keys), keys, ["score"], below, hot=hot)
+        over_summary(_levels(rows, keys), hot, ["score"], below)
         .groupBy(*keys)
         .agg(
             F.sum("ones").alias("positives"),

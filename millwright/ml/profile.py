@@ -68,16 +68,14 @@ def feature_quantiles(
 ) -> DataFrame:
     """Per label, feature and percent, a value of the feature within ``rank_error`` of that rank."""
     fractions = [percent / 100 for percent in percents]
-    sketches = (
-        F.percentile_approx(name, fractions, round(1 / rank_error)).alias(name)
-        for name in MODEL_FEATURES
-    )
+    values = F.percentile_approx("value", fractions, round(1 / rank_error))
     levels = F.arrays_zip(F.lit(list(percents)).alias("percent"), "value")
     return (
         binary_labeled(rows)
-        .groupBy(LABEL)
-        .agg(F.count("*").alias("readings"), *sketches)
-        .unpivot([LABEL, "readings"], list(MODEL_FEATURES), "feature", "value")
+        # One group per feature, so that no single task merges the sketches of all features.
+        .unpivot(LABEL, list(MODEL_FEATURES), "feature", "value")
+        .groupBy(LABEL, "feature")
+        .agg(F.count("*").alias("readings"), values.alias("value"))
         .select(LABEL, "feature", "readings", F.inline(levels))
         .select(LABEL, "feature", "percent", "readings", "value")
     )

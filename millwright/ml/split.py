@@ -99,13 +99,13 @@ class Deck:
         which bounds the table of offsets and has no effect on the order.
         """
         spark = table.sparkSession
-        range_bits = (8 * SHUFFLE_PARTITIONS.of(spark)).bit_length()
+        range_bits = max(8, (2 * SHUFFLE_PARTITIONS.of(spark)).bit_length())
         rows = (
             binary_labeled(table)
             .withColumn("_hash", F.xxhash64(F.lit(seed), *table.columns))
-            .withColumn("_range", F.shiftright("_hash", 64 - range_bits))
+            .withColumn("_pile", F.shiftright("_hash", 64 - range_bits))
         )
-        pile = ["_range", LABEL]
+        pile = ["_pile", LABEL]
         piles = sorted(rows.groupBy(*pile).agg(F.xxhash64(*pile), F.count("*")).collect())
         counts, offsets = Counter(), []
         for hash_range, label, _, size in piles:
@@ -113,7 +113,7 @@ class Deck:
             counts[int(label)] += size
         hot = HotKeys.among(spark, pile, {key: size for *_, key, size in piles}, counts.total())
         ranked = over_series(rows, pile, ["_hash", *table.columns], {"_rank": position()}, hot=hot)
-        earlier = small_table(spark, offsets, f"_range bigint, {LABEL} bigint, _earlier bigint")
+        earlier = small_table(spark, offsets, f"_pile bigint, {LABEL} bigint, _earlier bigint")
         draw = (F.col("_earlier") + F.col("_rank")).alias("draw")
         return cls(ranked.join(F.broadcast(earlier), pile).select(*table.columns, draw), counts)
 
@@ -121,8 +121,9 @@ class Deck:
         """True for evenly spaced draws, exactly as many per label as ``training_sizes`` leaves."""
         sizes = training_sizes(self.counts, holdout_share)
         held_out = by_label({label: count - sizes[label] for label, count in self.counts.items()})
-        # The product of two row counts can exceed 64 bits.
-        return F.col("draw").cast("decimal(18,0)") * held_out % by_label(self.counts) < held_out
+        product_overflows = max(self.counts.values(), default=0) ** 2 >= 2**63
+        draw = F.col("draw").cast("decimal(18,0)" if product_overflows else "bigint")
+        return draw * held_out % by_label(self.counts) < held_out
 
     @staticmethod
     def fold(folds: int) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import SECOND, elapsed
 from millwright.operators.cleaning import clean, clean_timed, failure_count
-from millwright.operators.series import BEFORE_ROW, WHOLE_GROUP, Fold, over_series, position
+from millwright.operators.series import (
+    BEFORE_ROW,
+    WHOLE_GROUP,
+    Fold,
+    over_series,
+    over_summary,
+    position,
+)
 from millwright.operators.skew import HotKeys, lookup
 from millwright.schema import BATCH_FORMATS
 from millwright.sources.scratch import materialize
@@ -155,7 +162,7 @@ def late_readings(readings: DataFrame, entries: DataFrame) -> DataFrame:
     }
     hot = HotKeys.measure(timed, ["machine_id"])
     late_arrivals = (
-        over_series(spans, ["machine_id"], ["arrived_at"], seen_before, hot=hot)
+        over_summary(spans, hot, ["arrived_at"], seen_before)
         .where(F.col("oldest") < F.col("newest_before"))
         .select(*arrival, *seen_before)
     )

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from millwright.functions.times import elapsed, utc_day, utc_hour
 from millwright.operators.cleaning import clean, clean_timed, failure_count
 from millwright.operators.rule import DEFAULT_RULE, Rule, apply_rule
-from millwright.operators.series import WHOLE_GROUP, Fold, last_rows, over_series, position
+from millwright.operators.series import (
+    WHOLE_GROUP,
+    Fold,
+    last_rows,
+    over_series,
+    over_summary,
+    position,
+)
 from millwright.operators.skew import HotKeys
 from millwright.schema import (
     LABEL,
@@ -124,9 +131,8 @@ def excursion_episodes(
         .groupBy("machine_id", "calm_before")
         .agg(*(column.alias(name) for name, column in summary.items()))
     )
-    return over_series(
-        episodes, ["machine_id"], ["calm_before"], {"episode_no": position()}, hot=hot
-    ).select("machine_id", "episode_no", *summary)
+    numbered = over_summary(episodes, hot, ["calm_before"], {"episode_no": position()})
+    return numbered.select("machine_id", "episode_no", *summary)
 
 
 def daily_health(readings: DataFrame, baselines: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(keys)`` sends each group to one task. That is what ordinary groups get
 here. Hot groups are cut by range into consecutive pieces, the same window runs over each piece,
-and two small tables restore what a piece cannot see: the totals of the other pieces, and the last
+and a small table of pieces restores what one cannot see: the totals of the others, and the last
 few rows before it. The cut is on the whole sort order, so it also divides bursts at one instant,
 rows without a time and heaps of identical rows.
 """
@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.operators.skew import HotKeys, piece_count
+from millwright.operators.skew import HotKeys, piece_count, salt
 from millwright.sources.scratch import materialize
 
 THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -74,12 +74,24 @@ def over_series(
     )
 
 
+def over_summary(
+    summary: DataFrame, hot_in_source: HotKeys, order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    """``over_series`` on a costly aggregate, without computing it a second time to measure it.
+
+    A group can only be too large in the summary if it is in the table that was summarized.
+    """
+    if hot_in_source:
+        return over_series(materialize(summary), hot_in_source.keys, order, folds)
+    return over_series(summary, hot_in_source.keys, order, folds, hot=hot_in_source)
+
+
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The last ``count`` rows of each group, with ``recency`` counting back from 1."""
     if hot := HotKeys.measure(rows, keys):
         ordinary_rows, hot_rows = hot.separate(rows)
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *order), F.lit(hot.pieces))
-        candidates = _last(hot_rows.withColumn("_salt", salt), [*keys, "_salt"], order, count)
+        salted = hot_rows.withColumn("_salt", salt(order, hot.pieces))
+        candidates = _last(salted, [*keys, "_salt"], order, count)
         rows = ordinary_rows.unionByName(candidates.drop("_salt", "recency"))
     return _last(rows, keys, order, count)
 
@@ -104,9 +116,6 @@ def _window_columns(
     return columns
 
 
-_PIECE = ["_group", "_piece"]
-
-
 def _over_pieces(
     rows: DataFrame,
     keys: Sequence[str],
@@ -115,74 +124,73 @@ def _over_pieces(
     trailing: Trailing | None,
     pieces: int,
 ) -> DataFrame:
-    cut = _cut(rows, keys, order, pieces)
-    extended = cut.withColumn("_own", F.lit(True))
-    if trailing and trailing.rows_back:
-        borrowed = _borrowed_rows(cut, order, trailing.rows_back)
-        extended = extended.unionByName(borrowed.withColumn("_own", F.lit(False)))
-    own_folds = {
-        name: fold._replace(value=F.when(F.col("_own"), fold.value)) for name, fold in folds.items()
-    }
-    columns = _window_columns(_forward(_PIECE, ["_own", *order]), own_folds, trailing)
-    result = extended.withColumns(columns).where("_own")
-    if folds:
-        result = result.join(F.broadcast(_carried_totals(cut, folds)), _PIECE).withColumns(
-            {name: _complete(name, fold) for name, fold in folds.items()}
-        )
-    return result.select(*dict.fromkeys([*rows.columns, *columns]))
+    """The window columns, computed piece by piece.
+
+    There is at most one piece per range and one more per hot group, which bounds the broadcast.
+    """
+    rows_back = trailing.rows_back if trailing else 0
+    ranges = _sorted_ranges(rows, keys, order, pieces)
+    placed = ranges.join(F.broadcast(_pieces(ranges, folds, rows_back)), "_range").where(
+        F.col("_row").between(F.col("_piece"), F.col("_last_row"))
+    )
+    if rows_back:
+        # A piece's last rows also go to the next pieces, which may be as short as one row.
+        is_lent = F.col("_row") > F.col("_last_row") - rows_back
+        readers = F.when(is_lent, F.col("_piece_and_next")).otherwise(F.array("_piece"))
+        placed = placed.withColumn("_piece", F.explode(readers))
+    is_own = F.col("_row") >= F.col("_piece")
+    own_folds = {name: f._replace(value=F.when(is_own, f.value)) for name, f in folds.items()}
+    columns = _window_columns(_forward(["_piece"], ["_row"]), own_folds, trailing)
+    return (
+        placed.withColumns(columns)
+        .where(is_own)
+        .withColumns({name: _with_carry(name, fold) for name, fold in folds.items()})
+        .select(*dict.fromkeys([*rows.columns, *columns]))
+    )
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pieces: int) -> DataFrame:
-    """Number consecutive ranges of the sorted rows.
+def _sorted_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """The rows with their ``_range`` and a ``_row`` number that rises in sort order.
 
     Identical rows are told apart by the partition they come from, which a retried task reproduces
     whatever the order of its input. Range bounds are sampled, so the result is stored to give all
-    its readers the same cut. There are at most as many (group, piece) pairs as pieces plus hot
-    groups, which bounds everything that this module broadcasts.
+    its readers the same numbers.
     """
+    sort_order = [F.asc_nulls_last(name) for name in (*keys, *order)]
     return materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(pieces, *map(F.asc_nulls_last, [*keys, *order, "_source"]))
+        .repartitionByRange(count, *sort_order, "_source")
+        .sortWithinPartitions(*sort_order)
         .select(
             *rows.columns,
-            # Unlike the bare keys, a struct of them also matches on nulls in a join.
             (F.struct(*keys) if keys else F.lit(0)).alias("_group"),
-            F.spark_partition_id().alias("_piece"),
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().alias("_row"),
         )
     )
 
 
-def _borrowed_rows(cut: DataFrame, order: Sequence[str], rows_back: int) -> DataFrame:
-    """Each piece's last rows, copied into the following pieces, which may be a row long."""
-    following = _forward(["_group"], ["_piece"]).rowsBetween(1, rows_back)
-    borrowers = (
-        cut.select(*_PIECE)
-        .distinct()
-        .withColumn("_borrowers", F.collect_list("_piece").over(following))
-    )
-    return (
-        _last(cut, _PIECE, order, rows_back, name="_from_end")
-        .join(F.broadcast(borrowers), _PIECE)
-        .withColumn("_piece", F.explode("_borrowers"))
-        .select(*cut.columns)
-    )
-
-
-def _carried_totals(cut: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """Per piece, each fold over the earlier pieces, or over all if it spans the whole group."""
-    totals = cut.groupBy(*_PIECE).agg(
-        *(_AGGREGATES[fold.kind](fold.value).alias(name) for name, fold in folds.items())
+def _pieces(ranges: DataFrame, folds: Mapping[str, Fold], rows_back: int) -> DataFrame:
+    """One row per group and range, named by its first row, with what the other pieces add."""
+    totals = ranges.groupBy("_group", "_range").agg(
+        F.min("_row").alias("_piece"),
+        F.max("_row").alias("_last_row"),
+        *(_AGGREGATES[fold.kind](fold.value).alias(name) for name, fold in folds.items()),
     )
-    across_pieces = {
+    carried = {
         f"_carried_{name}": Fold(
             fold.kind, F.col(name), WHOLE_GROUP if fold.frame == WHOLE_GROUP else BEFORE_ROW
         )
         for name, fold in folds.items()
     }
-    carried = _window_columns(_forward(["_group"], ["_piece"]), across_pieces, None)
-    return totals.withColumns(carried).drop(*folds)
+    group = _forward(["_group"], ["_piece"])
+    piece_and_next = F.collect_list("_piece").over(group.rowsBetween(0, rows_back))
+    columns = {**_window_columns(group, carried, None), "_piece_and_next": piece_and_next}
+    return totals.withColumns(columns).drop("_group", *folds)
 
 
-def _complete(name: str, fold: Fold) -> Column:
+def _with_carry(name: str, fold: Fold) -> Column:
     carried = F.col(f"_carried_{name}")
     return carried if fold.frame == WHOLE_GROUP else _MERGES[fold.kind](carried, F.col(name))

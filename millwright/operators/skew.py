@@ -79,6 +79,11 @@ def _rows_per_task(spark: SparkSession, total: int) -> int:
     return max(MIN_SPLIT_ROWS.of(spark), half_partition, 1)
 
 
+def salt(columns: Sequence[str], count: int) -> Column:
+    """One of ``count`` values per row, the same again when a lost task is retried."""
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(count))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most one row per key.
 
@@ -117,7 +122,6 @@ def _variable_size(field: StructField) -> Column:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     salts = STREAM_SALTS.of(rows.sparkSession)
-    # Any salt finds the same match, so it may differ between attempts of a task.
-    salted = rows.withColumn("_salt", (F.rand() * salts).cast("int"))
+    salted = rows.withColumn("_salt", salt(rows.columns, salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -32,8 +32,10 @@ def features(readings: Iterable[tuple], window_rows: int = 5) -> list[tuple]:
             rolling = []
             for column in (2, 3, 5):
                 values = [other[column] for other in window]
-                rolling += [statistics.mean(values), statistics.stdev(values) if values[1:] else 0.0]
-            result.append((*row, *rolling, row[0] and (row[0] - series[0][0]).total_seconds() / 3600))
+                deviation = statistics.stdev(values) if len(values) > 1 else 0.0
+                rolling += [statistics.mean(values), deviation]
+            observed_hours = row[0] and (row[0] - series[0][0]).total_seconds() / 3600
+            result.append((*row, *rolling, observed_hours))
     return result
 
 

@@ -96,6 +96,7 @@ _ODD_ID_FIELDS = [
     *('"a,b"', '"a""b"', 'a"b', " a ", '""""', "null", "旋盤", "a\rb", "a\\", "x" * 20_000),
     *('"open', '"a"b', '"a""', "a,b"),
 ]
+_STRAY_NAMES = [".hidden.csv", "loud.CSV", "half.csv.tmp", "csv"]
 
 ODD_FILES = {
     "plain.csv": csv_text(odd_readings(40, seed=1)),
@@ -116,15 +117,15 @@ ODD_FILES = {
     "blank.csv": "\n\r\n",
     "empty.csv": "",
     "binary.csv": None,
-    **dict.fromkeys((".hidden.csv", "loud.CSV", "half.csv.tmp", "csv"), f"{HEADER}\n{_GOOD_LINE}\n"),
+    **dict.fromkeys(_STRAY_NAMES, f"{HEADER}\n{_GOOD_LINE}\n"),
 }
 
 
 def write_odd_plant(folder: Path) -> str:
-    chance = random.Random(7)
-    pick = chance.choice
+    pick = random.Random(7).choice
     names = [*ODD_FILES, *(f"batch{number}.parquet" for number in range(8)), "old.parquet.bak"]
     delays = [0, 0, 1, 15, 15, 16, 45, 300, 86_390, 86_400, 86_415, 200_000, 900_000]
+    scores = [None, NAN, *(tenths / 10 for tenths in range(11))]
     tables = {
         "sensor_readings": (DELIVERED_READING_SCHEMA.names, odd_readings(400, seed=2)),
         "raw_files": (
@@ -164,15 +165,16 @@ def write_odd_plant(folder: Path) -> str:
         "holdout_scores": (
             ["run_id", "machine_id", "failure", "score"],
             [
-                *((2, "rig", 0, 0.1), (3, "rig", 1, 0.9), (4, "rig", 0, 0.9), (5, "rig", None, 0.5)),
-                *(
-                    (1, pick(ODD_IDS), pick([0, 0, 1, 2, None]), pick([*scores, None, NAN]))
-                    for scores in [[tenths / 10 for tenths in range(11)]] * 300
-                ),
+                *((1, pick(ODD_IDS), pick([0, 0, 1, 2, None]), pick(scores)) for _ in range(300)),
+                (2, "rig", 0, 0.1),
+                (3, "rig", 1, 0.9),
+                (4, "rig", 0, 0.9),
+                (5, "rig", None, 0.5),
             ],
         ),
     }
     for name, (columns, rows) in tables.items():
-        records = [dict(zip(columns, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records), folder / f"{name}.parquet", write_statistics=False)
+        table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows])
+        # Parquet statistics leave out NaN, which misleads DuckDB's optimizer.
+        pq.write_table(table, folder / f"{name}.parquet", write_statistics=False)
     return str(folder)

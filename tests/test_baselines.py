@@ -35,7 +35,8 @@ def test_the_rule_is_strict_upward_only_and_unknown_without_a_baseline(spark):
         reading(7, "M", 99.0): None,
     }
     readings = readings_table(spark, risks)
-    assert_same_rows(risk_scores(readings, baselines), [(*r[:8], risk) for r, risk in risks.items()])
+    expected = [(*row[:8], risk) for row, risk in risks.items()]
+    assert_same_rows(risk_scores(readings, baselines), expected)
     on_pressure = risk_scores(readings, baselines, Rule({"pressure": 1.0}, excursion_risk=0.9))
     assert rows_of(on_pressure.where("risk = 0.9").select("pressure")) == [(99.0,)]
 
@@ -73,7 +74,8 @@ def test_refitting_repeats_until_no_excursion_is_left(spark, either_plan):
     rows += [reading(0, "crossed", 90.0), reading(0, "crossed", current=20.0)]
     rows += [reading(0, "on the margin", 60.0), reading(0, "on the margin", 72.0)]
     expected = refit_by_hand(rows)
-    assert {("ladder", 1.0, 0.5, 1.0, 5.0, 1, 5, 5), ("crossed", *[None] * 4, 0, 2, 1)} & {*expected}
+    assert ("ladder", 5.5, 0.5, 1.0, 5.0, 2, 4, 4) in expected
+    assert ("crossed", None, None, None, None, 0, 2, 1) in expected
     assert_same_rows(refit_baselines(readings_table(spark, rows)), expected)
 
 

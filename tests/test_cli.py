@@ -17,7 +17,7 @@ def test_from_readings_to_scores(spark, run, tmp_path, capsys):
     readings.repartition(3).write.parquet(str(tmp_path / "readings"))
     run("export ./readings ./raw")
     run("validate ./raw ./verdicts")
-    assert [row.status for row in spark.read.parquet(f"{tmp_path}/verdicts").collect()] == ["ok"] * 3
+    assert spark.read.parquet(f"{tmp_path}/verdicts").where("status = 'ok'").count() == 3
     run("etl ./raw ./features")
     assert "feature_rows=90" in capsys.readouterr().out
     run("train ./features ./models --trees 3")

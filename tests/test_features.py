@@ -1,6 +1,7 @@
 import pytest
 
 from millwright.jobs.feature_store import FeatureStore
+from millwright.jobs.retention import superseded_versions
 from millwright.operators.features import machine_features
 from millwright.schema import FEATURE_TABLE_FIELDS
 from tests import by_hand
@@ -54,7 +55,9 @@ def test_a_late_reading_rewrites_only_the_days_within_its_reach(spark, tmp_path)
     assert merge(reading(24 * 5 + 1, "daily", 99.0)) == ["08", "09", "10", "11", "12"]
     assert merge(reading(24 * 12, "daily", 1.0)) == ["15"]
     assert merge(reading(1, "daily", None)) == []
+    assert superseded_versions(spark, tmp_path, keep=1) == []
     assert len(merge(reading(-1, "daily", 5.0))) == 14
+    assert len(superseded_versions(spark, tmp_path, keep=1)) == 3
     assert len(merge(reading(241, "rare", 5.0), reading(None, "new", 5.0))) == 2
 
 

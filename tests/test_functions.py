@@ -2,7 +2,6 @@ import random
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from millwright.functions import times
 from millwright.functions.numbers import round_thousandths
@@ -15,7 +14,7 @@ def test_rounding_agrees_with_python_on_ties_and_near_ties(spark):
     values = [0.0625, 0.1875, 2.0005, 0.0005, -0.0005, 1e-320, 4.6e12 + 0.0005, 1e300, INF, -INF]
     values += [halves / 2000 for halves in range(-4001, 4001, 2)]
     values += [round(chance.uniform(0, 1200), 4) for _ in range(20_000)]
-    values += [chance.uniform(1, 10) * 10**exponent for exponent in range(-5, 18) for _ in range(200)]
+    values += [chance.uniform(1, 10) * 10**power for power in range(-5, 18) for _ in range(200)]
     table = small_table(spark, ([value] for value in values), "value double")
     rounded = rows_of(table.select("value", round_thousandths("value")))
     assert [pair for pair in rounded if pair[1] != round(pair[0], 3)] == []
@@ -29,8 +28,8 @@ def test_times_are_formatted_and_cut_in_utc_whatever_the_session_zone(spark, zon
         datetime(2025, 11, 2, 23, 59, 59, 999_999, UTC),
         datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
     ]
-    time = F.col("time")
-    columns = times.iso_text(time), times.batch_stamp(time), times.utc_day(time), times.utc_hour(time)
+    functions = times.iso_text, times.batch_stamp, times.utc_day, times.utc_hour
+    columns = [function("time") for function in functions]
     with configured(spark, {"spark.sql.session.timeZone": zone}):
         table = small_table(spark, ([instant] for instant in [*instants, None]), "time timestamp")
         assert rows_of(table.select(*columns)) == [

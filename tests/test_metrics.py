@@ -55,7 +55,7 @@ def test_the_approximate_area_keeps_its_bound_however_the_scores_lie(spark, eith
     rows = [(run, label, shape(label)) for run, shape in enumerate(shapes) for label in labels]
     rows += [(7, 0, 0.1), (8, 1, 0.1), (9, 1, 0.3), (9, 1, 0.1), (9, 0, 0.2), (9, 0, 0.3)]
     scores = small_table(spark, rows, SCHEMA)
-    exact = metrics.quality(scores, ["run_id"]).select("run_id", "positives", "negatives", "roc_auc")
     approximate = metrics.approximate_roc_auc(scores, ["run_id"])
+    exact = metrics.quality(scores, ["run_id"]).select(*approximate.columns)
     for estimate, truth in zip(sorted(rows_of(approximate)), sorted(rows_of(exact)), strict=True):
         assert estimate == pytest.approx(truth, abs=0.0011)

@@ -33,7 +33,8 @@ SPREAD = {
 def random_rows(count: int, seed: int) -> list[tuple]:
     pick = random.Random(seed).choice
     keys = ["hot"] * 8 + [None] * 5 + ["", "a", "b", "c"]
-    return [(pick(keys), pick([None, 1, 1, 1, 2, 3, 9]), pick([None, 1, 5, 7])) for _ in range(count)]
+    times, values = [None, 1, 1, 1, 2, 3, 9], [None, 1, 5, 7]
+    return [(pick(keys), pick(times), pick(values)) for _ in range(count)]
 
 
 def sorted_groups(rows, key_width: int = 1):

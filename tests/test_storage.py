@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.jobs.ledger import Ledger
+from millwright.jobs.retention import superseded_versions
 from millwright.sources.folders import OwnFolder
 from millwright.sources.literals import small_table
 from millwright.sources.scratch import scratch_folder, scratch_scope, shared_root
@@ -38,6 +39,17 @@ def test_only_versions_of_the_same_run_are_deleted(spark, tmp_path):
         OwnFolder(spark, tmp_path)
 
 
+def test_superseded_versions_are_listed_for_tables_but_never_for_a_ledger(spark, tmp_path):
+    table, ledger = tmp_path / "table", tmp_path / "ledger"
+    StoredTable(spark, table).replace(spark.range(1), consumed=spark.range(1))
+    for _ in range(3):
+        StoredTable(spark, table).replace(spark.range(1))
+        Ledger(spark, ledger).append(spark.range(1))
+    published = Versions(spark, table).published()
+    assert superseded_versions(spark, table, keep=1) == [published[2], published[3]]
+    assert superseded_versions(spark, ledger, keep=1) == []
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Another job"), Versions(spark, tmp_path).publish():
         StoredTable(spark, tmp_path).replace(spark.range(2))

@@ -84,7 +84,8 @@ def test_a_feature_store_loads_as_a_feature_table(spark, features, tmp_path):
 )
 def test_unfit_input_is_refused_and_nothing_is_saved(spark, tmp_path, rows, refusal):
     if rows is not None:
-        StoredTable(spark, tmp_path / "table").replace(machine_features(readings_table(spark, rows)))
+        features = machine_features(readings_table(spark, rows))
+        StoredTable(spark, tmp_path / "table").replace(features)
     with pytest.raises(refusal):
         train_model(spark, tmp_path / "table", tmp_path / "models", SMALL_FOREST)
     with pytest.raises(NothingStoredError, match="Train one first"):
@@ -92,7 +93,7 @@ def test_unfit_input_is_refused_and_nothing_is_saved(spark, tmp_path, rows, refu
 
 
 def test_constant_features_have_no_importance_and_rank_by_name(features):
-    ranking = sorted(rows_of(experiments.feature_importance(features, SMALL_FOREST)), key=lambda r: r[2])
+    ranking = rows_of(experiments.feature_importance(features, SMALL_FOREST).orderBy("place"))
     assert ranking[0][0] == "temperature" and sum(row[1] for row in ranking) == pytest.approx(1)
     unused = [name for name, importance, _ in ranking if importance == 0]
     assert unused == sorted(unused) and {"pressure", "usage_hours"} <= set(unused)
@@ -112,7 +113,8 @@ def test_depths_are_compared_on_the_same_folds(features):
 def test_the_backtest_never_sees_the_day_that_it_scores(features):
     last_day = F.col("timestamp") >= "2025-03-06 00:00:00Z"
     flipped = features.withColumn("failure", F.abs(F.col("failure") - last_day.cast("int")))
-    first, second, third, fourth = sorted(rows_of(experiments.daily_backtest(flipped, 9, SMALL_FOREST)))
+    days = experiments.daily_backtest(flipped, days=9, settings=SMALL_FOREST)
+    first, second, third, fourth = sorted(rows_of(days))
     assert first == (date(2025, 3, 3), 0, 0, 96, 20, None, None)
     assert second[:5] == (date(2025, 3, 4), 96, 20, 96, 19)
     assert third[5] > 0.9 and fourth[5] < 0.1
