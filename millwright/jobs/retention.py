@@ -12,7 +12,7 @@ def superseded_versions(
 ) -> list[str]:
     """The versions of a table, other than the newest ``keep``, that hold no current rows.
 
-    Ledgers, histories and models have none. Nor is a build listed that archived its raw files,
+    Histories and models have none. Nor is a build listed that archived its raw files,
     because it holds the only account of them.
     """
     store = FeatureStore(spark, table_dir)

@@ -29,8 +29,8 @@ from millwright.sources.scratch import materialize
 
 MIN_ROWS_PER_LABEL = 2
 
-# Every task ships a histogram for every open tree node, so few large partitions train fastest.
-_MIN_ROWS_PER_TASK = 5_000
+# Every task ships a histogram for every open tree node, and caches about a kilobyte per row.
+_MIN_ROWS_PER_TASK = 500
 _MAX_ROWS_PER_TASK = 1_000_000
 # Column metadata that spares Spark ML a pass over the labels.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import SECOND, elapsed
-from millwright.operators.cleaning import clean, clean_timed, failure_count
+from millwright.operators.cleaning import clean, clean_timed, failure_count, hot_machines
 from millwright.operators.series import (
     BEFORE_ROW,
     WHOLE_GROUP,
@@ -14,7 +14,7 @@ from millwright.operators.series import (
     over_summary,
     position,
 )
-from millwright.operators.skew import HotKeys, lookup
+from millwright.operators.skew import lookup
 from millwright.schema import BATCH_FORMATS
 from millwright.sources.scratch import materialize
 
@@ -160,9 +160,8 @@ def late_readings(readings: DataFrame, entries: DataFrame) -> DataFrame:
         "oldest_before": Fold("min", F.col("oldest"), BEFORE_ROW),
         "newest_before": Fold("max", F.col("newest"), BEFORE_ROW),
     }
-    hot = HotKeys.measure(timed, ["machine_id"])
     late_arrivals = (
-        over_summary(spans, hot, ["arrived_at"], seen_before)
+        over_summary(spans, hot_machines(readings), ["arrived_at"], seen_before)
         .where(F.col("oldest") < F.col("newest_before"))
         .select(*arrival, *seen_before)
     )

@@ -12,7 +12,7 @@ from millwright.operators.cleaning import clean
 from millwright.operators.rule import DEFAULT_RULE, Rule
 from millwright.operators.skew import lookup
 from millwright.schema import BASELINE_OF, LABEL, MEASURED
-from millwright.sources.folders import literal_path
+from millwright.sources.folders import read_parquet
 from millwright.sources.scratch import materialize, scratch_folder, write_and_read
 
 # Widens the margins, so that a reading exactly on one does not hinge on the order of summation.
@@ -106,9 +106,9 @@ def refit_baselines(readings: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame
         if 2 * unsettled_rows <= rows_scanned:
             capped = materialize(capped)
             rows, rows_scanned = capped.select(*rows.columns), unsettled_rows
+    with_pass_number = state.withColumn("rounds", F.lit(0)).schema
     return (
-        readings.sparkSession.read.schema(state.withColumn("rounds", F.lit(0)).schema)
-        .parquet(literal_path(passes.path))
+        read_parquet(readings.sparkSession, with_pass_number, passes.path)
         .where(~F.col("unsettled"))
         .withColumn("removed_rows", F.col("all_rows") - F.col("kept_rows"))
         .select("machine_id", *BASELINE_OF.values(), "kept_rows", "removed_rows", "rounds")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import is_missing
+from millwright.operators.skew import HotKeys
 from millwright.schema import LABEL, SENSORS
 
 
@@ -40,6 +41,11 @@ def clean_timed(readings: DataFrame) -> DataFrame:
     return clean(readings).where(F.isnotnull("timestamp"))
 
 
+def hot_machines(readings: DataFrame) -> HotKeys:
+    """The machines too large for one task. Counting before cleaning reads only the id column."""
+    return HotKeys.measure(drop_unkeyed(readings), ["machine_id"])
+
+
 def binary_labeled(rows: DataFrame) -> DataFrame:
     """The rows labelled 0 or 1."""
     return rows.where(F.col(LABEL).isin(0, 1))

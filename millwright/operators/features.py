@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import elapsed
-from millwright.operators.cleaning import clean, clean_timed
+from millwright.operators.cleaning import clean, clean_timed, hot_machines
 from millwright.operators.series import Fold, Trailing, last_rows, over_series, position
 from millwright.schema import (
     FEATURE_TABLE_FIELDS,
@@ -55,14 +55,15 @@ def machine_features(
         [*SERIES_ORDER, *tie_break],
         folds={"origin": Fold("min", F.col("timestamp"))},
         trailing=rolling_statistics(window_rows),
+        hot=hot_machines(readings),
     )
     return series.withColumn("ts_hours", elapsed("origin", "timestamp")).drop("origin")
 
 
 def machine_time_order(readings: DataFrame) -> DataFrame:
     """Clean the readings and number each machine's from 1 in time order."""
-    rows = clean(readings).select(*READING_FIELDS)
-    return over_series(rows, ["machine_id"], SERIES_ORDER, {"position": position()})
+    rows, hot = clean(readings).select(*READING_FIELDS), hot_machines(readings)
+    return over_series(rows, ["machine_id"], SERIES_ORDER, {"position": position()}, hot=hot)
 
 
 def recent_feature_rows(readings: DataFrame, count: int = 100) -> DataFrame:
@@ -71,8 +72,8 @@ def recent_feature_rows(readings: DataFrame, count: int = 100) -> DataFrame:
     The values are those of the whole series, but only the rows that they depend on are windowed.
     """
     timed = clean_timed(readings).select(*READING_FIELDS)
-    rolling = rolling_statistics()
-    needed = last_rows(timed, ["machine_id"], SERIES_ORDER, count + rolling.rows_back)
+    rolling, hot = rolling_statistics(), hot_machines(readings)
+    needed = last_rows(timed, ["machine_id"], SERIES_ORDER, count + rolling.rows_back, hot)
     origins = timed.groupBy("machine_id").agg(F.min("timestamp").alias("origin"))
     oldest_first = Window.partitionBy("machine_id").orderBy(F.desc("recency"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.times import elapsed, utc_day, utc_hour
-from millwright.operators.cleaning import clean, clean_timed, failure_count
+from millwright.operators.cleaning import clean, clean_timed, failure_count, hot_machines
 from millwright.operators.rule import DEFAULT_RULE, Rule, apply_rule
 from millwright.operators.series import (
     WHOLE_GROUP,
@@ -16,7 +16,6 @@ from millwright.operators.series import (
     over_summary,
     position,
 )
-from millwright.operators.skew import HotKeys
 from millwright.schema import (
     LABEL,
     MEASURED,
@@ -41,7 +40,7 @@ def fleet_status(readings: DataFrame, baselines: DataFrame, rule: Rule = DEFAULT
     newest = F.col("recency") == 1
     means = {rolling_name(sensor, "mean"): F.avg(sensor) for sensor in ROLLING_PREFIXES}
     latest = (
-        last_rows(timed, ["machine_id"], SERIES_ORDER, ROLLING_ROWS)
+        last_rows(timed, ["machine_id"], SERIES_ORDER, ROLLING_ROWS, hot_machines(readings))
         .groupBy("machine_id")
         .agg(
             F.max("timestamp").alias("last_time"),
@@ -109,7 +108,7 @@ def excursion_episodes(
     The excursions of one episode have the same number of calm readings before them.
     """
     timed = clean_timed(readings).select(*READING_FIELDS)
-    hot = HotKeys.measure(timed, ["machine_id"])
+    hot = hot_machines(readings)
     calm = F.when(F.col("excursion"), 0).otherwise(1)
     counted = over_series(
         apply_rule(timed, baselines, rule).select(*READING_FIELDS, "excursion"),

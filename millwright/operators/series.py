@@ -86,9 +86,17 @@ def over_summary(
     return over_series(summary, hot_in_source.keys, order, folds, hot=hot_in_source)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def last_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count: int,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """The last ``count`` rows of each group, with ``recency`` counting back from 1."""
-    if hot := HotKeys.measure(rows, keys):
+    if hot is None:
+        hot = HotKeys.measure(rows, keys)
+    if hot:
         ordinary_rows, hot_rows = hot.separate(rows)
         salted = hot_rows.withColumn("_salt", salt(order, hot.pieces))
         candidates = _last(salted, [*keys, "_salt"], order, count)
@@ -100,11 +108,10 @@ def _forward(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
 
 
-def _last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str = "recency"
-) -> DataFrame:
+def _last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     backward = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
-    return rows.withColumn(name, F.row_number().over(backward)).where(F.col(name) <= count)
+    numbered = rows.withColumn("recency", F.row_number().over(backward))
+    return numbered.where(F.col("recency") <= count)
 
 
 def _window_columns(

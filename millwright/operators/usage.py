@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import nan_to_null, or_zero
-from millwright.operators.cleaning import clean_timed, drop_unkeyed, failure_count
+from millwright.operators.cleaning import clean_timed, drop_unkeyed, failure_count, hot_machines
 from millwright.operators.series import Fold, Trailing, over_series, position
 from millwright.operators.skew import lookup
 from millwright.schema import LABEL
@@ -64,6 +64,7 @@ def usage_between_failures(readings: DataFrame) -> DataFrame:
         ["machine_id"],
         ["timestamp", "usage_hours"],
         trailing=Trailing(1, lambda series: {"before": F.lag("usage_hours").over(series)}),
+        hot=hot_machines(readings),
     )
     now, before = F.col("usage_hours"), F.col("before")
     return (

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from millwright.functions import parsing
 from millwright.schema import DELIVERED_READING_SCHEMA, LABEL, READING_FIELDS, SENSORS
-from millwright.sources.folders import Folder, literal_path
+from millwright.sources.folders import Folder, read_parquet
 from millwright.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def lines_of_texts(texts: DataFrame) -> DataFrame:
     holds its header, so that even an empty file leaves a trace.
     """
     content = F.coalesce("content", F.lit(""))
-    text = F.concat(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit("\n"))
+    text = F.concat(F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
     files = texts.select(
         "file_name",
         F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
@@ -186,14 +186,12 @@ class ParsedCsv:
     @classmethod
     def load(cls, spark: SparkSession, paths: Sequence[str]) -> "ParsedCsv":
         """Everything that was saved at any of the paths."""
-        reader = spark.read.schema(_RECORD_SCHEMA)
-        by_kind = (
-            reader.parquet(*(literal_path(f"{path}/kind={kind}") for path in paths)).withColumn(
-                "kind", F.lit(kind)
-            )
-            for kind in _KINDS
-        )
-        return cls(reduce(DataFrame.unionByName, by_kind))
+
+        def of_kind(kind: str) -> DataFrame:
+            folders = (f"{path}/kind={kind}" for path in paths)
+            return read_parquet(spark, _RECORD_SCHEMA, *folders).withColumn("kind", F.lit(kind))
+
+        return cls(reduce(DataFrame.unionByName, map(of_kind, _KINDS)))
 
     def save(self, path: str) -> "ParsedCsv":
         """Store all records in one pass over the text, log any rejections and return the result."""

@@ -3,7 +3,10 @@
 import os
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from millwright.sources.literals import small_table
 
 Location = str | os.PathLike
 
@@ -13,6 +16,13 @@ def literal_path(path: Location) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(path))
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: Location) -> DataFrame:
+    """The Parquet data at any number of paths, which are taken literally."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
 class Folder:
     """A folder, which need not exist yet, on a local, HDFS or object-store file system."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.schema import BASELINE_OF, DELIVERED_READING_SCHEMA
-from millwright.sources.folders import Location, literal_path
+from millwright.sources.folders import Location, read_parquet
 
 BASELINE_SCHEMA = ", ".join(
     ["machine_id string", *(f"{name} double" for name in (*BASELINE_OF.values(), "start_hours"))]
@@ -50,4 +50,4 @@ def holdout_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
 def _read(
     spark: SparkSession, data_dir: Location, name: str, schema: StructType | str
 ) -> DataFrame:
-    return spark.read.schema(schema).parquet(literal_path(f"{os.fspath(data_dir)}/{name}.parquet"))
+    return read_parquet(spark, schema, f"{os.fspath(data_dir)}/{name}.parquet")

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.sources.folders import OwnFolder, literal_path
+from millwright.sources.folders import OwnFolder, read_parquet
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,7 +50,7 @@ def scratch_scope() -> Iterator[None]:
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return read_parquet(rows.sparkSession, rows.schema, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

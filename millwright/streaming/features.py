@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.jobs.feature_store import Enrichment, FeatureStore
 from millwright.jobs.train import load_latest_model
 from millwright.sources.folders import Location
-from millwright.sources.literals import small_table
-from millwright.sources.raw_folder import RawFolder
 from millwright.sources.scratch import scratch_scope
 from millwright.sources.versions import Versions
 from millwright.streaming.runner import POLLING, Trigger, is_stored, start_batches
+from millwright.streaming.watchers import CsvWatcher
 
 
 def start_features(
@@ -56,7 +55,7 @@ def start_live_scoring(
     Meant to run beside the retraining loop, once that has saved a first model. ``model_no`` tells
     which model scored a row; a row is scored again only when its features are recomputed.
     """
-    raw, models = RawFolder(spark, raw_dir), Versions(spark, model_dir)
+    watcher, models = CsvWatcher(spark, raw_dir), Versions(spark, model_dir)
     model_no, model = load_latest_model(spark, model_dir)
 
     def score(rows: DataFrame) -> DataFrame:
@@ -68,9 +67,8 @@ def start_live_scoring(
             return
         if models.latest_number() != model_no:
             model_no, model = load_latest_model(spark, model_dir)
-        known = small_table(spark, [], "file_name string") if store.is_empty() else store.read()
         with scratch_scope():
-            arrivals = raw.parse_arrivals(texts, known, include_empty=False).materialized()
-            store.merge(arrivals.readings(), score)
+            arrivals = watcher.parse(texts, None if store.is_empty() else store.read)
+            store.merge(arrivals.materialized().readings(), score)
 
-    return start_batches(raw.watch_csv(), merge, store.versions.root.path, trigger)
+    return start_batches(watcher.stream, merge, store.versions.root.path, trigger)

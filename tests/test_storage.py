@@ -39,15 +39,16 @@ def test_only_versions_of_the_same_run_are_deleted(spark, tmp_path):
         OwnFolder(spark, tmp_path)
 
 
-def test_superseded_versions_are_listed_for_tables_but_never_for_a_ledger(spark, tmp_path):
-    table, ledger = tmp_path / "table", tmp_path / "ledger"
+def test_superseded_versions_are_listed_for_tables_but_never_for_a_history(spark, tmp_path):
+    table, history = tmp_path / "table", tmp_path / "history"
     StoredTable(spark, table).replace(spark.range(1), consumed=spark.range(1))
     for _ in range(3):
         StoredTable(spark, table).replace(spark.range(1))
-        Ledger(spark, ledger).append(spark.range(1))
+        with Versions(spark, history).publish() as batch:
+            spark.range(1).write.parquet(batch / "records")
     published = Versions(spark, table).published()
     assert superseded_versions(spark, table, keep=1) == [published[2], published[3]]
-    assert superseded_versions(spark, ledger, keep=1) == []
+    assert superseded_versions(spark, history, keep=1) == []
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
