@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.jobs.etl import build_feature_table
-from millwright.jobs.feature_store import FeatureStore
+from millwright.jobs.feature_store import FeatureStore, Partitioning
 from millwright.jobs.retention import superseded_versions
 from millwright.jobs.retrain import Retraining, retrain_cycle
 from millwright.jobs.train import load_features, score_features, train_model
@@ -112,8 +112,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score_live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch the raw folder and score new readings, always with the latest model."""
-    store = FeatureStore(spark, options.output_dir, options.machine_buckets)
-    trigger = _trigger(options)
+    partitioning = Partitioning(options.partition_hours, options.machine_buckets)
+    store, trigger = FeatureStore(spark, options.output_dir, partitioning), _trigger(options)
     _serve(start_live_scoring(spark, options.raw_dir, store, options.model_dir, trigger=trigger))
 
 
@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, "raw_dir table_dir model_dir ledger_dir history_dir", loop, stream)
     command("ingest", _ingest, "raw_dir history_dir", archive, stream)
     live = command("score-live", _score_live, "raw_dir model_dir output_dir", stream)
-    live.add_argument("--machine-buckets", type=int, default=1, help="partitions per day")
+    live.add_argument("--partition-hours", type=int, default=24, help="span of one partition")
+    live.add_argument("--machine-buckets", type=int, default=1, help="partitions per span")
     command("superseded", _superseded, "table_dir")
     return parser

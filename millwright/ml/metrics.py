@@ -124,6 +124,36 @@ def approximate_roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def threshold_sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall curves: per distinct score, the alarms at or above it."""
+    return _alarm_counts(scores, keys).select(*keys, "threshold", *_alarm_rates())
+
+
+def best_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the ``threshold_sweep`` with the highest ``f1``; ties go to fewer alarms."""
+    curves = _alarm_counts(scores, keys)
+    alarms = F.col("true_alarms") + F.col("false_alarms")
+    f1 = share(2 * F.col("true_alarms"), alarms + F.col("ones_in_all")).alias("f1")
+    best = F.max(F.struct(f1, "threshold", *_alarm_rates())).alias("best")
+    return curves.where(F.col("ones_in_all") > 0).groupBy(*keys).agg(best).select(*keys, "best.*")
+
+
+def calibration(scores: DataFrame, keys: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per equal-width band of the score, from 1: its mean beside the observed failure rate.
+
+    Balanced class weights inflate scores, so they should not be read as probabilities unchecked.
+    """
+    band = F.least(F.floor(F.col("score") * bands) + 1, F.lit(bands)).alias("band")
+    return (
+        usable_scores(scores)
+        .groupBy(*keys, band)
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("score").alias("mean_score"),
+            F.avg(LABEL).alias("failure_rate"),
+        )
+    )
+
+
+def _alarm_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = usable_scores(scores)
     folds = {
         f"{name}_{span}": Fold("sum", F.col(name), frame)
@@ -131,17 +161,24 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         for span, frame in (("below", BEFORE_ROW), ("in_all", WHOLE_GROUP))
     }
     levels = over_summary(_levels(rows, keys), HotKeys.measure(rows, keys), ["score"], folds)
-    true_alarms = F.col("ones_in_all") - or_zero("ones_below")
-    false_alarms = F.col("zeros_in_all") - or_zero("zeros_below")
-    return levels.select(
-        *keys,
-        F.col("score").alias("threshold"),
-        true_alarms.alias("true_alarms"),
-        false_alarms.alias("false_alarms"),
+    return levels.withColumns(
+        {
+            "threshold": F.col("score"),
+            "true_alarms": F.col("ones_in_all") - or_zero("ones_below"),
+            "false_alarms": F.col("zeros_in_all") - or_zero("zeros_below"),
+        }
+    )
+
+
+def _alarm_rates() -> list[Column]:
+    true_alarms, false_alarms = F.col("true_alarms"), F.col("false_alarms")
+    return [
+        true_alarms,
+        false_alarms,
         (true_alarms / (true_alarms + false_alarms)).alias("precision"),
         F.try_divide(true_alarms, "ones_in_all").alias("recall"),
         F.try_divide(false_alarms, "zeros_in_all").alias("false_alarm_rate"),
-    )
+    ]
 
 
 def _confusion(predicted: Column, ones: Column, zeros: Column) -> list[Column]:

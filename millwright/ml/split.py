@@ -13,7 +13,7 @@ from millwright.operators.cleaning import binary_labeled
 from millwright.operators.series import over_series, position
 from millwright.operators.skew import HotKeys
 from millwright.schema import LABEL
-from millwright.settings import SHUFFLE_PARTITIONS
+from millwright.settings import shuffle_partitions
 from millwright.sources.literals import small_table
 
 SEED = 42
@@ -99,7 +99,7 @@ class Deck:
         which bounds the table of offsets and has no effect on the order.
         """
         spark = table.sparkSession
-        range_bits = max(8, (2 * SHUFFLE_PARTITIONS.of(spark)).bit_length())
+        range_bits = max(8, (2 * shuffle_partitions(spark)).bit_length())
         rows = (
             binary_labeled(table)
             .withColumn("_hash", F.xxhash64(F.lit(seed), *table.columns))

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millwright.functions.times import elapsed, utc_day, utc_hour
@@ -16,6 +16,7 @@ from millwright.operators.series import (
     over_summary,
     position,
 )
+from millwright.operators.skew import HotKeys
 from millwright.schema import (
     LABEL,
     MEASURED,
@@ -69,7 +70,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         .agg(
             F.max(in_order).alias("newest"),
             F.count("*").alias("readings"),
-            F.max(F.when(F.col(LABEL) == 1, F.col("timestamp"))).alias("last_failure_at"),
+            F.max(_failure_time()).alias("last_failure_at"),
         )
         .select("*", "newest.*")
         .select(*READING_FIELDS, "readings", "last_failure_at")
@@ -103,20 +104,8 @@ def riskiest_machines(
 def excursion_episodes(
     readings: DataFrame, baselines: DataFrame, rule: Rule = DEFAULT_RULE
 ) -> DataFrame:
-    """One row per unbroken run of excursions of a machine, with its length, peaks and failures.
-
-    The excursions of one episode have the same number of calm readings before them.
-    """
-    timed = clean_timed(readings).select(*READING_FIELDS)
+    """One row per unbroken run of excursions of a machine, with its length, peaks and failures."""
     hot = hot_machines(readings)
-    calm = F.when(F.col("excursion"), 0).otherwise(1)
-    counted = over_series(
-        apply_rule(timed, baselines, rule).select(*READING_FIELDS, "excursion"),
-        ["machine_id"],
-        SERIES_ORDER,
-        {"calm_before": Fold("sum", calm), "calm_in_all": Fold("sum", calm, WHOLE_GROUP)},
-        hot=hot,
-    )
     summary = {
         "started_at": F.min("timestamp"),
         "ended_at": F.max("timestamp"),
@@ -125,15 +114,26 @@ def excursion_episodes(
         **{f"peak_{sensor}": F.max(sensor) for sensor in rule.margins},
         "ongoing": F.max("calm_in_all") == F.col("calm_before"),
     }
-    episodes = (
-        counted.where("excursion")
-        .groupBy("machine_id", "calm_before")
-        .agg(*(column.alias(name) for name, column in summary.items()))
+    episodes = _by_episode(readings, baselines, rule, hot).agg(
+        *(column.alias(name) for name, column in summary.items())
     )
     numbered = over_summary(episodes, hot, ["calm_before"], {"episode_no": position()})
     return numbered.select("machine_id", "episode_no", *summary)
 
 
+def failure_lead_times(
+    readings: DataFrame, baselines: DataFrame, rule: Rule = DEFAULT_RULE
+) -> DataFrame:
+    """Per episode with a failure, the hours of warning from its first excursion to that failure."""
+    return (
+        _by_episode(readings, baselines, rule, hot_machines(readings))
+        .agg(F.min("timestamp").alias("warned_at"), F.min(_failure_time()).alias("failed_at"))
+        .where(F.isnotnull("failed_at"))
+        .withColumn("lead_hours", elapsed("warned_at", "failed_at"))
+        .drop("calm_before")
+    )
+
+
 def daily_health(readings: DataFrame, baselines: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Per machine and UTC day: readings, excursions, failures and mean sensor levels."""
     return (
@@ -159,6 +159,23 @@ def hourly_health(
     )
 
 
+def _by_episode(readings: DataFrame, baselines: DataFrame, rule: Rule, hot: HotKeys) -> GroupedData:
+    """The excursions, grouped by machine and by the number of calm readings before them."""
+    calm = F.when(F.col("excursion"), 0).otherwise(1)
+    counted = over_series(
+        apply_rule(clean_timed(readings), baselines, rule).select(*READING_FIELDS, "excursion"),
+        ["machine_id"],
+        SERIES_ORDER,
+        {"calm_before": Fold("sum", calm), "calm_in_all": Fold("sum", calm, WHOLE_GROUP)},
+        hot=hot,
+    )
+    return counted.where("excursion").groupBy("machine_id", "calm_before")
+
+
+def _failure_time() -> Column:
+    return F.when(F.col(LABEL) == 1, F.col("timestamp"))
+
+
 def _condition_counts() -> list[Column]:
     return [
         F.count("*").alias("readings"),

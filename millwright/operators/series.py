@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(keys)`` sends each group to one task. That is what
 here. Hot groups are cut by range into consecutive pieces, the same window runs over each piece,
 and a small table of pieces restores what one cannot see: the totals of the others, and the last
 few rows before it. The cut is on the whole sort order, so it also divides bursts at one instant,
-rows without a time and heaps of identical rows.
+rows without a time and heaps of identical rows, the last as finely as the input was partitioned.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -44,6 +44,11 @@ def position() -> Fold:
     return Fold("sum", F.lit(1))
 
 
+def previous(*names: str) -> Trailing:
+    """The values of the row before, as ``previous_<name>``; null on a group's first row."""
+    return Trailing(1, lambda series: {f"previous_{n}": F.lag(n).over(series) for n in names})
+
+
 def over_series(
     rows: DataFrame,
     keys: Sequence[str],

@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 from millwright.settings import (
     MAX_BROADCAST_BYTES,
     MIN_SPLIT_ROWS,
-    SHUFFLE_PARTITIONS,
     STREAM_SALTS,
+    shuffle_partitions,
 )
 
 
@@ -44,7 +44,7 @@ class HotKeys:
             .agg(size)
             .where(F.col("size") > MIN_SPLIT_ROWS.of(spark))
             .orderBy(F.desc("size"))
-            .limit(2 * SHUFFLE_PARTITIONS.of(spark))
+            .limit(2 * shuffle_partitions(spark))
             .collect()
         )
         if not largest:
@@ -75,7 +75,7 @@ def piece_count(spark: SparkSession, rows: int, total: int) -> int:
 
 
 def _rows_per_task(spark: SparkSession, total: int) -> int:
-    half_partition = math.ceil(total / (2 * SHUFFLE_PARTITIONS.of(spark)))
+    half_partition = math.ceil(total / (2 * shuffle_partitions(spark)))
     return max(MIN_SPLIT_ROWS.of(spark), half_partition, 1)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import nan_to_null, or_zero
 from millwright.operators.cleaning import clean_timed, drop_unkeyed, failure_count, hot_machines
-from millwright.operators.series import Fold, Trailing, over_series, position
+from millwright.operators.series import Fold, over_series, position, previous
 from millwright.operators.skew import lookup
 from millwright.schema import LABEL
 
@@ -63,10 +63,10 @@ def usage_between_failures(readings: DataFrame) -> DataFrame:
         clean_timed(readings).select("machine_id", "timestamp", "usage_hours", LABEL),
         ["machine_id"],
         ["timestamp", "usage_hours"],
-        trailing=Trailing(1, lambda series: {"before": F.lag("usage_hours").over(series)}),
+        trailing=previous("usage_hours"),
         hot=hot_machines(readings),
     )
-    now, before = F.col("usage_hours"), F.col("before")
+    now, before = F.col("usage_hours"), F.col("previous_usage_hours")
     return (
         steps.groupBy("machine_id")
         .agg(

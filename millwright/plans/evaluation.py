@@ -75,6 +75,31 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(plant.holdout_scores(spark, data_dir), ["run_id"])
 
 
+BEST_THRESHOLDS_SQL = f"""
+SELECT run_id, 2 * true_alarms / (true_alarms + false_alarms + failures) AS f1,
+       * EXCLUDE (run_id, failures)
+FROM (SELECT *, max(true_alarms) OVER (PARTITION BY run_id) AS failures
+      FROM ({THRESHOLD_SWEEP_SQL}))
+WHERE failures > 0
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1"""
+
+
+def best_alarm_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run with failures, the alarm threshold with the best F1 and what it achieves."""
+    return metrics.best_thresholds(plant.holdout_scores(spark, data_dir), ["run_id"])
+
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT run_id, least(floor(score * 10) + 1, 10)::BIGINT AS band, count(*) AS readings,
+       avg(score) AS mean_score, avg(failure) AS failure_rate
+FROM ({USABLE_SCORES_SQL}) GROUP BY run_id, band"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tenth of the score range, how often the machines really failed."""
+    return metrics.calibration(plant.holdout_scores(spark, data_dir), ["run_id"])
+
+
 MACHINE_MODEL_QUALITY_SQL = f"""
 SELECT run_id, machine_id,
        count(*) FILTER (failure = 1 AND prediction = 1) AS tp,

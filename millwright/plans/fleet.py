@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.jobs.baselines import upsert_missing_baselines
 from millwright.ml import rule_quality
-from millwright.operators import baselines, fleet, rule, usage
+from millwright.operators import baselines, fleet, rule, sensor_health, usage
 from millwright.plans.features import (
     CLEAN_READINGS_SQL,
     FIELDS_SQL,
+    MACHINE_TIME_ORDER_SQL,
     SERIES_ORDER_SQL,
     TIMED_READINGS_SQL,
 )
@@ -127,20 +128,21 @@ def riskiest_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.riskiest_machines(*_readings_and_baselines(spark, data_dir))
 
 
-EXCURSION_EPISODES_SQL = f"""
+EPISODE_ROWS_SQL = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY {SERIES_ORDER_SQL}) AS place,
            count(*) OVER (PARTITION BY machine_id) AS last_place
-    FROM ({JUDGED_READINGS_SQL}) WHERE timestamp IS NOT NULL
-), islands AS (
-    SELECT *, place - row_number() OVER (PARTITION BY machine_id ORDER BY place) AS island
-    FROM numbered WHERE excursion)
+    FROM ({JUDGED_READINGS_SQL}) WHERE timestamp IS NOT NULL)
+SELECT *, place - row_number() OVER (PARTITION BY machine_id ORDER BY place) AS island
+FROM numbered WHERE excursion"""
+
+EXCURSION_EPISODES_SQL = f"""
 SELECT machine_id, row_number() OVER (PARTITION BY machine_id ORDER BY island) AS episode_no,
        min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS readings,
        count(*) FILTER (failure = 1) AS failures, max(temperature) AS peak_temperature,
        max(vibration) AS peak_vibration, max(current) AS peak_current,
        bool_or(place = last_place) AS ongoing
-FROM islands GROUP BY machine_id, island"""
+FROM ({EPISODE_ROWS_SQL}) GROUP BY machine_id, island"""
 
 
 def excursion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +150,50 @@ def excursion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.excursion_episodes(*_readings_and_baselines(spark, data_dir))
 
 
+FAILURE_LEAD_TIMES_SQL = f"""
+SELECT machine_id, min(timestamp) AS warned_at, min(timestamp) FILTER (failure = 1) AS failed_at,
+       (epoch_us(failed_at) - epoch_us(warned_at)) / 3.6e9 AS lead_hours
+FROM ({EPISODE_ROWS_SQL}) GROUP BY machine_id, island HAVING failed_at IS NOT NULL"""
+
+
+def failure_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours of warning the rule gave in each episode that led to a failure."""
+    return fleet.failure_lead_times(*_readings_and_baselines(spark, data_dir))
+
+
+STUCK_SENSOR_RUNS_SQL = f"""
+WITH by_sensor AS (
+    UNPIVOT (SELECT * FROM ({MACHINE_TIME_ORDER_SQL}) WHERE timestamp IS NOT NULL)
+    ON temperature, vibration, pressure, current INTO NAME sensor VALUE value)
+SELECT machine_id, sensor, value, min(timestamp) AS started_at, max(timestamp) AS ended_at,
+       count(*) AS readings
+FROM (SELECT *, position - row_number() OVER (
+                    PARTITION BY machine_id, sensor, value ORDER BY position) AS island
+      FROM by_sensor)
+GROUP BY machine_id, sensor, value, island HAVING readings >= 5"""
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a sensor reported the same value five or more times in a row."""
+    return sensor_health.stuck_sensor_runs(plant.sensor_readings(spark, data_dir))
+
+
+REPORTING_GAPS_SQL = f"""
+WITH steps AS (
+    SELECT machine_id,
+           lag(timestamp) OVER (PARTITION BY machine_id ORDER BY timestamp) AS silent_from,
+           timestamp AS silent_until,
+           (epoch_us(silent_until) - epoch_us(silent_from)) / 3.6e9 AS gap_hours
+    FROM ({TIMED_READINGS_SQL}))
+SELECT *, avg(gap_hours) OVER (PARTITION BY machine_id) AS usual_hours
+FROM steps QUALIFY gap_hours > 5 * usual_hours"""
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of more than five times a machine's usual spacing of readings."""
+    return sensor_health.reporting_gaps(plant.sensor_readings(spark, data_dir))
+
+
 DAILY_HEALTH_SQL = f"""
 SELECT machine_id, timezone('UTC', timestamp)::DATE AS day, count(*) AS readings,
        count(*) FILTER (excursion) AS excursions, count(*) FILTER (failure = 1) AS failures,

@@ -16,7 +16,6 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A group of up to this many rows is never worth splitting.
 MIN_SPLIT_ROWS = Setting("spark.millwright.minSplitRows", 200_000)
 # A lookup table is broadcast only if it is measured to be at most this large.
@@ -27,3 +26,9 @@ STREAM_SALTS = Setting("spark.millwright.streamSalts", 16)
 MAX_WHOLE_FILE_BYTES = Setting("spark.millwright.maxWholeFileBytes", 16 * 2**20)
 # A stream leaves further new files to its next micro-batch.
 MAX_FILES_PER_BATCH = Setting("spark.millwright.maxFilesPerBatch", 100_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

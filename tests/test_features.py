@@ -1,6 +1,6 @@
 import pytest
 
-from millwright.jobs.feature_store import FeatureStore
+from millwright.jobs.feature_store import FeatureStore, Partitioning
 from millwright.jobs.retention import superseded_versions
 from millwright.operators.features import machine_features
 from millwright.schema import FEATURE_TABLE_FIELDS
@@ -33,9 +33,12 @@ def stored_features(store: FeatureStore):
 
 def test_merges_in_any_order_equal_a_full_rebuild(spark, tmp_path, either_plan):
     rows = odd_readings(150, seed=5)
-    for buckets, arrival in ((2, rows[::3]), (5, rows[1::3]), (1, rows[2::3])):
-        store = FeatureStore(spark, tmp_path, machine_buckets=buckets)
+    fine = Partitioning(hours=5, machine_buckets=2)
+    FeatureStore(spark, tmp_path, fine).merge(readings_table(spark, rows[::3]))
+    store = FeatureStore(spark, tmp_path)
+    for arrival in (rows[1::3], rows[2::3]):
         store.merge(readings_table(spark, arrival))
+    assert store.partitioning == fine
     assert_same_rows(stored_features(store), by_hand.features(rows))
 
 
@@ -45,7 +48,7 @@ def test_a_late_reading_rewrites_only_the_days_within_its_reach(spark, tmp_path)
         store.merge(readings_table(spark, arrival))
         assert_same_rows(stored_features(store), by_hand.features(rows))
         newest = max(path for path in tmp_path.iterdir() if path.is_dir())
-        return sorted(part.name.split("_")[0][-2:] for part in newest.glob("rows/part=*"))
+        return sorted(part.name.split("T")[0][-2:] for part in newest.glob("rows/part=*"))
 
     store, rows = FeatureStore(spark, tmp_path), []
     merge(

@@ -42,6 +42,9 @@ SPECIFICATIONS = {
     fleet.fleet_status: fleet.FLEET_STATUS_SQL,
     fleet.riskiest_machines: fleet.RISKIEST_MACHINES_SQL,
     fleet.excursion_episodes: fleet.EXCURSION_EPISODES_SQL,
+    fleet.failure_lead_time: fleet.FAILURE_LEAD_TIMES_SQL,
+    fleet.stuck_sensor_runs: fleet.STUCK_SENSOR_RUNS_SQL,
+    fleet.reporting_gaps: fleet.REPORTING_GAPS_SQL,
     fleet.machine_daily_health: fleet.DAILY_HEALTH_SQL,
     fleet.rule_calibration: fleet.RULE_CALIBRATION_SQL,
     fleet.rule_evaluation: fleet.RULE_EVALUATION_SQL,
@@ -55,6 +58,8 @@ SPECIFICATIONS = {
     evaluation.classification_report: evaluation.CLASSIFICATION_REPORT_SQL,
     evaluation.roc_auc: evaluation.ROC_AUC_SQL,
     evaluation.threshold_sweep: evaluation.THRESHOLD_SWEEP_SQL,
+    evaluation.best_alarm_threshold: evaluation.BEST_THRESHOLDS_SQL,
+    evaluation.score_calibration: evaluation.SCORE_CALIBRATION_SQL,
     evaluation.machine_model_quality: evaluation.MACHINE_MODEL_QUALITY_SQL,
 }
 each_query = pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
