@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise every stream gets a class loader of its own and compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from millwright.functions import parsing
 from millwright.schema import DELIVERED_READING_SCHEMA, LABEL, READING_FIELDS, SENSORS
+from millwright.settings import shuffle_partitions
 from millwright.sources.folders import Folder, read_parquet
 from millwright.sources.scratch import materialize, scratch_folder
 
@@ -31,6 +32,8 @@ _VALUE_CHECKS = {
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FILE_FACTS = ("file_name", "unterminated", "header_no", "width", "layout")
 _KINDS = ("file", "reading", "rejected")
+# Less text than this is parsed faster than it is shuffled.
+_MIN_SPREAD_BYTES = 4 * 2**20
 _RECORD_SCHEMA = StructType(
     [
         *DELIVERED_READING_SCHEMA,
@@ -155,8 +158,20 @@ class ParsedCsv:
 
     @classmethod
     def of_texts(cls, texts: DataFrame) -> "ParsedCsv":
-        """Parse whole files, given as ``file_name`` and ``content``."""
-        return cls.of_lines(lines_of_texts(texts))
+        """Parse a table of whole files, given as ``file_name`` and ``content``.
+
+        Lines are shuffled only if one task would otherwise parse far more than its share of them.
+        """
+        lines = lines_of_texts(texts)
+        tasks = shuffle_partitions(texts.sparkSession)
+        per_task = texts.groupBy(F.spark_partition_id()).agg(
+            F.sum(F.octet_length("content")).alias("bytes")
+        )
+        largest, total = per_task.agg(F.max("bytes"), F.sum("bytes")).first()
+        if total and largest > max(_MIN_SPREAD_BYTES, 2 * total / tasks):
+            pieces = min(tasks, 4 * total // _MIN_SPREAD_BYTES)
+            lines = lines.repartition(pieces, "file_name", "line_no")
+        return cls.of_lines(lines)
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> "ParsedCsv":

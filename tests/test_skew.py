@@ -17,8 +17,10 @@ from millwright.operators.series import (
     position,
 )
 from millwright.operators.skew import HotKeys, lookup
+from millwright.sources.csv_lines import ParsedCsv
 from millwright.sources.literals import small_table
 from tests.by_hand import nulls_last
+from tests.made_up import csv_text, reading
 from tests.support import assert_same_rows, configured, rows_of
 
 SCHEMA = "key string, time bigint, value bigint"
@@ -108,6 +110,13 @@ def test_a_group_with_a_third_of_the_rows_is_shared_by_many_tasks(spark, hot_tim
         assert rows_of(places) == [(10_000, 10_000)]
 
 
+def test_the_lines_of_one_huge_text_are_parsed_by_many_tasks(spark):
+    texts = [("huge.csv", csv_text([reading(1)] * 100_000)), ("small.csv", csv_text([reading(2)]))]
+    parsed = ParsedCsv.of_texts(small_table(spark, texts, "file_name string, content string"))
+    assert largest_partition_share(parsed.readings()) < 0.3
+    assert parsed.readings().count() == 100_001
+
+
 def test_large_groups_are_not_hot_while_each_fits_its_share_of_a_shuffle(spark):
     with configured(spark, SPREAD):
         assert not HotKeys.measure(spark.range(100_000).selectExpr("id % 100 AS key"), ["key"])
