@@ -141,7 +141,7 @@ def calibration(scores: DataFrame, keys: Sequence[str], bands: int = 10) -> Data
 
     Balanced class weights inflate scores, so they should not be read as probabilities unchecked.
     """
-    band = F.least(F.floor(F.col("score") * bands) + 1, F.lit(bands)).alias("band")
+    band = (F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)) + 1).alias("band")
     return (
         usable_scores(scores)
         .groupBy(*keys, band)

@@ -107,7 +107,7 @@ def training_history(ledger: DataFrame, entries: DataFrame) -> DataFrame:
         "files_so_far": Fold("sum", F.col("new_files")),
         "latest_run": Fold("max", F.col("run_id"), WHOLE_GROUP),
     }
-    return over_series(materialize(runs), [], ["run_id"], across_runs).select(
+    return over_series(runs, [], ["run_id"], across_runs).select(
         "run_id",
         "trained_at",
         "files",

@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(keys)`` sends each group to one task. That is what
 here. Hot groups are cut by range into consecutive pieces, the same window runs over each piece,
 and a small table of pieces restores what one cannot see: the totals of the others, and the last
 few rows before it. The cut is on the whole sort order, so it also divides bursts at one instant,
-rows without a time and heaps of identical rows, the last as finely as the input was partitioned.
+rows without a time and heaps of identical rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +20,8 @@ THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
 BEFORE_ROW = (Window.unboundedPreceding, -1)
 WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# ``monotonically_increasing_id`` puts the partition number above this many bits.
+_ROW_BITS = 33
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
 
@@ -65,9 +67,7 @@ def over_series(
     """
     folds = folds or {}
     if not keys:
-        total = rows.count()
-        pieces = piece_count(rows.sparkSession, total, total)
-        return _over_pieces(rows, keys, order, folds, trailing, pieces)
+        return _over_pieces(rows, keys, order, folds, trailing)
     if hot is None:
         hot = HotKeys.measure(rows, keys)
     columns = _window_columns(_forward(keys, order), folds, trailing)
@@ -134,14 +134,19 @@ def _over_pieces(
     order: Sequence[str],
     folds: Mapping[str, Fold],
     trailing: Trailing | None,
-    pieces: int,
+    pieces: int | None = None,
 ) -> DataFrame:
     """The window columns, computed piece by piece.
 
     There is at most one piece per range and one more per hot group, which bounds the broadcast.
     """
+    # The numbers tell identical rows apart. They are stored so that a retried task sees the same.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    if pieces is None:
+        total = numbered.count()
+        pieces = piece_count(rows.sparkSession, total, total)
+    ranges = _sorted_ranges(numbered, keys, order, pieces)
     rows_back = trailing.rows_back if trailing else 0
-    ranges = _sorted_ranges(rows, keys, order, pieces)
     placed = ranges.join(F.broadcast(_pieces(ranges, folds, rows_back)), "_range").where(
         F.col("_row").between(F.col("_piece"), F.col("_last_row"))
     )
@@ -152,9 +157,12 @@ def _over_pieces(
         placed = placed.withColumn("_piece", F.explode(readers))
     is_own = F.col("_row") >= F.col("_piece")
     own_folds = {name: f._replace(value=F.when(is_own, f.value)) for name, f in folds.items()}
-    columns = _window_columns(_forward(["_piece"], ["_row"]), own_folds, trailing)
+    columns = _window_columns(_forward(["_range", "_piece"], ["_row"]), own_folds, trailing)
     return (
-        placed.withColumns(columns)
+        placed.withColumn("_range", F.shiftright("_piece", _ROW_BITS).cast("int"))
+        # One task per range. Left to itself, Spark would merge ranges that compress well.
+        .repartitionById(pieces, "_range")
+        .withColumns(columns)
         .where(is_own)
         .withColumns({name: _with_carry(name, fold) for name, fold in folds.items()})
         .select(*dict.fromkeys([*rows.columns, *columns]))
@@ -162,26 +170,20 @@ def _over_pieces(
 
 
 def _sorted_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+    numbered: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
 ) -> DataFrame:
-    """The rows with their ``_range`` and a ``_row`` number that rises in sort order.
+    """The rows with their ``_range``, and ``_row`` renumbered to rise in sort order.
 
-    Identical rows are told apart by the partition they come from, which a retried task reproduces
-    whatever the order of its input. Range bounds are sampled, so the result is stored to give all
-    its readers the same numbers.
+    Range bounds are sampled, so the result is stored to give all its readers the same numbers.
     """
     sort_order = [F.asc_nulls_last(name) for name in (*keys, *order)]
-    return materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(count, *sort_order, "_source")
-        .sortWithinPartitions(*sort_order)
-        .select(
-            *rows.columns,
-            (F.struct(*keys) if keys else F.lit(0)).alias("_group"),
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    places = {
+        "_group": F.struct(*keys) if keys else F.lit(0),
+        "_range": F.spark_partition_id(),
+        "_row": F.monotonically_increasing_id(),
+    }
+    ranges = numbered.repartitionByRange(count, *sort_order, "_row")
+    return materialize(ranges.sortWithinPartitions(*sort_order).withColumns(places))
 
 
 def _pieces(ranges: DataFrame, folds: Mapping[str, Fold], rows_back: int) -> DataFrame:

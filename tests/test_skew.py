@@ -110,6 +110,12 @@ def test_a_group_with_a_third_of_the_rows_is_shared_by_many_tasks(spark, hot_tim
         assert rows_of(places) == [(10_000, 10_000)]
 
 
+def test_copies_from_one_partition_are_spread_and_not_merged_again(spark, at_scale):
+    copies = spark.range(0, 20_000, numPartitions=1).selectExpr("'m' AS key", "7 AS time")
+    numbered = over_series(copies, ["key"], ["time"], {"position": position()})
+    assert largest_partition_share(numbered.where("position > 0")) < 0.2
+
+
 def test_the_lines_of_one_huge_text_are_parsed_by_many_tasks(spark):
     texts = [("huge.csv", csv_text([reading(1)] * 100_000)), ("small.csv", csv_text([reading(2)]))]
     parsed = ParsedCsv.of_texts(small_table(spark, texts, "file_name string, content string"))
