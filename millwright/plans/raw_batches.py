@@ -1,9 +1,8 @@
 """Queries that check, combine and write raw batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millwright.functions import parsing, times
+from millwright.functions import times
 from millwright.jobs import etl
 from millwright.operators.arrivals import csv_files
 from millwright.plans.features import FEATURES_OF_READINGS_SQL, FIELDS_SQL
@@ -107,14 +106,7 @@ FROM ({CSV_LINES_SQL}) WHERE timestamp_text IS NOT NULL AND reason IS DISTINCT F
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time as a collector wrote it, beside the instant it means; null if it is unreadable."""
-    lines = csv_lines.lines_of_texts(csv_files(plant.raw_files(spark, data_dir)))
-    text = F.col("timestamp_text")
-    return (
-        csv_lines.field_texts(lines)
-        .where((F.col("line_no") > 0) & text.isNotNull())
-        .select("file_name", F.col("line_no").cast("bigint"), text)
-        .withColumn("timestamp", parsing.parse_time(text))
-    )
+    return csv_lines.written_times(csv_files(plant.raw_files(spark, data_dir)))
 
 
 ALL_BATCHES_SQL = f"""

@@ -114,6 +114,17 @@ def lines_of_splits(scan: DataFrame) -> DataFrame:
     )
 
 
+def written_times(texts: DataFrame) -> DataFrame:
+    """For each line that gives a time: its text and the instant it means, null if unreadable."""
+    # Drops nulls like a filter, but is not pushed down to where it would split each line again.
+    text = F.explode(F.array_compact(F.array("timestamp_text"))).alias("timestamp_text")
+    return (
+        _field_texts(lines_of_texts(texts).where(F.col("line_no") > 0))
+        .select("file_name", F.col("line_no").cast("bigint"), text)
+        .withColumn("timestamp", parsing.parse_time(F.col("timestamp_text")))
+    )
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add the header's ``width`` and the place of each field, null unless each is named once."""
     names = F.col("names")
@@ -127,7 +138,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     ).withColumns({"width": F.size(names), "layout": F.when(each_once, places)})
 
 
-def field_texts(lines: DataFrame) -> DataFrame:
+def _field_texts(lines: DataFrame) -> DataFrame:
     """Drop blank lines and good headers, and add each reading field's text as ``<field>_text``."""
     good_header = (F.col("line_no") == F.col("header_no")) & F.isnotnull("layout")
     names = [f"{field}_text" for field in READING_FIELDS]
@@ -191,7 +202,7 @@ class ParsedCsv:
             F.when(is_file, "file").when(is_rejected, "rejected").otherwise("reading").name("kind"),
         )
         return cls(
-            field_texts(lines)
+            _field_texts(lines)
             .withColumns({**values, "machine_id": F.col("machine_id_text")})
             .withColumn("reason", F.when(~is_file, _rejection_reason()))
             # A filter pushed below this point would repeat the parsing for each column it tests.

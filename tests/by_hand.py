@@ -66,9 +66,7 @@ def parse_csv(name: str, content: str | None) -> tuple[list[tuple], list[tuple]]
             reason = "sensor"
             sensors = [text and _number(text) for text in sensors]
             reason = "label"
-            if label and not _number(label).is_integer():
-                raise ValueError(label)
-            readings.append((time, machine, *sensors, label and int(_number(label)), name))
+            readings.append((time, machine, *sensors, label and _bigint(label), name))
         except ValueError:
             rejected.append((name, number, reason, line))
     return readings, rejected
@@ -99,5 +97,12 @@ def _number(text: str) -> float:
     return float(text)
 
 
+def _bigint(text: str) -> int:
+    number = _number(text)
+    if not number.is_integer() or abs(number) >= 2**63:
+        raise ValueError(text)
+    return int(number)
+
+
 def _shape(text: str) -> str:
     return re.sub("[0-9]", "9", text)

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from millwright.jobs.feature_store import FeatureStore, Partitioning
@@ -42,6 +44,20 @@ def test_merges_in_any_order_equal_a_full_rebuild(spark, tmp_path, either_plan):
     assert_same_rows(stored_features(store), by_hand.features(rows))
 
 
+def test_sparse_series_stay_right_when_windows_span_many_days(spark, tmp_path):
+    chance = random.Random(6)
+    rows = [
+        reading(chance.choice([None, *range(0, 240, 8)]), f"m{machine}", chance.uniform(50, 70))
+        for machine in range(300)
+        for _ in range(chance.randint(1, 25))
+    ]
+    chance.shuffle(rows)
+    store = FeatureStore(spark, tmp_path)
+    for arrival in (rows[600:], rows[300:600], rows[:300]):
+        store.merge(readings_table(spark, arrival))
+    assert_same_rows(stored_features(store), by_hand.features(rows))
+
+
 def test_a_late_reading_rewrites_only_the_days_within_its_reach(spark, tmp_path):
     def merge(*arrival: tuple) -> list[str]:
         rows.extend(arrival)

@@ -99,6 +99,14 @@ def test_constant_features_have_no_importance_and_rank_by_name(features):
     assert unused == sorted(unused) and {"pressure", "usage_hours"} <= set(unused)
 
 
+def test_two_indistinguishable_rows_of_each_label_are_enough_to_train(spark):
+    rows = [reading(hour, failure=hour % 2) for hour in range(4)]
+    fit = fit_with_holdout(machine_features(readings_table(spark, rows)))
+    assert (fit.train_rows, fit.holdout_rows) == (3, 1)
+    assert 0 < fit.holdout.first().probability < 1
+    assert set(fit.model.importances().values()) == {0}
+
+
 def test_depths_are_compared_on_the_same_folds(features):
     results = experiments.depth_search(features, (2, 5), 3, SMALL_FOREST).collect()
     sizes = {(row.fold, row.train_rows, row.test_rows, row.test_failures) for row in results}
