@@ -4,14 +4,18 @@ import itertools
 import operator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millwright.functions.numbers import nan_to_null, or_zero
-from millwright.operators.cleaning import clean
+from millwright.operators.cleaning import clean, hot_machines
 from millwright.operators.rule import DEFAULT_RULE, Rule
 from millwright.operators.skew import lookup
 from millwright.schema import BASELINE_OF, LABEL, MEASURED
+from millwright.settings import shuffle_partitions
 from millwright.sources.folders import read_parquet
 from millwright.sources.scratch import materialize, scratch_folder, write_and_read
 
@@ -19,6 +23,9 @@ from millwright.sources.scratch import materialize, scratch_folder, write_and_re
 _MARGIN_SLACK = 1e-9
 # The reciprocal of the rank error allowed in a median.
 _MEDIAN_ACCURACY = 1000
+# A bucket of machines is held in memory, so it is a small fraction of a shuffle partition.
+_BUCKETS_PER_TASK = 16
+_REFIT_COLUMNS = ("machine_id", *BASELINE_OF.values(), "kept_rows", "removed_rows", "rounds")
 
 
 def fill_gaps(readings: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -82,36 +89,65 @@ def typical_levels(readings: DataFrame, baselines: DataFrame) -> DataFrame:
 def refit_baselines(readings: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Each machine's mean levels after setting excursions aside until none is left.
 
-    Removing excursions lowers the means, which can expose further ones. The rows that remain are
-    always those under the lowest ceilings so far, so the only state is one row per machine, and a
-    pass is a join and a partial aggregation. Settled machines drop out, and the readings are
-    rewritten without them whenever that at least halves them.
+    Removing excursions lowers the means, which can expose further ones, any number of times. An
+    ordinary machine's readings are shuffled once and trimmed inside a task. A hot machine's stay
+    spread out, and each of its passes is an aggregation.
     """
     rows = clean(readings).select("machine_id", *MEASURED)
-    passes = scratch_folder(readings.sparkSession)
-    capped = rows.withColumns({f"{name}_ceiling": F.lit(float("inf")) for name in rule.margins})
-    rows_scanned = None
+    hot = hot_machines(readings)
+    if not hot:
+        return _refit_in_tasks(rows, rule)
+    ordinary_rows, hot_rows = hot.separate(rows)
+    return _refit_in_tasks(ordinary_rows, rule).unionByName(_refit_by_passes(hot_rows, rule))
+
+
+def _refit_in_tasks(rows: DataFrame, rule: Rule) -> DataFrame:
+    """Trim many machines at once, as most have too few readings to be worth a call of their own."""
+    margins = np.array([rule.margins.get(sensor, np.inf) for sensor in MEASURED]) + _MARGIN_SLACK
+    types = ["string", *["double"] * len(MEASURED), "int64", "int64", "int32"]
+    schema = pa.schema(zip(_REFIT_COLUMNS, types, strict=True))
+
+    def refit(bucket: pa.Table) -> pa.Table:
+        ids = bucket["machine_id"].combine_chunks().dictionary_encode()
+        machine, machines = ids.indices.to_numpy(), len(ids.dictionary)
+        values = np.column_stack([bucket[sensor] for sensor in MEASURED])
+        total = np.bincount(machine)
+        kept, rounds = total.copy(), np.zeros(machines, np.int32)
+        means = np.zeros((machines, len(MEASURED)))
+        while len(machine):
+            unsettled = np.unique(machine)
+            sums = np.column_stack([np.bincount(machine, column, machines) for column in values.T])
+            means[unsettled] = sums[unsettled] / kept[unsettled, None]
+            high = (values > means[machine] + margins).any(axis=1)
+            removed = np.bincount(machine[high], minlength=machines)
+            kept -= removed
+            rounds += removed > 0
+            goes_on = ~high & (removed[machine] > 0)
+            machine, values = machine[goes_on], values[goes_on]
+        levels = (pa.array(column, mask=kept == 0) for column in means.T)
+        return pa.table([ids.dictionary, *levels, kept, total - kept, rounds], schema=schema)
+
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("machine_id"), buckets))
+    return bucketed.groupBy("bucket").applyInArrow(refit, from_arrow_schema(schema))
+
+
+def _refit_by_passes(rows: DataFrame, rule: Rule) -> DataFrame:
+    """The rows that remain are those under the lowest ceilings so far, the only state needed."""
+    rows, passes = materialize(rows), scratch_folder(rows.sparkSession)
+    ceilings = [f"{sensor}_ceiling" for sensor in rule.margins]
+    capped = rows.withColumns(dict.fromkeys(ceilings, F.lit(float("inf"))))
     for number in itertools.count():
         state = write_and_read(_trimmed_means(capped, rule), passes / f"rounds={number}")
-        all_rows, unsettled_rows = state.agg(
-            F.sum("all_rows"), F.sum(F.when(F.col("unsettled"), F.col("all_rows")))
-        ).first()
-        if not unsettled_rows:
+        unsettled = state.where("unsettled").select("machine_id", *ceilings)
+        if unsettled.isEmpty():
             break
-        ceilings = state.where("unsettled").select(
-            "machine_id", *(f"{sensor}_ceiling" for sensor in rule.margins)
-        )
-        capped = lookup(rows, ceilings, ["machine_id"], "inner")
-        rows_scanned = rows_scanned or all_rows
-        if 2 * unsettled_rows <= rows_scanned:
-            capped = materialize(capped)
-            rows, rows_scanned = capped.select(*rows.columns), unsettled_rows
+        capped = lookup(rows, unsettled, ["machine_id"], "inner")
     with_pass_number = state.withColumn("rounds", F.lit(0)).schema
     return (
-        read_parquet(readings.sparkSession, with_pass_number, passes.path)
+        read_parquet(rows.sparkSession, with_pass_number, passes.path)
         .where(~F.col("unsettled"))
-        .withColumn("removed_rows", F.col("all_rows") - F.col("kept_rows"))
-        .select("machine_id", *BASELINE_OF.values(), "kept_rows", "removed_rows", "rounds")
+        .select(*_REFIT_COLUMNS)
     )
 
 
@@ -125,8 +161,8 @@ def _trimmed_means(capped: DataFrame, rule: Rule) -> DataFrame:
     }
     exceeded = (F.max(values[sensor]) > ceiling for sensor, ceiling in ceilings.items())
     return capped.groupBy("machine_id").agg(
-        F.count("*").alias("all_rows"),
         F.count_if(kept).alias("kept_rows"),
+        F.count_if(~kept).alias("removed_rows"),
         *(F.avg(values[sensor]).alias(base) for sensor, base in BASELINE_OF.items()),
         *(ceiling.alias(f"{sensor}_ceiling") for sensor, ceiling in ceilings.items()),
         F.coalesce(reduce(operator.or_, exceeded), F.lit(False)).alias("unsettled"),

@@ -70,15 +70,21 @@ def refit_by_hand(readings) -> list[tuple]:
 
 def test_refitting_repeats_until_no_excursion_is_left(spark, either_plan):
     rows = odd_readings(150, seed=8)
-    rows += [reading(0, "ladder", 10.0**step) for step in range(6)]
-    rows += [reading(0, "crossed", 90.0), reading(0, "crossed", current=20.0)]
-    rows += [reading(0, "on the margin", 60.0), reading(0, "on the margin", 72.0)]
+    # Repeated often enough to count as hot machines where small groups are split.
+    rows += [reading(0, "ladder", 10.0**step) for step in range(6)] * 20
+    rows += [reading(0, "crossed", 90.0), reading(0, "crossed", current=20.0)] * 60
+    rows += [reading(0, "on the margin", 60.0), reading(0, "on the margin", 72.0)] * 60
     expected = refit_by_hand(rows)
-    assert ("ladder", 5.5, 0.5, 1.0, 5.0, 2, 4, 4) in expected
-    assert ("crossed", None, None, None, None, 0, 2, 1) in expected
+    assert ("ladder", 5.5, 0.5, 1.0, 5.0, 40, 80, 4) in expected
+    assert ("crossed", None, None, None, None, 0, 120, 1) in expected
     assert_same_rows(refit_baselines(readings_table(spark, rows)), expected)
 
 
+def test_a_machine_that_needs_a_hundred_passes_gets_them(spark):
+    rows = [reading(0, "m", 1000.0**step) for step in range(101)]
+    assert rows_of(refit_baselines(readings_table(spark, rows)))[0][5:] == (1, 100, 100)
+
+
 def test_refitting_the_sample_plant_and_no_readings(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     expected = refit_by_hand(rows_of(plant.sensor_readings(spark, data_dir)))
