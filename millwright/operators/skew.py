@@ -96,6 +96,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         return _salted_join(rows, table, keys, how)
+    return shuffle_lookup(rows, table, keys, how)
+
+
+def shuffle_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a table that grows with ``rows``: only its rows for hot keys are broadcast."""
+    keys = list(keys)
     hot = HotKeys.measure(rows, keys)
     if not hot:
         return rows.join(table.hint("merge"), keys, how)

@@ -60,6 +60,14 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._system.mkdirs(self._location)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file, never in place of an existing one."""
+        stream = self._system.create(self._entry(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
         """Copy a file into another folder."""
         self._java("org.apache.hadoop.fs.FileUtil").copy(

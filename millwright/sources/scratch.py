@@ -25,10 +25,16 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new, empty folder that lasts until its ``scratch_scope`` or the application ends."""
+def lasting_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder that lasts until the application ends."""
     folder = OwnFolder(spark, f"{shared_root(spark)}/millwright-{uuid.uuid4().hex}")
     folder.delete_on_exit()
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder that lasts until its ``scratch_scope`` or the application ends."""
+    folder = lasting_folder(spark)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder
