@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.llm import recipe, tables
 from millwright.llm.decontamination import contamination_report
+from millwright.llm.html_extraction import BlockLabeller
+from millwright.llm.line_dedup import deduplicate_lines
 from millwright.llm.near_dedup import near_duplicate_groups
 from millwright.llm.quality import QualityModel, measure
 from millwright.llm.sharding import assign_shards, write_shards
 from millwright.llm.simhash import as_hex
+from millwright.llm.token_store import TokenStore
 from millwright.sources.scratch import scratch_folder
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, one block to a line."""
+    pages = tables.pages(spark, data_dir)
+    return BlockLabeller.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, and whether it was held out of training."""
     documents = tables.documents(spark, data_dir)
@@ -41,6 +50,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(measured).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, and decode the place and checksum of each."""
+    store = TokenStore(spark, scratch_folder(spark) / "tokens")
+    store.write(tables.documents(spark, data_dir))
+    return store.documents(with_ids=False)
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat or closely resemble earlier ones."""
+    return deduplicate_lines(tables.documents(spark, data_dir).select("doc_id", "text"))
+
+
 def extendible_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of bounded size, and list from the files where each one is."""
     assigned = assign_shards(tables.documents(spark, data_dir))
