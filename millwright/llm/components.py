@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def label_components(nodes: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For a graph in memory: the lowest node that each one reaches, and a spanning forest's edges."""
+    """For a graph in memory: the lowest node that each reaches, and a spanning forest's edges."""
     labels, open_edges, forest = np.arange(nodes), np.arange(len(left)), np.zeros(len(left), bool)
     while len(open_edges := open_edges[labels[left[open_edges]] != labels[right[open_edges]]]):
         ends = labels[left[open_edges]], labels[right[open_edges]]

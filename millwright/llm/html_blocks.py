@@ -12,7 +12,7 @@ LAYOUT_TAGS = frozenset(
     legend dialog menu details summary figure figcaption hgroup table caption thead tbody tfoot tr
     td th""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
     "title script style noscript template svg iframe object select textarea button".split()
 )

@@ -13,9 +13,9 @@ _FRAME_TAGS = frozenset("nav aside header footer form dialog menu".split())
 _FRAME_NAMES = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer
     contentinfo copyright sidebar side aside complementary widget related recommended teaser share
-    social byline cookie cookies consent notice alert dialog modal popup banner ad ads advert adverts
-    advertisement sponsor sponsored promo form search login signup newsletter subscribe comment
-    comments reply replies discussion""".split()
+    social byline cookie cookies consent notice alert dialog modal popup banner ad ads advert
+    adverts advertisement sponsor sponsored promo form search login signup newsletter subscribe
+    comment comments reply replies discussion""".split()
 )
 _ARTICLE_NAMES = frozenset("article main content post entry story".split())
 
@@ -54,7 +54,7 @@ class Outline:
         return np.hstack([bits * 255, (numbers.clip(0, 1) * 255).astype(np.uint8)])
 
     def markup_labels(self) -> np.ndarray:
-        """1 for a block that the markup puts in the article, 0 for one outside, else ``UNKNOWN``."""
+        """1 where the markup puts a block in the article, 0 where outside, else ``UNKNOWN``."""
         labels = np.full(len(self.blocks), UNKNOWN, np.int8)
         has_article = any(self._trusted[block.element] for block in self.blocks)
         for number, block in enumerate(self.blocks):
@@ -69,7 +69,8 @@ class Outline:
 
     def _find_headline(self) -> int | None:
         """The top-level heading that the most prose follows, since a site's name may be one too."""
-        tops = [n for n, block in enumerate(self.blocks) if self.elements[block.element].tag == "h1"]
+        tags = (self.elements[block.element].tag for block in self.blocks)
+        tops = [number for number, tag in enumerate(tags) if tag == "h1"]
         return tops[np.add.reduceat(self._prose, tops).argmax()] if tops else None
 
     def _trace_paths(self) -> None:
@@ -96,7 +97,7 @@ class Outline:
             self._trusted.append(not path & _FRAME and (is_article or inherits))
 
     def _word_vectors(self) -> np.ndarray:
-        words = Words.of(Characters.of([block.text.encode(errors="replace") for block in self.blocks]))
+        words = Words.of(Characters.of([block.text.encode() for block in self.blocks]))
         cells = words.owners * _WORD_BUCKETS + (words.hashes % _WORD_BUCKETS).astype(np.intp)
         counts = np.bincount(cells, minlength=len(self.blocks) * _WORD_BUCKETS)
         counts = counts.reshape(-1, _WORD_BUCKETS)
@@ -142,5 +143,5 @@ class Outline:
 @lru_cache(maxsize=2**12)
 def _own_bits(tag: str, names: tuple[str, ...]) -> int:
     first = _ARTICLE.bit_length()
-    hashes = {zlib.crc32(name.encode(errors="replace")) % (_PATH_BITS - first) for name in names}
+    hashes = {zlib.crc32(name.encode()) % (_PATH_BITS - first) for name in names}
     return 1 << _TAG_BITS[tag] | sum(1 << first + bit for bit in hashes)

@@ -35,7 +35,7 @@ _MARK = "\ufdd0"
 def lay_out(
     article: Sequence[str], filler: Sequence[str], random: Random
 ) -> tuple[Page, list[bool]]:
-    """A page with paragraphs of ``article`` amid pieces of ``filler``, and which blocks they are."""
+    """A page with paragraphs of ``article`` amid pieces of ``filler``, and its labels."""
     count = random.randint(1, 3) if random.random() < 0.2 else min(len(article), _MAX_PARAGRAPHS)
     paragraphs = [text + _MARK for text in random.choices(article, k=count)]
     headline = " ".join(random.choice(article).split(" ")[: random.randint(2, 12)]) + _MARK
@@ -70,7 +70,8 @@ class _Layout:
         top = self._some(self._header, self._menu, self._notice, self._advert, share=0.55)
         bottom = self._some(self._comments, self._form, self._advert, self._notice, share=0.25)
         middle = self._maybe_box("wrapper", "".join(columns))
-        whole = self._maybe_box("wrapper", top + middle + bottom + self._some(self._footer, share=0.9))
+        footer = self._some(self._footer, share=0.9)
+        whole = self._maybe_box("wrapper", top + middle + bottom + footer)
         return f"<html><body>{whole}</body></html>" if self._chance(0.9) else whole
 
     def fragment(self, paragraphs: Sequence[str]) -> str:

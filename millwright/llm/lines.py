@@ -14,7 +14,7 @@ from millwright.llm.text import MULTIPLIER, WORD, Characters, Words, folding, ru
 
 
 def line_fingerprints(text: Column | str) -> Column:
-    """For each line that has a word: ``line_no``, the ``digest`` of its normal form, its SimHash."""
+    """For each line with a word: ``line_no``, its normal form's ``digest`` and its SimHash."""
     returns = "array<struct<line_no: long, digest: long, fingerprint: long>>"
     return text_function(_fingerprint_lines, returns)(text)
 
@@ -26,7 +26,7 @@ def normal_forms(text: Column | str, line_numbers: Column | str) -> Column:
 
 
 def only_lines(text: Column | str, line_numbers: Column | str) -> Column:
-    """The ``text`` with just these lines and those without a word, ``n_lines`` and ``n_removed``."""
+    """The ``text`` with just these lines and the wordless ones, ``n_lines`` and ``n_removed``."""
     returns = "text string, n_lines long, n_removed long"
     return arrow_function(_keep_lines, returns)(text, line_numbers)
 
@@ -46,7 +46,7 @@ def are_similar(left: Column | str, right: Column | str, min_similarity: float)
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
-    """Whether the Levenshtein distance is at most ``allowed``, by Myers' bit-vector method (1999)."""
+    """Whether the Levenshtein distance is at most ``allowed``, by bit vectors (Myers, 1999)."""
     for _ in ("start", "end"):
         shared = _shared_prefix(one, other)
         one, other = one[shared:][::-1], other[shared:][::-1]

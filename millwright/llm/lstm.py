@@ -62,7 +62,8 @@ class BiLstm(NamedTuple):
             d_cell = d_cells[:, :active] + d_state * show * (1 - squashed**2)
             d_switches = np.concatenate([d_cell * candidate, d_cell * cell, d_state * squashed], -1)
             d_candidate = d_cell * admit * (1 - candidate**2)
-            d_gates[:, step] = np.concatenate([d_switches * switches * (1 - switches), d_candidate], -1)
+            d_switches *= switches * (1 - switches)
+            d_gates[:, step] = np.concatenate([d_switches, d_candidate], -1)
             d_later[:, :active] = d_gates[:, step] @ self.recurrent.mT
             d_cells[:, :active], earlier_states[:, step] = d_cell * keep, state
         d_embedded = _by_row(d_gates @ self.gates.mT, rows) * (embedded > 0)

@@ -41,10 +41,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MixSettings:
-    """``budget`` is the mixture's tokens as a multiple of the corpus's. Tokens are words.
+    """``budget`` is the mixture's tokens as a multiple of the corpus's.
 
-    No document is used more than ``max_rate`` times on average. The descent ends when no total is
-    off, or still moves, by ``tolerance`` of the corpus's tokens, or after ``max_steps``.
+    Tokens are what lies between ASCII white space. No document is used more than ``max_rate`` times
+    on average. The descent ends when no total is off, or still moves, by ``tolerance`` of the
+    corpus's tokens, or after ``max_steps``.
     """
 
     budget: float = 1.0

@@ -43,7 +43,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the lowest id that a chain of links reaches. Null and blank texts are copies
-    of each other. A row without an id links like any other; a group of only such rows has a null id.
+    of each other. A row without an id links like any other; a group of only such rows has none.
     """
     fingerprint = shingle_fingerprint("text", shingle_words).alias("fingerprint")
     rows = materialize(documents.select("doc_id", fingerprint))

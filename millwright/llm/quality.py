@@ -79,7 +79,8 @@ class QualityModel:
         """
         known = labels.select("doc_id", "quality").dropna()
         targets = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        joined = shuffle_lookup(measured.select("doc_id", "statistics"), targets, ["doc_id"], "inner")
+        rows = measured.select("doc_id", "statistics")
+        joined = shuffle_lookup(rows, targets, ["doc_id"], "inner")
         with scratch_scope():
             examples = materialize(joined.select("statistics", "label"))
             spreads = [F.stddev_pop(F.col("statistics")[n]) for n in range(len(STATISTICS))]

@@ -35,9 +35,9 @@ def vote(
 def heavy_tailed_vote(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Fingerprints for short texts, whose terms are the runs of ``hashes`` from ``firsts``.
 
-    A term's hash gives it a strength as well as a sign on every bit (Li, Samorodnitsky and Hopcroft,
-    2013). Few votes are then close, so replacing one of n terms flips about 64 / n bits where equal
-    strengths flip 29 / sqrt(n): two instead of five among thirty terms.
+    A term's hash gives it a strength as well as a sign on every bit (Li, Samorodnitsky and
+    Hopcroft, 2013). Few votes are then close, so replacing one of n terms flips about 64 / n bits
+    where equal strengths flip 29 / sqrt(n): two instead of five among thirty terms.
     """
     fingerprints = np.empty((len(firsts), 8), np.uint8)
     for place in range(8):

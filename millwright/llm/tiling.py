@@ -20,8 +20,8 @@ class Tile(NamedTuple):
 def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match: int) -> list[Tile]:
     """Mark the longest run that is unmarked in both sequences, until none has ``min_match`` tokens.
 
-    No token is in two tiles, and tiles may lie in any order. Equal lengths go to the earliest run in
-    ``pattern``, then in ``text``. A None matches nothing.
+    No token is in two tiles, and tiles may lie in any order. Equal lengths go to the earliest run
+    in ``pattern``, then in ``text``. A None matches nothing.
     """
     pattern, text, tiles = list(pattern), list(text), []
     search = unmarked = min(len(pattern), len(text))

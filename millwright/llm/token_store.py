@@ -74,8 +74,8 @@ class TokenStore:
         sizes = self._stored_blocks().groupBy("part").agg(F.sum("n_tokens").alias("size"))
         start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
         sizes.select("part", start.alias("part_start")).write.parquet(self._folder / "parts")
-        frequencies = {"token_id": np.arange(len(counts)), "frequency": table.frequencies.view("i8")}
-        stored = self._spark.createDataFrame(pa.table(frequencies)).coalesce(1)
+        columns = {"token_id": np.arange(len(counts)), "frequency": table.frequencies.view("i8")}
+        stored = self._spark.createDataFrame(pa.table(columns)).coalesce(1)
         stored.write.parquet(self._folder / "frequencies")
 
     def documents(self, with_ids: bool = True) -> DataFrame:

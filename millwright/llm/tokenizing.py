@@ -44,7 +44,7 @@ class BulkEncoder:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text. Added tokens may span words, so such texts go whole."""
+        """The packed ids of each UTF-8 text. One that holds an added token is not cut."""
         whole = [not self._works_by_word or any(a in text for a in self._added) for text in texts]
         by_piece = self._by_piece([b"" if skip else text for text, skip in zip(texts, whole)])
         return [

@@ -41,7 +41,8 @@ def edit_distance(one: str, other: str) -> int:
     for number, character in enumerate(one, start=1):
         above, row = row, [number]
         for place, opposite in enumerate(other):
-            row.append(min(above[place] + (character != opposite), above[place + 1] + 1, row[-1] + 1))
+            replaced = above[place] + (character != opposite)
+            row.append(min(replaced, above[place + 1] + 1, row[-1] + 1))
     return row[-1]
 
 

@@ -28,8 +28,8 @@ CLASHING = "key KEPT hash cell shard entry fields copy fingerprint table found l
 
 
 def prose(random: Random, words: int, lang: str = "en") -> str:
-    syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    parts = SYLLABLES[lang]
+    return " ".join("".join(random.choices(parts, k=random.randint(1, 4))) for _ in range(words))
 
 
 def reworded(random: Random, text: str, changes: int = 1) -> str:

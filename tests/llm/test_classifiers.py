@@ -29,7 +29,8 @@ def multilingual_rows() -> list[tuple]:
 
 def test_bloom_filters_miss_nothing_and_know_their_errors(spark):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 24_000)
-    members = small_table(spark, [(int(keys[n]), n % 11) for n in range(4000)], "key long, set_no int")
+    rows = [(int(keys[n]), n % 11) for n in range(4000)]
+    members = small_table(spark, rows, "key long, set_no int")
     filters = BitSlicedBloom.build(members, 11, max_bytes=2048)
     held = np.unpackbits(filters.masks(keys.view(np.uint64)), axis=1, bitorder="little")[:, :11]
     assert filters.slots.nbytes <= 2048 and held[np.arange(4000), np.arange(4000) % 11].all()
@@ -78,14 +79,15 @@ def test_quality_of_held_out_documents(spark, corpus_dir):
     assert len(rows) == tables.documents(spark, corpus_dir).count()
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    judged = [(truth[row.doc_id], row.score) for row in rows if row.held_out and row.doc_id in truth]
+    judged = [(truth[n], score) for n, held_out, score, _ in rows if held_out and n in truth]
     assert roc_auc(judged) >= 0.97
     assert np.mean([(label - score) ** 2 for label, score in judged]) <= 0.03
 
 
 def test_quality_scores_are_calibrated_and_cover_odd_rows(spark):
     random = Random(4)
-    rows = [(n, prose(random, 60) if n % 2 else "BUY!!! " * random.randint(9, 90)) for n in range(900)]
+    texts = [prose(random, 60) if n % 2 else "BUY!!! " * random.randint(9, 90) for n in range(900)]
+    rows = list(enumerate(texts))
     marks = [(n, int(random.random() < (0.9 if n % 2 else 0.2))) for n in range(900)]
     labels = small_table(spark, [*marks, (1, 1), (None, 1), (9001, None), (77777, 0)], LABEL_SCHEMA)
     measured = measure(with_clashes(documents(spark, rows + odd_rows())))

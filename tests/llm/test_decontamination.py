@@ -21,7 +21,8 @@ def test_the_report_is_that_of_tiling_every_pair(spark):
         words = reworded(random, random.choice(items), random.randint(0, 2)).split()
         cuts = sorted(random.choices(range(len(words)), k=2))
         parts = [" ".join(words[a:b]) for a, b in zip([0, *cuts], [*cuts, None])]
-        rows.append((number, f". {prose(random, 2)}\n".join(random.sample(parts, random.randint(1, 3)))))
+        between = f". {prose(random, 2)}\n"
+        rows.append((number, between.join(random.sample(parts, random.randint(1, 3)))))
     expected = []
     for number, text in rows:
         tilings = [by_hand.greedy_tiles(item.split(), by_hand.words(text), 5) for item in items]
@@ -31,7 +32,8 @@ def test_the_report_is_that_of_tiling_every_pair(spark):
         expected.append((number, leaks > 0, leaks, *best))
     benchmark = small_table(spark, enumerate(items), BENCHMARK_SCHEMA)
     assert 15 < sum(row[1] for row in expected) < 50
-    assert_same_rows(contamination_report(documents(spark, rows), benchmark).drop("spans"), expected)
+    report = contamination_report(documents(spark, rows), benchmark)
+    assert_same_rows(report.drop("spans"), expected)
 
 
 @pytest.fixture
@@ -39,7 +41,8 @@ def leaky(spark):
     random = Random(2)
     first, second = prose(random, 12), prose(random, 8)
     text = f"é字 {second.upper()}! {prose(random, 9, 'de')} ({first})"
-    items = [(7, f"{first}. {second}"), (8, f"{first} {second}"), (9, None), (10, "x y"), (None, "")]
+    items = [(7, f"{first}. {second}"), (8, f"{first} {second}")]
+    items += [(9, None), (10, "x y"), (None, "")]
     rows = [(1, text), (1, text), (None, text), (1, second), *odd_rows()]
     return with_clashes(documents(spark, rows)), small_table(spark, items, BENCHMARK_SCHEMA)
 
@@ -65,7 +68,8 @@ def test_an_empty_benchmark_drops_nothing(leaky):
 
 
 def test_sample_documents_are_contaminated_if_they_quote_an_item(spark, corpus_dir):
-    items = [" ".join(by_hand.words(row.text)) for row in tables.benchmark(spark, corpus_dir).collect()]
+    benchmark = tables.benchmark(spark, corpus_dir)
+    items = [" ".join(by_hand.words(row.text)) for row in benchmark.collect()]
     rows = rows_of(tables.documents(spark, corpus_dir).select("doc_id", "text"))
     plain = [(doc_id, " ".join(by_hand.words(text))) for doc_id, text in rows]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in plain]

@@ -78,7 +78,7 @@ def test_designs_that_were_not_in_training(labeller, design):
 def test_odd_pages(spark, labeller):
     random = Random(2)
     lines = [prose(random, 12) + "." for _ in range(20_000)]
-    long = f"<nav>menu</nav><article><h1>{'<p>'.join(lines).replace('<p>', '</h1><p>', 1)}</article>"
+    long = f"<nav>menu</nav><article><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}</article>"
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<html><script>x</script>"), (None, "u", long)]
     rows += [(5, "u", f"<p>{lines[0]}</p>")] * 2
     pages = with_clashes(small_table(spark, rows, PAGE_SCHEMA)).selectExpr("*", "7 AS text")

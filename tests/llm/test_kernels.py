@@ -121,7 +121,7 @@ def test_damage_and_wrong_tables_are_noticed():
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     plain, bulk, random = Tokenizer.from_str(definition), BulkEncoder(definition), Random(3)
-    parts = [*" \n\t\r'.,-_1é字😀  　\x85\x1c\x00\x7f", "  ", "'s", "'ll", "the", "A"]
+    parts = [*" \n\t\r'.,-_1é字😀\xa0\u2003\u3000\x85\x1c\x00\x7f", "  ", "'s", "'ll", "the", "A"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 20))) for _ in range(3000)]
     texts += ["a <|endoftext|> b", "x" * 5000]
     for _ in ("unknown", "remembered"):
@@ -168,11 +168,11 @@ def test_pages_are_cut_into_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
-MARKUP = "<p> </p> <h1> <div> </div> <a~href> </a> <li> <td> <tr> <svg> <![ <!-- --> & < > x~y <br/>"
+MARKUP = "<p>|</p>|<h1>|<div>|</div>|<a href>|</a>|<li>|<td>|<tr>|<svg>|<![|<!--|-->|&|<|>|x y|<br>"
 
 
 @examples
-@given(st.lists(st.sampled_from([part.replace("~", " ") for part in MARKUP.split()]), max_size=25))
+@given(st.lists(st.sampled_from(MARKUP.split("|")), max_size=25))
 def test_any_markup_gives_features_and_labels(parts):
     if (page := parse_page("".join(parts))).blocks:
         assert Outline(page).features().shape == (len(page.blocks), WIDTH)

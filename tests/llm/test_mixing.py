@@ -31,12 +31,12 @@ def classifier(corpus) -> DomainClassifier:
 
 
 def test_expected_totals_meet_their_targets_under_soft_membership(corpus, classifier):
-    weights = {"de": 2, "en": 1, "ru": 1, "unknown": 5}
+    weights = {"de": 3, "en": 3, "ru": 2, "unknown": 5}
     mixture = Mixture.fit(corpus, classifier, weights, MixSettings(budget=1.5))
     rows = mixture.assess(corpus).collect()
     assert all(row.domain == row.lang for row in rows if row.lang)
     assert sum(max(row.posteriors) < 0.9 for row in rows) > 50
-    assert expected_tokens(rows) == pytest.approx([18_000, 9000, 9000], rel=1e-3)
+    assert expected_tokens(rows) == pytest.approx([13_500, 13_500, 9000], rel=1e-3)
     assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows)
     sample = Counter(row.doc_id for row in mixture.sample(corpus.repartition(5)).collect())
     assert sample == +Counter({row.doc_id: row.copies for row in rows})
@@ -49,11 +49,19 @@ def test_rates_stay_within_bounds_when_targets_are_out_of_reach(corpus, classifi
     assert all(row.rate == pytest.approx(2 * (row.lang == "ru"), abs=0.02) for row in rows)
 
 
+def test_a_domain_that_runs_short_is_used_to_the_ceiling(corpus, classifier):
+    mixture = Mixture.fit(corpus, classifier, {"de": 2, "en": 1, "ru": 1}, MixSettings(budget=1.5))
+    rows = mixture.assess(corpus).collect()
+    assert mixture.expected[0] < mixture.targets[0] and mixture.expected[1] > mixture.targets[1]
+    assert {row.rate for row in rows if row.lang == "de"} == {4}
+    assert {row.rate for row in rows if row.lang == "en"} == {0}
+
+
 def test_odd_rows_and_a_classifier_without_domains(spark, corpus, classifier):
     table = with_clashes(documents(spark, odd_rows()))
     mixture = Mixture.fit(table, classifier, {"en": 1}, MixSettings(tolerance=1e-3))
     rows = mixture.assess(table).collect()
-    assert [row.n_tokens for row in rows] == [len((row.text or "").split()) for row in rows]
+    assert [row.n_tokens for row in rows] == [0, 0, 0, 3, 3, 160_000, 40, 40, 30, 25, 0, 20]
     assert clashes_untouched(rows) and all(0 <= row.rate <= 4 for row in rows)
     nothing = DomainClassifier.fit(corpus, corpus.selectExpr("doc_id", "string(NULL) AS domain"))
     unchanged = Mixture.fit(table, nothing, {"en": 1})

@@ -22,7 +22,8 @@ def crowd_of_fingerprints() -> list[int]:
     random = Random(1)
     values = [random.getrandbits(64) for _ in range(60)]
     for _ in range(240):
-        values.append(values[0] ^ sum(1 << n for n in random.sample(range(64), random.randint(1, 4))))
+        flipped = random.sample(range(64), random.randint(1, 4))
+        values.append(values[0] ^ sum(1 << bit for bit in flipped))
     return [value - 2**63 for value in values + values[50:70]]
 
 
@@ -111,7 +112,8 @@ def test_odd_rows_and_chains_of_near_copies(spark):
     assert_same_rows(groups, expected)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns and clashes_untouched(survivors := kept.collect())
-    assert_same_rows([(row.doc_id,) for row in survivors], {row[2:] for row in expected})
+    # Two different texts have the id 9007, and one row of each stays.
+    assert_same_rows([row[:1] for row in survivors], [*{row[2:] for row in expected}, (9007,)])
 
 
 def test_no_documents_give_no_groups(spark):

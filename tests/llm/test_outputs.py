@@ -24,14 +24,15 @@ def split_by_hand(rows: list[tuple], limit: int, prefix: str = "") -> list[tuple
     """Rows of an id, its hash in binary and its size, each with its shard."""
     total = sum(size for *_, size in rows)
     if total <= limit or len(rows) == 1:
-        return [(doc_id, size, int(f"1{prefix}", 2), len(prefix), total) for doc_id, _, size in rows]
+        return [(n, size, int(f"1{prefix}", 2), len(prefix), total) for n, _, size in rows]
     halves = {prefix + bit: [row for row in rows if row[1][len(prefix)] == bit] for bit in "01"}
     return [row for longer, half in halves.items() for row in split_by_hand(half, limit, longer)]
 
 
 def test_only_oversized_buckets_split(spark, either_plan):
     random = Random(1)
-    table = documents(spark, [(n, "é" * int(20 * random.paretovariate(1.5))) for n in range(500)])
+    sizes = [2000, 750, *(int(20 * random.paretovariate(1.5)) for _ in range(500))]
+    table = documents(spark, [(n, "é" * size) for n, size in enumerate(sizes)])
     hashed = rows_of(table.select("doc_id", F.xxhash64("doc_id"), F.octet_length("text")))
     expected = split_by_hand([(n, f"{bits % 2**64:064b}", size) for n, bits, size in hashed], 1500)
     assigned = assign_shards(table, 1500).drop("text", "lang")
@@ -50,7 +51,8 @@ def test_an_id_with_most_of_the_rows_is_spread_and_each_shard_is_one_file(spark,
         sizes[row.shard_id] += len((row.text or "").encode())
     assert all(sizes[row.shard_id] == row.shard_bytes for row in written)
     assert all(size <= 1000 or members[shard] == 1 for shard, size in sizes.items())
-    assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(sizes) and clashes_untouched(written)
+    assert len(list(tmp_path.glob("shards/*/*.parquet"))) == len(sizes)
+    assert clashes_untouched(written)
 
 
 def test_the_sample_documents_are_all_in_shards(spark, corpus_dir):
@@ -66,7 +68,7 @@ def plain_ids(texts: list[str | None]) -> list[list[int]]:
 
 def test_sample_documents_come_back_from_the_store(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    doc_ids, texts = zip(*sorted(rows_of(tables.documents(spark, data_dir).select("doc_id", "text"))))
+    doc_ids, texts, *_ = zip(*sorted(rows_of(tables.documents(spark, data_dir))))
     ids = plain_ids(texts)
     checksums = [zlib.crc32(np.array(of_text, "<u4")) for of_text in ids]
     expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), checksums)
@@ -83,7 +85,7 @@ def test_odd_rows_round_trip_over_many_blocks_and_files(spark, tmp_path):
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
     order = [row.doc_id for row in stored]
     assert order == [*sorted(order[:-2]), None, None]
-    assert [row.start for row in stored[1:]] == list(accumulate(row.n_tokens for row in stored[:-1]))
+    assert [row.start for row in stored[1:]] == [*accumulate(row.n_tokens for row in stored[:-1])]
     stream = list(chain.from_iterable(row.ids for row in stored))
     parts = sorted(store.stretch(1500, 30_000).collect())
     assert list(chain.from_iterable(part.ids for part in parts)) == stream[1500:30_000]
