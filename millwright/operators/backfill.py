@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from millwright.functions.times import SECOND, floor_divide
 from millwright.operators.arrivals import POLL_SECONDS, RETRAIN_THRESHOLD, data_files
+from millwright.settings import shuffle_partitions
 
-# One day of polls at the default interval. It bounds the arrays that a task folds over.
-_POLLS_PER_BLOCK = 5760
+# A block joins up to 2**6 consecutive steps, which bounds the arrays that a task folds over.
+_BLOCK_BITS = 6
 
 
 def retraining_times(
@@ -16,59 +17,69 @@ def retraining_times(
     """One row per poll that finds at least ``threshold`` uncovered files and so starts a run.
 
     Each poll depends on the files that the one before left waiting, but fewer than ``threshold``
-    can wait. So every block of polls is folded, in parallel, for each possible start. Chaining
-    these outcomes, one row per block of calendar time, tells each block its true start.
+    can wait. So a poll is a short table of outcomes, one for each possible start. Such tables
+    compose, and a parallel prefix scan over them tells each poll its true start.
     """
     if threshold < 1:
         raise ValueError("The threshold must be at least one file.")
     interval = poll_seconds * SECOND
+    next_poll = -floor_divide(-F.unix_micros("arrived_at"), interval)
+    files = data_files(entries)
+    first, last = (poll or 0 for poll in files.agg(F.min(next_poll), F.max(next_poll)).first())
 
-    def after_poll(state: Column, poll: Column) -> Column:
-        waiting = state["waiting"] + poll["files"]
-        due = waiting >= threshold
-        return _state(
-            F.when(due, 0).otherwise(waiting),
-            state["runs"] + due.cast("int"),
-            state["files"] + poll["files"],
-        )
+    def outcome(waiting: Column) -> Column:
+        seen = waiting + F.col("files")
+        due = seen >= threshold
+        return _state(F.when(due, 0).otherwise(seen), due.cast("int"), F.col("files"))
 
-    def after_block(state: Column, block: Column) -> Column:
-        outcome = F.get(block["outcomes"], state["waiting"].cast("int"))
-        return _state(
-            outcome["waiting"], state["runs"] + outcome["runs"], state["files"] + outcome["files"]
+    outcomes = F.transform(F.sequence(F.lit(0), F.lit(threshold - 1)), outcome).alias("outcomes")
+    polls = files.groupBy((next_poll - first).alias("step")).agg(F.count("*").alias("files"))
+    arrived = F.col("outcomes")[0]["files"]
+    return (
+        _with_starts(polls.select("step", outcomes), last - first)
+        .select(
+            (F.col("start.runs") + 1).alias("run_no"),
+            F.timestamp_micros((F.col("step") + first) * interval).alias("due_at"),
+            (F.col("start.waiting") + arrived).alias("new_files"),
+            (F.col("start.files") + arrived).alias("total_files"),
         )
+        .where(F.col("new_files") >= threshold)
+    )
 
-    next_poll = -floor_divide(-F.unix_micros("arrived_at"), interval)
+
+def _with_starts(steps: DataFrame, last_step: int) -> DataFrame:
+    """Add the state at the ``start`` of each step. Blocks of steps are the next level's steps."""
+    if last_step == 0:
+        return steps.withColumn("start", _state(0, 0, 0))
     blocks = (
-        data_files(entries)
-        .groupBy(next_poll.alias("poll"))
-        .agg(F.count("*").alias("files"))
-        .groupBy(floor_divide(F.col("poll"), _POLLS_PER_BLOCK).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("poll", "files"))).alias("polls"))
+        steps.withColumn("block", F.shiftright("step", _BLOCK_BITS))
+        .repartition(shuffle_partitions(steps.sparkSession), "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "outcomes"))).alias("members"))
     )
     outcomes = F.transform(
-        F.sequence(F.lit(0), F.lit(threshold - 1)),
-        lambda waiting: F.aggregate("polls", _state(waiting, 0, 0), after_poll),
+        F.col("members")[0]["outcomes"],
+        lambda _, waiting: F.aggregate("members", _state(waiting, 0, 0), _after),
     )
-    calendar = blocks.select("block", outcomes.alias("outcomes")).agg(
-        F.sort_array(F.collect_list(F.struct("block", "outcomes")))
-    )
-    earlier_blocks = F.filter("calendar", lambda other: other["block"] < F.col("block"))
+    summaries = blocks.select(F.col("block").alias("step"), outcomes.alias("outcomes"))
+    starts = _with_starts(summaries, last_step >> _BLOCK_BITS).select("step", "start")
     states = F.aggregate(
-        "polls",
-        F.array(F.aggregate(earlier_blocks, _state(0, 0, 0), after_block)),
-        lambda known, poll: F.array_append(known, after_poll(F.element_at(known, -1), poll)),
+        "members",
+        F.array("start"),
+        lambda known, member: F.array_append(known, _after(F.element_at(known, -1), member)),
     )
     return (
-        blocks.withColumn("calendar", calendar.scalar())
-        .select(F.inline(F.arrays_zip("polls", states.alias("before"))))
-        .select(
-            (F.col("before.runs") + 1).alias("run_no"),
-            F.timestamp_micros(F.col("polls.poll") * interval).alias("due_at"),
-            (F.col("before.waiting") + F.col("polls.files")).alias("new_files"),
-            (F.col("before.files") + F.col("polls.files")).alias("total_files"),
-        )
-        .where(F.col("new_files") >= threshold)
+        blocks.join(starts.withColumnRenamed("step", "block").hint("merge"), "block")
+        .select(F.inline_outer(F.arrays_zip("members", states.alias("start"))))
+        .where(F.isnotnull("members"))
+        .select("members.*", "start")
+    )
+
+
+def _after(state: Column, step: Column) -> Column:
+    outcome = F.get(step["outcomes"], state["waiting"].cast("int"))
+    return _state(
+        outcome["waiting"], state["runs"] + outcome["runs"], state["files"] + outcome["files"]
     )
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millwright.functions.numbers import nan_to_null, or_zero
-from millwright.operators.cleaning import clean, hot_machines
+from millwright.operators.cleaning import clean
 from millwright.operators.rule import DEFAULT_RULE, Rule
 from millwright.operators.skew import lookup
 from millwright.schema import BASELINE_OF, LABEL, MEASURED
-from millwright.settings import shuffle_partitions
+from millwright.settings import MIN_SPLIT_ROWS, shuffle_partitions
 from millwright.sources.folders import read_parquet
 from millwright.sources.scratch import materialize, scratch_folder, write_and_read
 
@@ -23,8 +23,6 @@ from millwright.sources.scratch import materialize, scratch_folder, write_and_re
 _MARGIN_SLACK = 1e-9
 # The reciprocal of the rank error allowed in a median.
 _MEDIAN_ACCURACY = 1000
-# A bucket of machines is held in memory, so it is a small fraction of a shuffle partition.
-_BUCKETS_PER_TASK = 16
 _REFIT_COLUMNS = ("machine_id", *BASELINE_OF.values(), "kept_rows", "removed_rows", "rounds")
 
 
@@ -90,18 +88,24 @@ def refit_baselines(readings: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame
     """Each machine's mean levels after setting excursions aside until none is left.
 
     Removing excursions lowers the means, which can expose further ones, any number of times. An
-    ordinary machine's readings are shuffled once and trimmed inside a task. A hot machine's stay
-    spread out, and each of its passes is an aggregation.
+    ordinary machine's readings are shuffled once and trimmed in memory, in buckets whose number
+    grows with the table. Those of a machine above ``MIN_SPLIT_ROWS`` stay spread out, and each of
+    its passes is an aggregation.
     """
     rows = clean(readings).select("machine_id", *MEASURED)
-    hot = hot_machines(readings)
-    if not hot:
-        return _refit_in_tasks(rows, rule)
-    ordinary_rows, hot_rows = hot.separate(rows)
-    return _refit_in_tasks(ordinary_rows, rule).unionByName(_refit_by_passes(hot_rows, rule))
-
-
-def _refit_in_tasks(rows: DataFrame, rule: Rule) -> DataFrame:
+    limit = max(1, MIN_SPLIT_ROWS.of(rows.sparkSession))
+    sizes, is_long = rows.groupBy("machine_id").count(), F.col("count") > limit
+    total, any_long = sizes.agg(or_zero(F.sum("count")), F.bool_or(is_long)).first()
+    buckets = max(4 * shuffle_partitions(rows.sparkSession), total // limit)
+    if not any_long:
+        return _refit_in_tasks(rows, rule, buckets)
+    long = materialize(sizes.where(is_long).select("machine_id"))
+    in_memory = _refit_in_tasks(lookup(rows, long, ["machine_id"], "left_anti"), rule, buckets)
+    by_passes = _refit_by_passes(lookup(rows, long, ["machine_id"], "inner"), rule)
+    return in_memory.unionByName(by_passes)
+
+
+def _refit_in_tasks(rows: DataFrame, rule: Rule, buckets: int) -> DataFrame:
     """Trim many machines at once, as most have too few readings to be worth a call of their own."""
     margins = np.array([rule.margins.get(sensor, np.inf) for sensor in MEASURED]) + _MARGIN_SLACK
     types = ["string", *["double"] * len(MEASURED), "int64", "int64", "int32"]
@@ -127,7 +131,6 @@ def _refit_in_tasks(rows: DataFrame, rule: Rule) -> DataFrame:
         levels = (pa.array(column, mask=kept == 0) for column in means.T)
         return pa.table([ids.dictionary, *levels, kept, total - kept, rounds], schema=schema)
 
-    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("machine_id"), buckets))
     return bucketed.groupBy("bucket").applyInArrow(refit, from_arrow_schema(schema))
 

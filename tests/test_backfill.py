@@ -2,10 +2,11 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.operators.backfill import retraining_times
 from millwright.sources.literals import small_table
-from tests.support import START, assert_same_rows
+from tests.support import START, assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(("threshold", "poll_seconds"), [(3, 15), (1, 15), (7, 1), (3, 3600)])
@@ -25,3 +26,18 @@ def test_the_schedule_equals_polling_step_by_step(spark, threshold, poll_seconds
 
     entries = small_table(spark, files, "file_name string, arrived_at timestamp")
     assert_same_rows(retraining_times(entries, threshold, poll_seconds), runs)
+
+
+def test_three_months_of_files_every_ten_seconds(spark):
+    arrivals = spark.range(90 * 8640).select(
+        F.concat("id", F.lit(".csv")).alias("file_name"),
+        F.timestamp_seconds(F.col("id") * 10).alias("arrived_at"),
+    )
+    runs = retraining_times(arrivals).withColumn("due_at", F.unix_seconds("due_at"))
+    expected, covered = [], 0
+    for poll in range(0, 90 * 86_400 + 1, 15):
+        if (seen := min(poll // 10 + 1, 90 * 8640)) - covered >= 3:
+            expected.append((len(expected) + 1, poll, seen - covered, seen))
+            covered = seen
+    result = rows_of(runs.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:4] for row in result) == expected and len({row[4] for row in result}) > 1
