@@ -43,11 +43,21 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """A number with a whole value, such as ``1``, ``1.0`` or ``1e0``, that fits a bigint."""
-    number = text.try_cast("double")
-    return F.when(
-        text.rlike(_NUMBER) & (number == F.rint(number)),
-        F.coalesce(text.try_cast("bigint"), number.try_cast("bigint")),
+    """A number with a whole value, such as ``1``, ``1.0`` or ``1e0``, that fits a bigint.
+
+    The digits decide, since a double would round ``0.99999999999999999999`` to 1.
+    """
+    digits = F.regexp_replace(text, r"[eE].*|\D", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
+    exponent = F.regexp_extract(F.concat(text, F.lit("e0")), r"[eE]([+-]?\d+)", 1)
+    is_whole = decimals - F.length(digits) + F.length(significant) <= exponent.try_cast("double")
+    return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("bigint")).when(
+        text.rlike(_NUMBER),
+        F.when(significant == "", 0).when(
+            is_whole & (F.abs(text.try_cast("double")) < 1e19),
+            text.try_cast("decimal(20,0)").try_cast("bigint"),
+        ),
     )
 
 

@@ -1,25 +1,23 @@
-"""Which stored versions may go. The library only names them; deleting is up to the operator."""
+"""Which stored data may go. The library only names it; deleting is up to the operator."""
 
 from pyspark.sql import SparkSession
 
-from millwright.jobs.feature_store import FeatureStore
+from millwright.jobs.history import History
 from millwright.sources.folders import Folder, Location
-from millwright.sources.versions import VERSIONS_KEPT
+from millwright.sources.versions import VERSIONS_KEPT, Versions
 
 
 def superseded_versions(
     spark: SparkSession, table_dir: Location, keep: int = VERSIONS_KEPT
 ) -> list[str]:
-    """The versions of a table, other than the newest ``keep``, that hold no current rows.
+    """The versions of a table that the newest ``keep`` do not need, or a history's merged files.
 
-    Histories and models have none. Nor is a build listed that archived its raw files,
-    because it holds the only account of them.
+    Models have none. Nor is a build listed that archived its raw files, because it holds the only
+    account of them.
     """
-    store = FeatureStore(spark, table_dir)
-    live = store.live_versions()
-    older = (Folder(spark, path) for path in list(store.versions.published().values())[:-keep])
-    return [
-        version.path
-        for version in older
-        if version.holds("rows") and not version.holds("consumed") and version.path not in live
-    ]
+    versions = Versions(spark, table_dir)
+    published = versions.published()
+    needed = versions.layers(keep)
+    older = (Folder(spark, path) for number, path in published.items() if number not in needed)
+    tables = [each.path for each in older if each.holds("rows") and not each.holds("consumed")]
+    return tables + History(spark, table_dir).superseded()

@@ -1,19 +1,14 @@
 """Raw files as a table: which have arrived, which are trained on, and what came late."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import SECOND, elapsed
 from millwright.operators.cleaning import clean, clean_timed, failure_count, hot_machines
-from millwright.operators.series import (
-    BEFORE_ROW,
-    WHOLE_GROUP,
-    Fold,
-    over_series,
-    over_summary,
-    position,
-)
+from millwright.operators.series import BEFORE_ROW, Fold, over_series, over_summary, position
 from millwright.operators.skew import lookup
 from millwright.schema import BATCH_FORMATS
 from millwright.sources.scratch import materialize
@@ -23,17 +18,22 @@ POLL_SECONDS = 15
 RETRAIN_THRESHOLD = 3
 
 
-def data_files(entries: DataFrame) -> DataFrame:
+def read_formats(include_parquet: bool) -> Sequence[str]:
+    """The formats of the batches that a job reads."""
+    return BATCH_FORMATS if include_parquet else ("csv",)
+
+
+def data_files(entries: DataFrame, formats: Sequence[str] = BATCH_FORMATS) -> DataFrame:
     """The entries of a raw folder that are batches of readings, each with its ``format``."""
     name = F.col("file_name")
     return entries.withColumn("format", F.substring_index(name, ".", -1)).where(
-        F.col("format").isin(*BATCH_FORMATS) & name.contains(".") & ~name.startswith(".")
+        F.col("format").isin(*formats) & name.contains(".") & ~name.startswith(".")
     )
 
 
 def csv_files(entries: DataFrame) -> DataFrame:
     """The entries of a raw folder that are CSV batches."""
-    return data_files(entries).where(F.col("format") == "csv").drop("format")
+    return data_files(entries, ["csv"]).drop("format")
 
 
 def file_manifest(entries: DataFrame) -> DataFrame:
@@ -103,18 +103,16 @@ def training_history(ledger: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_files"), F.min("arrived_at").alias("first_arrival"))
     )
     runs = listed.join(added, "run_id", "left").withColumn("new_files", or_zero("new_files"))
-    across_runs = {
-        "files_so_far": Fold("sum", F.col("new_files")),
-        "latest_run": Fold("max", F.col("run_id"), WHOLE_GROUP),
-    }
-    return over_series(runs, [], ["run_id"], across_runs).select(
+    # Runs follow the clock, at most one per poll, and not the size of the data.
+    in_order = Window.orderBy("run_id")
+    return runs.select(
         "run_id",
         "trained_at",
         "files",
         "new_files",
-        "files_so_far",
+        F.sum("new_files").over(in_order).alias("files_so_far"),
         elapsed("first_arrival", "trained_at").alias("max_wait_hours"),
-        (F.col("run_id") == F.col("latest_run")).alias("is_latest"),
+        F.lead("run_id").over(in_order).isNull().alias("is_latest"),
     )
 
 

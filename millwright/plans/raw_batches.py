@@ -15,9 +15,8 @@ CSV_FILES_SQL = "SELECT * FROM raw_files WHERE file_name LIKE '%.csv' AND file_n
 # Every non-empty line except good headers, with its typed values and the reason to reject it.
 CSV_LINES_SQL = rf"""
 WITH lines AS (
-    SELECT file_name, generate_subscripts(parts, 1)::BIGINT AS line_no,
-           regexp_replace(unnest(parts), '\r$', '') AS line
-    FROM (SELECT file_name, string_split(content, chr(10)) AS parts FROM ({CSV_FILES_SQL}))
+    SELECT file_name, generate_subscripts(parts, 1)::BIGINT AS line_no, unnest(parts) AS line
+    FROM (SELECT file_name, regexp_split_to_array(content, '\r?\n') AS parts FROM ({CSV_FILES_SQL}))
 ), split AS (
     SELECT *, CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),)+') THEN [
                CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
@@ -78,7 +77,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_VERDICTS_SQL = f"""
 SELECT file_name,
-       CASE WHEN regexp_full_match(coalesce(content, ''), '(\\r?\\n)*\\r?') THEN 'empty'
+       CASE WHEN regexp_full_match(coalesce(content, ''), '(\\r?\\n)*') THEN 'empty'
             WHEN bad_header THEN 'bad_header'
             WHEN counts.accepted IS NULL THEN 'header_only'
             WHEN counts.rejected > 0 THEN 'damaged'

@@ -24,7 +24,7 @@ MAX_BROADCAST_BYTES = Setting("spark.millwright.maxBroadcastBytes", 64 * 2**20)
 STREAM_SALTS = Setting("spark.millwright.streamSalts", 16)
 # A larger CSV file is read in splits by many tasks.
 MAX_WHOLE_FILE_BYTES = Setting("spark.millwright.maxWholeFileBytes", 16 * 2**20)
-# A stream leaves further new files to its next micro-batch.
+# A stream of Parquet rows leaves further new files to its next micro-batch.
 MAX_FILES_PER_BATCH = Setting("spark.millwright.maxFilesPerBatch", 100_000)
 
 

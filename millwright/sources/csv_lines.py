@@ -7,7 +7,7 @@ header here, and every non-empty line ends up as a header, a reading or a reject
 
 import logging
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +23,8 @@ from millwright.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+KINDS = ("file", "reading", "rejected")
+
 # Why a line with the right number of fields is rejected, in order of precedence.
 _VALUE_CHECKS = {
     "timestamp": (["timestamp"], parsing.parse_time),
@@ -31,7 +33,6 @@ _VALUE_CHECKS = {
 }
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FILE_FACTS = ("file_name", "unterminated", "header_no", "width", "layout")
-_KINDS = ("file", "reading", "rejected")
 # Less text than this is parsed faster than it is shuffled.
 _MIN_SPREAD_BYTES = 4 * 2**20
 _RECORD_SCHEMA = StructType(
@@ -52,7 +53,7 @@ def lines_of_texts(texts: DataFrame) -> DataFrame:
     holds its header, so that even an empty file leaves a trace.
     """
     content = F.coalesce("content", F.lit(""))
-    text = F.concat(F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
+    text = F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", "")
     files = texts.select(
         "file_name",
         F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
@@ -70,47 +71,37 @@ def lines_of_texts(texts: DataFrame) -> DataFrame:
 def lines_of_splits(scan: DataFrame) -> DataFrame:
     """Like ``lines_of_texts``, for files that many tasks read line by line.
 
-    ``scan`` has ``file_name``, ``file_size``, ``split_start`` and ``value``, in file order within
-    each split. One summary row per split supplies the header and the count of earlier lines.
+    ``scan`` has ``file_name``, ``split``, ``unterminated``, the ``line`` and its ``row_id`` within
+    the split. One summary row per split supplies the header and the count of earlier lines.
     """
-    split = ["file_name", "split_start"]
-    lines = materialize(
-        scan.select(
-            *split,
-            "file_size",
-            F.monotonically_increasing_id().alias("row_id"),
-            (F.octet_length("value") + 1).alias("bytes"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
+    split = ["file_name", "split"]
+    lines = materialize(scan)
     first_text = F.when(F.col("line") != "", F.col("row_id"))
-    summaries = lines.groupBy(*split, "file_size").agg(
+    summaries = lines.groupBy(*split).agg(
         F.count("*").alias("lines"),
-        F.sum("bytes").alias("bytes"),
+        F.bool_or("unterminated").alias("unterminated"),
         F.max("row_id").alias("last_id"),
         F.min(first_text).alias("text_id"),
         F.min_by("line", first_text).alias("text"),
     )
     file = Window.partitionBy("file_name")
-    shift = F.sum("lines").over(file.orderBy("split_start")) - F.col("last_id")
+    shift = F.sum("lines").over(file.orderBy("split")) - F.col("last_id")
     text_no = F.col("text_id") + F.col("shift")
-    # Every line was counted with a line feed; the reader drops a three-byte byte order mark.
-    terminated = (F.col("file_size") - F.sum("bytes").over(file)).isin(0, 3)
     splits = summaries.withColumn("shift", shift).select(
         *split,
         "shift",
         F.min_by("text", text_no).over(file).alias("header"),
         F.min(text_no).over(file).alias("header_no"),
-        (~terminated).alias("unterminated"),
+        F.bool_or("unterminated").over(file).alias("unterminated"),
     )
     splits = _with_layout(materialize(splits))
-    files = splits.where(F.col("split_start") == 0).select(
+    files = splits.where(F.col("split") == 0).select(
         *_FILE_FACTS, F.lit(0).alias("line_no"), F.col("header").alias("line")
     )
     return files.unionByName(
-        lines.join(splits, split).select(
-            *_FILE_FACTS, (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
-        )
+        lines.drop("unterminated")
+        .join(splits, split)
+        .select(*_FILE_FACTS, (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
     )
 
 
@@ -210,22 +201,31 @@ class ParsedCsv:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, paths: Sequence[str]) -> "ParsedCsv":
-        """Everything that was saved at any of the paths."""
+    def load(cls, spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> "ParsedCsv":
+        """Saved records from the folders or files of each kind, with the file ``stored_in``."""
 
         def of_kind(kind: str) -> DataFrame:
-            folders = (f"{path}/kind={kind}" for path in paths)
-            return read_parquet(spark, _RECORD_SCHEMA, *folders).withColumn("kind", F.lit(kind))
+            file = F.col("_metadata.file_path") if paths.get(kind) else F.lit("")
+            stored = read_parquet(spark, _RECORD_SCHEMA, *paths.get(kind, ()))
+            return stored.withColumns({"kind": F.lit(kind), "stored_in": file})
+
+        return cls(reduce(DataFrame.unionByName, map(of_kind, KINDS)))
 
-        return cls(reduce(DataFrame.unionByName, map(of_kind, _KINDS)))
+    def with_readings(self, files: DataFrame, readings: DataFrame) -> "ParsedCsv":
+        """Add files whose readings need no parsing, such as Parquet batches."""
+        records = self.records
+        for kind, rows in (("file", files.select("file_name")), ("reading", readings)):
+            rows = rows.withColumns({"kind": F.lit(kind), "unterminated": F.lit(False)})
+            records = records.unionByName(rows, allowMissingColumns=True)
+        return ParsedCsv(records)
 
     def save(self, path: str) -> "ParsedCsv":
         """Store all records in one pass over the text, log any rejections and return the result."""
         spark = self.records.sparkSession
         self.records.write.partitionBy("kind").parquet(path)
-        for kind in _KINDS:
+        for kind in KINDS:
             Folder(spark, f"{path}/kind={kind}").make()
-        saved = self.load(spark, [path])
+        saved = self.load(spark, {kind: [f"{path}/kind={kind}"] for kind in KINDS})
         if reasons := dict(saved.rejected().groupBy("reason").count().collect()):
             log.warning("Rejected CSV lines, by reason: %s", reasons)
         return saved
@@ -238,9 +238,9 @@ class ParsedCsv:
         """The name of each file, empty ones included."""
         return self._of_kind("file").select("file_name")
 
-    def readings(self) -> DataFrame:
+    def readings(self, *more_columns: str) -> DataFrame:
         """One uncleaned reading per accepted line, with its ``file_name``."""
-        return self._of_kind("reading").select(*DELIVERED_READING_SCHEMA.names)
+        return self._of_kind("reading").select(*DELIVERED_READING_SCHEMA.names, *more_columns)
 
     def rejected(self) -> DataFrame:
         """Each rejected line with its place and the first reason that applies."""
@@ -267,5 +267,12 @@ class ParsedCsv:
             F.max(accepted_time).alias("last_time"),
         )
 
+    def suspect_files(self) -> DataFrame:
+        """The files with a ``reason`` to quarantine them: 'infinite' or else 'unterminated'."""
+        infinite = reduce(operator.or_, (F.abs(sensor) == float("inf") for sensor in SENSORS))
+        reason = F.when(infinite, "infinite").when(F.col("unterminated"), "unterminated")
+        faults = self.records.select("file_name", reason.alias("reason")).dropna()
+        return faults.groupBy("file_name").agg(F.min("reason").alias("reason"))
+
     def _of_kind(self, kind: str) -> DataFrame:
         return self.records.where(F.col("kind") == kind)

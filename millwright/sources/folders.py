@@ -60,24 +60,21 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._system.mkdirs(self._location)
 
-    def write_file(self, name: str, content: bytes) -> None:
-        """Create a small file, never in place of an existing one."""
-        stream = self._system.create(self._entry(name), False)
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._entry(name))
         try:
-            stream.write(content)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
-        """Copy a file into another folder."""
-        self._java("org.apache.hadoop.fs.FileUtil").copy(
-            self._system,
-            self._entry(name),
-            target._system,
-            target._entry(new_name),
-            False,
-            self._system.getConf(),
-        )
+    def write_file(self, name: str, content: bytes, *, replace: bool = False) -> None:
+        """Write a small file, in place of an existing one only if asked to."""
+        stream = self._system.create(self._entry(name), replace)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def move_file(self, name: str, target: "Folder") -> None:
         """Move a file into another folder of the same file system, never onto an existing one."""

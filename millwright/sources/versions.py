@@ -3,12 +3,15 @@
 Spark's overwrite mode deletes the old output before the new one exists. Here a job writes into a
 fresh subfolder and then creates an empty marker file beside it. Readers see marked versions only,
 so a job that stops half way changes nothing. Each location must have one writer at a time.
+
+A version either stands alone or is a *layer* of changes on an earlier one, which its name tells.
 """
 
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +19,25 @@ from pyspark.sql import functions as F
 from millwright.sources.folders import Folder, Location, OwnFolder, literal_path
 
 _MARKER = ".done"
-_VERSION = re.compile(r"v(?P<number>\d{8,})-[0-9a-f]{8}")
+_VERSION = re.compile(r"v(?P<number>\d{8,})-[0-9a-f]{8}(?:-on(?P<base>\d+))?")
 
+# A text file at a fixed place that names the folder of the current table or model for other tools.
+POINTER = "_LATEST"
 # Superseded versions that a long-running job keeps for readers who are still busy with them.
 VERSIONS_KEPT = 3
+# Every 8th layer takes in the 7 before it, every 64th the 63, and so on. Both the layers to read
+# and the times that a row is written again then grow only with the logarithm of their number.
+MERGE_FACTOR = 8
 
 
 class NothingStoredError(FileNotFoundError):
     """A job needs a table or a model that no earlier job has written."""
 
 
+class SecondWriterError(RuntimeError):
+    """Another job published a version while this one was writing."""
+
+
 class Versions:
     """The numbered subfolders of one output location."""
 
@@ -48,34 +60,54 @@ class Versions:
         """The number of the newest complete version; 0 if there is none."""
         return max(self.published(), default=0)
 
-    def latest(self, content: str) -> str:
-        """The path of the newest complete version; ``content`` names it in the error."""
-        published = self.published()
-        if not published:
-            raise NothingStoredError(f"No {content} has been stored at {self.root.path} yet.")
-        return published[max(published)]
+    def layers(self, newest: int = 1) -> dict[int, str]:
+        """The ``newest`` versions and all that they build on, by ascending number."""
+        published, needed = self.published(), {}
+        for number in list(published)[-newest:]:
+            while number in published:
+                needed[number] = published[number]
+                number = int(_VERSION.fullmatch(needed[number].rpartition("/")[2])["base"] or 0)
+        return dict(sorted(needed.items()))
 
     @contextmanager
-    def publish(self) -> Iterator[Folder]:
+    def publish(self, base: int = 0) -> Iterator[Folder]:
         """A folder for the next version, which becomes visible if the block ends normally."""
         number = self.latest_number() + 1
-        draft = OwnFolder(self.spark, self.root / f"v{number:08d}-{uuid.uuid4().hex[:8]}")
+        name = f"v{number:08d}-{uuid.uuid4().hex[:8]}" + (f"-on{base}" if base else "")
+        draft = OwnFolder(self.spark, self.root / name)
         yield draft
         if self.latest_number() >= number:
-            raise RuntimeError(f"Another job wrote to {self.root.path} in the meantime.")
+            raise SecondWriterError(f"Another job wrote to {self.root.path} in the meantime.")
         draft.mark(_MARKER)
         self._own.append(draft)
 
-    def discard_superseded(self, still_needed: Collection[str] = ()) -> None:
+    @contextmanager
+    def publish_layer(self) -> Iterator[tuple[Folder, list[str]]]:
+        """A folder for the next layer, and the earlier ones whose content it must also hold."""
+        layers, span = self.layers(), 1
+        number = max(layers, default=0) + 1
+        while number % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        base = max((earlier for earlier in layers if earlier <= number - span), default=0)
+        with self.publish(base) as draft:
+            yield draft, [path for earlier, path in layers.items() if earlier > base]
+        self.discard_superseded()
+
+    def point_to(self, path: str) -> None:
+        """Name a folder of a published version in the ``POINTER`` file."""
+        self.root.write_file(POINTER, f"{path}\n".encode(), replace=True)
+
+    def discard_superseded(self) -> None:
         """Delete old versions that this object published. Those of other runs always stay."""
-        for version in self._own[:-VERSIONS_KEPT]:
-            if version.path not in still_needed:
+        if len(self._own) > VERSIONS_KEPT:
+            needed = set(self.layers(VERSIONS_KEPT).values())
+            for version in [own for own in self._own if own.path not in needed]:
                 version.delete()
                 self._own.remove(version)
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole, together with any side tables."""
+    """A Parquet table that is replaced as a whole, with any side tables, or changed by layers."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
@@ -87,21 +119,42 @@ class StoredTable:
 
     def read(self, name: str = "rows") -> DataFrame:
         """The current rows, or the side table of that name."""
-        return self.spark.read.parquet(literal_path(f"{self.versions.latest('table')}/{name}"))
+        layers = list(self.versions.layers().values())
+        if not layers:
+            raise NothingStoredError(f"No table has been stored at {self.versions.root.path} yet.")
+        if len(layers) == 1 or name != "rows":
+            return self._read_layer(layers[0], name)
+        keys = Folder(self.spark, layers[-1]).read_file("keys").decode().splitlines()
+        return _combine([self._read_layer(layer) for layer in layers], keys)
 
     def replace(self, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Make ``rows`` the content of the table. They may be computed from the table itself."""
         with self.versions.publish() as version:
             for name, table in {"rows": rows, **side_tables}.items():
                 table.write.parquet(version / name)
+        self.versions.point_to(version / "rows")
         self.versions.discard_superseded()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table without keys."""
+        self.upsert(rows, keys=())
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace one row per key. Repeating an upsert changes nothing."""
-        if not self.exists():
-            self.replace(changes)
-            return
-        row = F.struct(*changes.columns)
-        stored = self.read().select(*keys, row.alias("stored"))
-        both = stored.join(changes.select(*keys, row.alias("changed")), list(keys), "full")
-        self.replace(both.select(F.coalesce("changed", "stored").alias("row")).select("row.*"))
+        """Insert or replace one row per key, writing only those. Repeating it changes nothing."""
+        with self.versions.publish_layer() as (version, merged):
+            rows = _combine([*map(self._read_layer, merged), changes], keys)
+            (rows.hint("rebalance") if merged else rows).write.parquet(version / "rows")
+            version.write_file("keys", "\n".join(keys).encode())
+
+    def _read_layer(self, layer: str, name: str = "rows") -> DataFrame:
+        return self.spark.read.parquet(literal_path(f"{layer}/{name}"))
+
+
+def _combine(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows of all layers; with ``keys``, only the last for each."""
+    if not keys or len(layers) == 1:
+        return reduce(DataFrame.unionByName, layers)
+    row = F.struct(*layers[-1].columns).alias("_row")
+    dated = (rows.select(*keys, row, F.lit(n).alias("_layer")) for n, rows in enumerate(layers))
+    newest = F.max_by("_row", "_layer").alias("_row")
+    return reduce(DataFrame.union, dated).groupBy(*keys).agg(newest).select("_row.*")

@@ -15,7 +15,9 @@ from millwright.sources.folders import Location
 from millwright.sources.scratch import scratch_scope
 from millwright.sources.versions import Versions
 from millwright.streaming.runner import POLLING, Trigger, is_stored, start_batches
-from millwright.streaming.watchers import CsvWatcher
+from millwright.streaming.watchers import RawWatcher
+
+_SCORES = {"probability": "double", "prediction": "bigint", "model_no": "bigint"}
 
 
 def start_features(
@@ -52,23 +54,25 @@ def start_live_scoring(
 ) -> StreamingQuery:
     """Score new raw CSV files, switching to each newly saved model between micro-batches.
 
-    Meant to run beside the retraining loop, once that has saved a first model. ``model_no`` tells
-    which model scored a row; a row is scored again only when its features are recomputed.
+    Meant to run beside the retraining loop. ``model_no`` tells which model scored a row; a row is
+    scored again only when its features change. Until there is a first model, scores are null.
     """
-    watcher, models = CsvWatcher(spark, raw_dir), Versions(spark, model_dir)
-    model_no, model = load_latest_model(spark, model_dir)
+    watcher, models = RawWatcher(spark, raw_dir), Versions(spark, model_dir)
+    model_no, model = 0, None
 
     def score(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumns({name: F.lit(None).cast(_SCORES[name]) for name in _SCORES})
         return model.score(rows).withColumn("model_no", F.lit(model_no).cast("bigint"))
 
-    def merge(texts: DataFrame, batch_id: int) -> None:
+    def poll(*_micro_batch) -> None:
         nonlocal model_no, model
-        if is_stored(store.versions, batch_id):
-            return
-        if models.latest_number() != model_no:
-            model_no, model = load_latest_model(spark, model_dir)
         with scratch_scope():
-            arrivals = watcher.parse(texts, None if store.is_empty() else store.read)
-            store.merge(arrivals.materialized().readings(), score)
+            new = watcher.arrivals(watcher.raw.entries(), store.files())
+            if new is None:
+                return
+            if models.latest_number() != model_no:
+                model_no, model = load_latest_model(spark, model_dir)
+            store.merge(watcher.raw.read_csv(new).materialized().readings(), score, files=new)
 
-    return start_batches(watcher.stream, merge, store.versions.root.path, trigger)
+    return start_batches(watcher.stream, poll, store.versions.root.path, trigger)

@@ -7,6 +7,7 @@ import statistics
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from millwright.schema import READING_FIELDS
 
@@ -50,7 +51,7 @@ def roc_auc(labels_and_scores: Iterable[tuple]) -> float | None:
 
 def parse_csv(name: str, content: str | None) -> tuple[list[tuple], list[tuple]]:
     """The readings and the rejected lines of one file."""
-    numbered = enumerate((line.removesuffix("\r") for line in (content or "").split("\n")), 1)
+    numbered = enumerate(re.split("\r?\n", content or ""), 1)
     lines = [(number, line) for number, line in numbered if line]
     header = _fields(lines[0][1]) if lines else []
     if any(header.count(field) != 1 for field in READING_FIELDS):
@@ -98,8 +99,9 @@ def _number(text: str) -> float:
 
 
 def _bigint(text: str) -> int:
-    number = _number(text)
-    if not number.is_integer() or abs(number) >= 2**63:
+    _number(text)
+    number = Fraction(text)
+    if number.denominator != 1 or not -(2**63) <= number < 2**63:
         raise ValueError(text)
     return int(number)
 

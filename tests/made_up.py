@@ -110,6 +110,9 @@ ODD_FILES = {
     'machine_id,timestamp\n1,7,"x,y",9,1,0.5,61,rig,2025-03-04 00:00:00\n',
     "cut.csv": f"{HEADER}\n{_GOOD_LINE}\n{_GOOD_LINE[:30]}",
     "_unterminated.csv": f"{HEADER}\n{_GOOD_LINE}",
+    "cut before the line feed.csv": f"{HEADER}\r\n{_GOOD_LINE}\r\n{_GOOD_LINE}\r",
+    "sensor_10:00.csv": f"{HEADER}\n{_GOOD_LINE}\n",
+    "millwright-copy-of-z.csv": f"{HEADER}\n{_GOOD_LINE}\n",
     "header_only.csv": f"{HEADER}\n",
     "no_header.csv": f"{_GOOD_LINE}\n{_GOOD_LINE}\n",
     "twice_named.csv": f"{HEADER},failure\n{_GOOD_LINE},0\n",

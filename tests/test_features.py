@@ -1,11 +1,13 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from millwright.jobs.feature_store import FeatureStore, Partitioning
 from millwright.jobs.retention import superseded_versions
 from millwright.operators.features import machine_features
 from millwright.schema import FEATURE_TABLE_FIELDS
+from millwright.sources import versions
 from tests import by_hand
 from tests.made_up import odd_readings, reading, readings_table
 from tests.support import assert_same_rows, rows_of
@@ -58,26 +60,30 @@ def test_sparse_series_stay_right_when_windows_span_many_days(spark, tmp_path):
     assert_same_rows(stored_features(store), by_hand.features(rows))
 
 
-def test_a_late_reading_rewrites_only_the_days_within_its_reach(spark, tmp_path):
-    def merge(*arrival: tuple) -> list[str]:
+def test_a_merge_writes_only_the_rows_that_it_changes(spark, tmp_path, monkeypatch):
+    def merge(*arrival: tuple) -> list[tuple[str, int]]:
         rows.extend(arrival)
         store.merge(readings_table(spark, arrival))
         assert_same_rows(stored_features(store), by_hand.features(rows))
         newest = max(path for path in tmp_path.iterdir() if path.is_dir())
-        return sorted(part.name.split("T")[0][-2:] for part in newest.glob("rows/part=*"))
+        files = (pq.ParquetFile(path).read() for path in newest.glob("rows/*/*.parquet"))
+        timed = [row for file in files for row in file.to_pylist() if row["timestamp"]]
+        return sorted((row["machine_id"], row["timestamp"].day) for row in timed)
 
+    monkeypatch.setattr(versions, "MERGE_FACTOR", 6)
     store, rows = FeatureStore(spark, tmp_path), []
     merge(
         *(reading(24 * day, "daily", 60.0 + day**2) for day in range(12)),
         *(reading(hour, "rare", 70.0) for hour in (48, 240, None)),
     )
-    assert merge(reading(24 * 5 + 1, "daily", 99.0)) == ["08", "09", "10", "11", "12"]
-    assert merge(reading(24 * 12, "daily", 1.0)) == ["15"]
+    assert merge(reading(24 * 5 + 1, "daily", 99.0)) == [("daily", day) for day in range(8, 13)]
+    assert merge(reading(24 * 11 + 1, "daily", 1.0)) == [("daily", 14)]
     assert merge(reading(1, "daily", None)) == []
+    assert [machine for machine, _ in merge(reading(-1, "daily", 5.0))] == ["daily"] * 15
     assert superseded_versions(spark, tmp_path, keep=1) == []
-    assert len(merge(reading(-1, "daily", 5.0))) == 14
-    assert len(superseded_versions(spark, tmp_path, keep=1)) == 3
-    assert len(merge(reading(241, "rare", 5.0), reading(None, "new", 5.0))) == 2
+    assert len(merge(reading(241, "rare", 5.0), reading(None, "new", 5.0))) == 18
+    assert len(superseded_versions(spark, tmp_path, keep=1)) == 5
+    assert merge(reading(49, "rare", 6.0)) == [("rare", 5), ("rare", 13), ("rare", 13)]
 
 
 def test_files_that_are_already_merged_are_skipped(spark, tmp_path):

@@ -65,6 +65,23 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, tmp_path):
         assert_same_rows(table.read(), [("a", 1), ("b", None), ("c", 3)])
 
 
+def test_upserts_write_only_their_rows_and_layers_are_merged_now_and_then(spark, tmp_path):
+    table, written = StoredTable(spark, tmp_path), []
+    table.replace(spark.range(100).withColumn("value", F.lit(0)))
+    for value in range(2, 12):
+        table.upsert(small_table(spark, [(value % 3, value)], "id long, value int"), ["id"])
+        written.append(spark.read.parquet(f"{table.versions.published()[value]}/rows").count())
+    assert written == [1] * 6 + [100] + [1] * 3
+    assert list(table.versions.published()) == [8, 9, 10, 11]
+    assert_same_rows(table.read(), [(0, 9), (1, 10), (2, 11), *((n, 0) for n in range(3, 100))])
+
+
+def test_a_fixed_file_names_the_current_table_for_plain_readers(spark, tmp_path):
+    for size in (1, 2):
+        StoredTable(spark, tmp_path).replace(spark.range(size))
+        assert spark.read.parquet((tmp_path / "_LATEST").read_text().strip()).count() == size
+
+
 def test_the_ledger_records_each_batch_once(spark, tmp_path):
     def record(hour: int, *names: str) -> int | None:
         entries = small_table(spark, ([name] for name in names), "file_name string")
