@@ -6,13 +6,14 @@ import signal
 from collections.abc import Callable, Sequence
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.jobs.etl import build_feature_table
 from millwright.jobs.feature_store import FeatureStore, Partitioning
+from millwright.jobs.history import TARGET_FILE_BYTES, History
 from millwright.jobs.retention import superseded_versions
-from millwright.jobs.retrain import Retraining, retrain_cycle
+from millwright.jobs.retrain import Retraining, quarantine_and_retrain, retrain_cycle
 from millwright.jobs.train import load_features, score_features, train_model
 from millwright.ml.forest import DEFAULT_FOREST, ForestSettings
 from millwright.ml.matrix import UnusableFeaturesError
@@ -20,6 +21,7 @@ from millwright.ml.split import TooFewLabelsError
 from millwright.operators.arrivals import POLL_SECONDS, RETRAIN_THRESHOLD
 from millwright.session import build_session
 from millwright.sources.csv_export import export_batches
+from millwright.sources.literals import small_table
 from millwright.sources.raw_folder import RawFolder
 from millwright.sources.versions import NothingStoredError
 from millwright.streaming.features import start_live_scoring
@@ -36,6 +38,14 @@ _PATHS = {
     "readings_dir": "Parquet table of readings",
     "output_dir": "location of the result",
 }
+_FOREST_OPTIONS = {
+    "trees": "number of trees",
+    "max_depth": "most levels in a tree",
+    "max_bins": "most candidate thresholds per feature",
+    "seed": "decides the split and the samples",
+    "partitions": "tasks that hold the training rows, up to a million each",
+    "max_fit_rows": "fit on a sample of at most this many rows",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,22 +104,47 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch the raw folder and retrain whenever enough new files have gathered."""
-    setup = _retraining(options)
-    _serve(start_retraining(spark, setup, options.history_dir, trigger=_trigger(options)))
+    query = start_retraining(
+        spark,
+        _retraining(options),
+        options.history_dir,
+        include_parquet=options.include_parquet,
+        trigger=_trigger(options),
+    )
+    _serve(query)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Watch the raw folder and append each new CSV file to the history."""
+    """Watch the raw folder and append each new file to the history."""
     query = start_ingest(
         spark,
         options.raw_dir,
         options.history_dir,
+        include_parquet=options.include_parquet,
         archive_dir=options.archive_dir,
         trigger=_trigger(options),
     )
     _serve(query)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a history into large ones. Its stream may keep running."""
+    merged = History(spark, options.history_dir).compact(options.target_bytes)
+    print(f"Merged {merged} files.")
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw files from a history. A running loop leaves them out of its next run."""
+    withdrawn = History(spark, options.history_dir).quarantine(_named_files(spark, options))
+    print(f"Quarantined {withdrawn} files.")
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw files from the history of a stopped loop, and retrain at once without them."""
+    files = _named_files(spark, options)
+    print(quarantine_and_retrain(files, _retraining(options), options.history_dir))
+
+
 def _score_live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch the raw folder and score new readings, always with the latest model."""
     partitioning = Partitioning(options.partition_hours, options.machine_buckets)
@@ -118,18 +153,23 @@ def _score_live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the old versions of a table that nothing reads any more."""
+    """List the old versions of a table, or the files of a history, that nothing reads any more."""
     for path in superseded_versions(spark, options.table_dir):
         print(path)
 
 
 def _forest(options: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(trees=options.trees, max_depth=options.max_depth, seed=options.seed)
+    return ForestSettings(**{name: getattr(options, name) for name in _FOREST_OPTIONS})
+
+
+def _named_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = [(name, options.reason) for name in options.files]
+    return small_table(spark, rows, "file_name string, reason string")
 
 
 def _retraining(options: argparse.Namespace) -> Retraining:
     places = options.raw_dir, options.table_dir, options.model_dir, options.ledger_dir
-    return Retraining(*places, threshold=options.threshold, forest=_forest(options))
+    return Retraining(*places, options.threshold, _forest(options), options.force)
 
 
 def _trigger(options: argparse.Namespace) -> Trigger:
@@ -150,9 +190,14 @@ def _serve(query: StreamingQuery) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     forest = argparse.ArgumentParser(add_help=False)
-    forest.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
-    forest.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
-    forest.add_argument("--seed", type=int, default=DEFAULT_FOREST.seed)
+    for name, meaning in _FOREST_OPTIONS.items():
+        default = getattr(DEFAULT_FOREST, name)
+        forest.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, help=meaning)
+    force = argparse.ArgumentParser(add_help=False)
+    force.add_argument("--force", action="store_true", help="retrain even without new files")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--files", nargs="+", required=True, help="names of raw files")
+    named.add_argument("--reason", required=True, help="why they are withdrawn")
     loop = argparse.ArgumentParser(add_help=False, parents=[forest])
     loop.add_argument("--threshold", type=int, default=RETRAIN_THRESHOLD, help="new files per run")
     stream = argparse.ArgumentParser(add_help=False)
@@ -170,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         for path in paths.split():
             added.add_argument(path, help=_PATHS[path])
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, force=False)
         return added
 
     etl = command("etl", _etl, "raw_dir table_dir", parquet, archive)
@@ -179,9 +224,14 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "readings_dir raw_dir")
     command("train", _train, "table_dir model_dir", forest)
     command("score", _score, "table_dir model_dir output_dir")
-    command("retrain", _retrain, "raw_dir table_dir model_dir ledger_dir", loop, parquet)
-    command("watch", _watch, "raw_dir table_dir model_dir ledger_dir history_dir", loop, stream)
-    command("ingest", _ingest, "raw_dir history_dir", archive, stream)
+    places = "raw_dir table_dir model_dir ledger_dir"
+    command("retrain", _retrain, places, loop, parquet, force)
+    command("watch", _watch, f"{places} history_dir", loop, parquet, stream)
+    command("ingest", _ingest, "raw_dir history_dir", parquet, archive, stream)
+    compact = command("compact", _compact, "history_dir")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size")
+    command("quarantine", _quarantine, "history_dir", named)
+    command("recover", _recover, f"{places} history_dir", loop, named, force)
     live = command("score-live", _score_live, "raw_dir model_dir output_dir", stream)
     live.add_argument("--partition-hours", type=int, default=24, help="span of one partition")
     live.add_argument("--machine-buckets", type=int, default=1, help="partitions per span")

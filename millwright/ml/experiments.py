@@ -18,22 +18,26 @@ from millwright.ml.forest import (
     ForestSettings,
     fit_with_holdout,
     prepare_deck,
+    training_set,
 )
 from millwright.ml.metrics import label_measures, quality, row_count
-from millwright.operators.cleaning import failure_count
+from millwright.operators.cleaning import binary_labeled, failure_count
 from millwright.operators.rule import DEFAULT_RULE, Rule, apply_rule
 from millwright.operators.series import WHOLE_GROUP
-from millwright.schema import LABEL
+from millwright.schema import LABEL, MODEL_FEATURES
 from millwright.sources.literals import small_table
-from millwright.sources.scratch import materialize, scratch_folder, write_and_read
+from millwright.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
 # Forests grown at the same time. One fit leaves the cluster idle between tree levels.
 PARALLEL_FITS = 3
+# Enough candidate thresholds to reach into the last percent of a feature.
+FINE_FOREST = ForestSettings(max_bins=256)
 
 
 def feature_importance(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The features ranked by how much they help the forest tell failures apart, ties by name."""
-    shares = fit_with_holdout(features, settings).model.importances()
+    with scratch_scope():
+        shares = fit_with_holdout(features, settings).model.importances()
     ranking = sorted(shares, key=lambda name: (-shares[name], name))
     return small_table(
         features.sparkSession,
@@ -42,6 +46,32 @@ def feature_importance(features: DataFrame, settings: ForestSettings = DEFAULT_F
     )
 
 
+def split_thresholds(features: DataFrame, settings: ForestSettings = FINE_FOREST) -> DataFrame:
+    """Per feature: how many thresholds the forest uses, and what lies above the highest of them.
+
+    The forest cannot tell the rows above it apart. The last three columns are null for a feature
+    that it never splits on.
+    """
+    with scratch_scope():
+        thresholds = fit_with_holdout(features, settings).model.split_thresholds()
+
+    def reach(name: str) -> Column:
+        top = F.lit(max(thresholds[name], default=None)).cast("double")
+        above, is_used = F.col(name) > top, top.isNotNull()
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("readings"),
+            F.max(name).alias("max_value"),
+            F.lit(len(thresholds[name])).cast("bigint").alias("thresholds"),
+            top.alias("top_threshold"),
+            F.when(is_used, F.count_if(above)).alias("rows_above"),
+            F.when(is_used, F.count_if(above & (F.col(LABEL) == 1))).alias("failures_above"),
+        )
+
+    summary = binary_labeled(features).agg(F.array(*map(reach, MODEL_FEATURES)).alias("features"))
+    return summary.select(F.inline("features"))
+
+
 def forest_vs_rule(
     features: DataFrame,
     baselines: DataFrame,
@@ -50,7 +80,7 @@ def forest_vs_rule(
 ) -> DataFrame:
     """Forest and baseline rule on the same holdout, among the rows that the rule can judge."""
     judged = apply_rule(features, baselines, rule).where(F.isnotnull("excursion"))
-    fit = fit_with_holdout(judged.select(*features.columns, "excursion"), settings)
+    fit = fit_with_holdout(judged.select(*features.columns, "excursion"), settings, ["excursion"])
     scores = fit.holdout.select(
         LABEL, F.col("probability").alias("forest"), F.col("excursion").cast("double").alias("rule")
     )
@@ -73,19 +103,13 @@ def depth_search(
     """Cross-validate each depth on the same stratified folds and mark the best, smaller on ties."""
     deck = prepare_deck(features, settings.seed, min_rows_per_label=folds)
     trials = [
-        _Trial(
-            {"max_depth": depth, "fold": fold},
-            train=deck.fold(folds) != fold,
-            test=deck.fold(folds) == fold,
-            settings=replace(settings, max_depth=depth),
-        )
-        for depth in depths
+        _Trial({"fold": fold}, train=deck.fold(folds) != fold, test=deck.fold(folds) == fold)
         for fold in range(1, folds + 1)
     ]
     # Summed in a fixed order, so that equal areas give exactly equal means.
     all_folds = Window.partitionBy("max_depth").orderBy("roc_auc").rowsBetween(*WHOLE_GROUP)
     results = materialize(
-        _run_trials(deck.rows, trials).select(
+        _run_trials(deck.rows, trials, settings, depths).select(
             "max_depth",
             "fold",
             (sum(deck.counts.values()) - row_count()).alias("train_rows"),
@@ -117,7 +141,7 @@ def daily_backtest(
         sizes.append((date, train_rows, train_failures, rows, failures))
         trainable = min(train_failures, train_rows - train_failures) >= MIN_ROWS_PER_LABEL
         if trainable and 0 < failures < rows:
-            trials.append(_Trial({"day": date}, day < date, day == date, settings))
+            trials.append(_Trial({"day": date}, day < date, day == date))
     report = small_table(
         features.sparkSession,
         sizes,
@@ -126,30 +150,34 @@ def daily_backtest(
     if not trials:
         return report.withColumns(dict.fromkeys(("roc_auc", "recall"), F.lit(None).cast("double")))
     recall = label_measures(1)["recall"].alias("recall")
-    measures = _run_trials(deck.rows, trials).select("day", "roc_auc", recall)
-    return report.join(measures, "day", "left")
+    measures = _run_trials(deck.rows, trials, settings, [settings.max_depth])
+    return report.join(measures.select("day", "roc_auc", recall), "day", "left")
 
 
 class _Trial(NamedTuple):
     labels: Mapping[str, object]
     train: Column
     test: Column
-    settings: ForestSettings
 
 
-def _run_trials(rows: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
-    """The ``quality`` of a new forest per trial, fitted and scored on that trial's rows."""
+def _run_trials(
+    rows: DataFrame, trials: Sequence[_Trial], settings: ForestSettings, depths: Sequence[int]
+) -> DataFrame:
+    """The ``quality`` of a forest of each depth per trial. A trial's rows are prepared once."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
 
     def score(number: int, trial: _Trial) -> DataFrame:
-        model = FailureModel.fit(rows.where(trial.train), trial.settings)
-        scores = model.score(rows.where(trial.test)).select(
-            *(F.lit(value).alias(name) for name, value in trial.labels.items()),
-            LABEL,
-            F.col("probability").alias("score"),
+        with training_set(rows.where(trial.train), settings) as training:
+            models = [FailureModel.grow(training, replace(settings, max_depth=d)) for d in depths]
+        labels = [F.lit(value).alias(name) for name, value in trial.labels.items()]
+        scores = (
+            model.score(rows.where(trial.test)).select(
+                *labels, F.lit(depth).alias("max_depth"), LABEL, F.col("probability").alias("score")
+            )
+            for depth, model in zip(depths, models, strict=True)
         )
-        return write_and_read(scores, folder / f"trial-{number}")
+        return write_and_read(reduce(DataFrame.union, scores), folder / f"trial-{number}")
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         # Wrapped once per trial, so that no two threads share their job properties.
@@ -158,4 +186,4 @@ def _run_trials(rows: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
             for number, trial in enumerate(trials)
         ]
         scores = reduce(DataFrame.unionByName, (trial.result() for trial in running))
-    return quality(scores, list(trials[0].labels))
+    return quality(scores, [*trials[0].labels, "max_depth"])

@@ -1,101 +1,150 @@
 """The failure classifier: a scaler and a class-balanced random forest."""
 
+import json
 import math
-from dataclasses import dataclass
+import operator
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.numbers import is_finite
 from millwright.ml.matrix import require_finite, with_model_features
 from millwright.ml.metrics import DECISION_THRESHOLD
-from millwright.ml.scaler import SCALED, fit_scaler
+from millwright.ml.scaler import SCALED, scaler_stage
 from millwright.ml.split import (
     HOLDOUT_SHARE,
     SEED,
     Deck,
     balanced_weights,
     by_label,
-    label_counts,
     require_labels,
     training_sizes,
 )
 from millwright.schema import LABEL, MODEL_FEATURES
+from millwright.sources.folders import Folder
 from millwright.sources.scratch import materialize
 
 MIN_ROWS_PER_LABEL = 2
 
-# Every task ships a histogram for every open tree node, and caches about a kilobyte per row.
-_MIN_ROWS_PER_TASK = 500
-_MAX_ROWS_PER_TASK = 1_000_000
 # Column metadata that spares Spark ML a pass over the labels.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_RECORD_FILE = "training.json"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the forest is grown and how much of the data is held out to judge it."""
+    """How the forest is grown and how much of the data is held out to judge it.
+
+    These values and the rows decide the model; the cluster does not. Spark ML draws its bootstrap
+    samples per partition, so the number of ``partitions`` is one of them. A partition caches about
+    a kilobyte per row: give each up to a million rows. ``max_fit_rows``, if set, bounds the rows
+    that are fitted on, by a seeded sample with at most half that many of each label.
+    """
 
     trees: int = 100
     max_depth: int = 10
     max_bins: int = 32
     seed: int = SEED
     holdout_share: Fraction = HOLDOUT_SHARE
+    partitions: int = 8
+    max_fit_rows: int | None = None
 
 
 DEFAULT_FOREST = ForestSettings()
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Scaled and weighted examples, from which any number of forests can be grown."""
+
+    examples: DataFrame
+    preparation: Sequence[Transformer]
+    scaling: Mapping[str, tuple[float, float]]
+    size: int
+
+
+@contextmanager
+def training_set(rows: DataFrame, settings: ForestSettings) -> Iterator[TrainingSet]:
+    """Fit scaler and class weights on some rows of a ``Deck``, which are cached for the block.
+
+    Bootstrap samples depend on the place of each row. The rows are therefore laid out by their
+    draw, so that any cluster, and a task retried after losing an executor, samples the same.
+    """
+    if settings.max_fit_rows is not None:
+        rows = rows.where(F.col("draw") <= settings.max_fit_rows // 2)
+    laid_out = (
+        rows.select(*MODEL_FEATURES, LABEL, "draw")
+        .repartition(settings.partitions, "draw")
+        .sortWithinPartitions("draw", LABEL)
+        .persist()
+    )
+    try:
+        counts, scaling = _summarize(laid_out)
+        assembler = VectorAssembler(
+            inputCols=list(SCALED.values()), outputCol="_features", handleInvalid="keep"
+        )
+        preparation = [scaler_stage(scaling), assembler]
+        weight = by_label(balanced_weights(counts)).alias("_weight")
+        label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
+        examples = PipelineModel(preparation).transform(laid_out).select("_features", label, weight)
+        yield TrainingSet(examples, preparation, scaling, sum(counts.values()))
+    finally:
+        laid_out.unpersist()
+
+
 @dataclass(frozen=True)
 class FailureModel:
-    """A fitted scaler and forest, kept together so that they cannot get out of step."""
+    """A fitted scaler and forest, kept together so that they cannot get out of step.
+
+    ``record`` tells how they came about: the ``settings``, the ``fit_rows`` and the ``scaling``.
+    """
 
     stages: PipelineModel
+    record: Mapping[str, object]
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> "FailureModel":
-        """Fit scaler, class weights and forest on some rows of a ``Deck``.
+        """Fit scaler, class weights and forest on some rows of a ``Deck``."""
+        with training_set(rows, settings) as training:
+            return cls.grow(training, settings)
 
-        Bootstrap samples depend on the place of each row. The rows are therefore laid out by
-        their draw, so that a rerun or a task retried after losing an executor samples the same.
-        """
-        counts = label_counts(rows)
-        require_labels(counts, 1)
-        assembler = VectorAssembler(
-            inputCols=list(SCALED.values()), outputCol="_features", handleInvalid="keep"
-        )
-        preparation = [fit_scaler(rows), assembler]
-        laid_out = (
-            rows.select(*MODEL_FEATURES, LABEL, "draw")
-            .repartition(_task_count(rows, sum(counts.values())), "draw")
-            .sortWithinPartitions("draw", LABEL)
-        )
-        weight = by_label(balanced_weights(counts)).alias("_weight")
-        label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
-        examples = PipelineModel(preparation).transform(laid_out).select("_features", label, weight)
-        # Spark ML plans its input four times, and would repeat the shuffle each time.
-        examples.persist()
-        try:
-            forest = _classifier(settings).fit(examples)
-        finally:
-            examples.unpersist()
+    @classmethod
+    def grow(cls, training: TrainingSet, settings: ForestSettings) -> "FailureModel":
+        """Grow a forest from prepared examples."""
+        forest = _classifier(settings).fit(training.examples)
         forest.setRawPredictionCol("").setPredictionCol("")
         # The training summary holds the session, which cannot always be sent to the executors.
-        forest._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-        return cls(PipelineModel([*preparation, forest]))
+        forest._java_obj.setSummary(training.examples.sparkSession._jvm.scala.Option.empty())
+        record = {
+            "settings": {**asdict(settings), "holdout_share": str(settings.holdout_share)},
+            "fit_rows": training.size,
+            "scaling": {name: list(moments) for name, moments in training.scaling.items()},
+        }
+        return cls(PipelineModel([*training.preparation, forest]), record)
 
     @classmethod
     def load(cls, path: str) -> "FailureModel":
         """Read a model that ``save`` wrote."""
-        return cls(PipelineModel.load(path))
+        folder = Folder(SparkSession.active(), path)
+        record = json.loads(folder.read_file(_RECORD_FILE)) if folder.holds(_RECORD_FILE) else {}
+        return cls(PipelineModel.load(path), record)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder, in Spark ML's own format."""
+        """Write the model to a new folder, in Spark ML's own format, with its record as JSON."""
         self.stages.save(path)
+        content = json.dumps(self.record, indent=2).encode()
+        Folder(SparkSession.active(), path).write_file(_RECORD_FILE, content)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the trees' mean failure probability, and ``prediction``."""
@@ -111,6 +160,16 @@ class FailureModel:
         shares = self.stages.stages[-1].featureImportances.toArray().tolist()
         return dict(zip(MODEL_FEATURES, shares, strict=True))
 
+    def split_thresholds(self) -> dict[str, set[float]]:
+        """For each feature, the values in its own unit at which any tree splits."""
+        thresholds = {name: set() for name in MODEL_FEATURES}
+        trees = self.stages.stages[-1].toDebugString
+        for place, scaled in re.findall(r"\(feature (\d+) <= ([^)]+)\)", trees):
+            name = MODEL_FEATURES[int(place)]
+            mean, scale = self.record["scaling"][name]
+            thresholds[name].add(mean + scale * float(scaled))
+        return thresholds
+
 
 @dataclass(frozen=True)
 class HoldoutFit:
@@ -122,18 +181,30 @@ class HoldoutFit:
     holdout_rows: int
 
 
-def prepare_deck(features: DataFrame, seed: int, min_rows_per_label: int) -> Deck:
-    """Check the labelled rows of a feature table and store them, shuffled, for training."""
-    deck = Deck.shuffle(with_model_features(features), seed)
+def prepare_deck(
+    features: DataFrame, seed: int, min_rows_per_label: int, keep: Sequence[str] = ()
+) -> Deck:
+    """Check the labelled rows of a feature table and store them, shuffled, for training.
+
+    Only the model's own columns are stored, and those in ``keep``.
+    """
+    unusable = ~reduce(operator.and_, map(is_finite, MODEL_FEATURES))
+    deck = Deck.shuffle(with_model_features(features), seed, flag=unusable)
     require_labels(deck.counts, min_rows_per_label)
-    rows = materialize(deck.rows)
-    require_finite(rows)
-    return Deck(rows, deck.counts)
+    if deck.flagged:
+        require_finite(deck.rows)
+    columns = dict.fromkeys([*keep, *MODEL_FEATURES, LABEL, "draw"])
+    return Deck(materialize(deck.rows.select(*columns)), deck.counts)
+
 
+def fit_with_holdout(
+    features: DataFrame, settings: ForestSettings = DEFAULT_FOREST, keep: Sequence[str] = ()
+) -> HoldoutFit:
+    """Split a feature table, fit on the training side alone and score the other side.
 
-def fit_with_holdout(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> HoldoutFit:
-    """Split a feature table, fit on the training side alone and score the other side."""
-    deck = prepare_deck(features, settings.seed, MIN_ROWS_PER_LABEL)
+    The holdout has the model's own columns and those in ``keep``.
+    """
+    deck = prepare_deck(features, settings.seed, MIN_ROWS_PER_LABEL, keep)
     held_out = deck.is_holdout(settings.holdout_share)
     model = FailureModel.fit(deck.rows.where(~held_out), settings)
     train_rows = sum(training_sizes(deck.counts, settings.holdout_share).values())
@@ -154,11 +225,28 @@ def _classifier(settings: ForestSettings) -> RandomForestClassifier:
         # The usual square root of the feature count; Spark's "sqrt" would round it up.
         featureSubsetStrategy=str(math.isqrt(len(MODEL_FEATURES))),
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        # The histograms that a task builds in one pass. Fine bins then take more passes instead.
+        maxMemoryInMB=64,
+        # In passes. A fit that needs more of them cuts its lineage in the shared folder.
+        checkpointInterval=12,
     )
 
 
-def _task_count(rows: DataFrame, row_count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+def _summarize(laid_out: DataFrame) -> tuple[dict[int, int], dict[str, tuple[float, float]]]:
+    """The rows of each label, and each feature's mean and scale, from one aggregation.
+
+    The partitions are combined here in a fixed order, so that even the last bits repeat.
+    """
+    measures = (F.avg, F.var_pop, F.min, F.max)
+    columns = [F.array(*map(measure, MODEL_FEATURES)) for measure in measures]
+    summary = laid_out.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(LABEL), *columns)
+    parts = sorted(summary.collect())
+    sizes, failures = [part[1] for part in parts], int(sum(part[2] for part in parts))
+    counts = {0: sum(sizes) - failures, 1: failures}
+    require_labels(counts, 1)
+    means, variances, lows, highs = np.array([part[3:] for part in parts]).transpose(1, 0, 2)
+    mean = np.average(means, axis=0, weights=sizes)
+    deviation = np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=sizes))
+    constant = (lows.min(axis=0) == highs.max(axis=0)) | (deviation == 0)
+    centres, scales = np.where(constant, lows.min(axis=0), mean), np.where(constant, 1, deviation)
+    return counts, dict(zip(MODEL_FEATURES, zip(centres.tolist(), scales.tolist()), strict=True))

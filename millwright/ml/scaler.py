@@ -5,6 +5,8 @@ even for values it has never seen. This one uses the population deviation and on
 constant feature, so that a stuck sensor that comes back to life still shows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
@@ -20,11 +22,16 @@ def scaler_stats(training_rows: DataFrame) -> DataFrame:
 
 
 def fit_scaler(training_rows: DataFrame) -> SQLTransformer:
-    """A model stage that adds the ``SCALED`` columns and is saved along with the forest."""
+    """The ``scaler_stage`` for some training rows."""
+    stats = scaler_stats(training_rows).collect()
+    return scaler_stage({row.feature: (row.mean, row.scale) for row in stats})
+
+
+def scaler_stage(scaling: Mapping[str, tuple[float | None, float | None]]) -> SQLTransformer:
+    """A model stage that adds the ``SCALED`` columns, given each feature's mean and scale."""
     columns = ", ".join(
-        f"({stats.feature} - {_double(stats.mean)}) / {_double(stats.scale)}"
-        f" AS {SCALED[stats.feature]}"
-        for stats in scaler_stats(training_rows).collect()
+        f"({name} - {_double(mean)}) / {_double(scale)} AS {SCALED[name]}"
+        for name, (mean, scale) in scaling.items()
     )
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 

@@ -89,14 +89,16 @@ class Deck:
 
     rows: DataFrame
     counts: Mapping[int, int]
+    flagged: int = 0
 
     @classmethod
-    def shuffle(cls, table: DataFrame, seed: int = SEED) -> "Deck":
+    def shuffle(cls, table: DataFrame, seed: int = SEED, flag: Column | bool = False) -> "Deck":
         """Order the rows labelled 0 or 1 by a hash of their values, whatever their input order.
 
         Nearly all rows share one label, so they are ranked within ranges of the hash, and the
         sizes of the earlier ranges are added. The number of ranges follows the shuffle partitions,
-        which bounds the table of offsets and has no effect on the order.
+        which bounds the table of offsets and has no effect on the order. The pass that counts the
+        rows also counts, as ``flagged``, those for which ``flag`` holds.
         """
         spark = table.sparkSession
         range_bits = max(8, (2 * shuffle_partitions(spark)).bit_length())
@@ -106,16 +108,18 @@ class Deck:
             .withColumn("_pile", F.shiftright("_hash", 64 - range_bits))
         )
         pile = ["_pile", LABEL]
-        piles = sorted(rows.groupBy(*pile).agg(F.xxhash64(*pile), F.count("*")).collect())
+        sizes = rows.groupBy(*pile).agg(F.count_if(F.lit(flag)), F.xxhash64(*pile), F.count("*"))
+        piles = sorted(sizes.collect())
         counts, offsets = Counter(), []
-        for hash_range, label, _, size in piles:
+        for hash_range, label, *_, size in piles:
             offsets.append((hash_range, int(label), counts[label]))
             counts[int(label)] += size
         hot = HotKeys.among(spark, pile, {key: size for *_, key, size in piles}, counts.total())
         ranked = over_series(rows, pile, ["_hash", *table.columns], {"_rank": position()}, hot=hot)
         earlier = small_table(spark, offsets, f"_pile bigint, {LABEL} bigint, _earlier bigint")
         draw = (F.col("_earlier") + F.col("_rank")).alias("draw")
-        return cls(ranked.join(F.broadcast(earlier), pile).select(*table.columns, draw), counts)
+        dealt = ranked.join(F.broadcast(earlier), pile).select(*table.columns, draw)
+        return cls(dealt, counts, sum(flagged for _, _, flagged, *_ in piles))
 
     def is_holdout(self, holdout_share: Fraction = HOLDOUT_SHARE) -> Column:
         """True for evenly spaced draws, exactly as many per label as ``training_sizes`` leaves."""

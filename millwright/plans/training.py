@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.jobs import train
-from millwright.ml import experiments, forest, matrix, profile, scaler, split
+from millwright.ml import experiments, forest, matrix, outlook, profile, scaler, split
 from millwright.operators import arrivals, cleaning, features
 from millwright.plans.features import (
     CLEAN_READINGS_SQL,
@@ -148,7 +148,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out reading with the forest's verdict on it, for error analysis."""
-    fit = forest.fit_with_holdout(_computed_features(spark, data_dir))
+    fit = forest.fit_with_holdout(_computed_features(spark, data_dir), keep=READING_FIELDS)
     return fit.holdout.select(*_SCORED_FIELDS)
 
 
@@ -157,6 +157,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.feature_importance(_computed_features(spark, data_dir))
 
 
+def forest_split_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into each feature's rare tail a forest with fine split thresholds reaches."""
+    return experiments.split_thresholds(_computed_features(spark, data_dir))
+
+
+def failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a failure within three hours of each reading of the last three days."""
+    return outlook.failure_forecast(plant.sensor_readings(spark, data_dir))
+
+
+def unseen_machine_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forest does on a fifth of the machines when it has learned only from the others."""
+    return outlook.unseen_machine_quality(_computed_features(spark, data_dir))
+
+
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation at depths 4, 7 and 10: would a cheaper forest do?"""
     return experiments.depth_search(_computed_features(spark, data_dir))

@@ -20,7 +20,7 @@ def test_from_readings_to_scores(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/verdicts").where("status = 'ok'").count() == 3
     run("etl ./raw ./features")
     assert "feature_rows=90" in capsys.readouterr().out
-    run("train ./features ./models --trees 3")
+    run("train ./features ./models --trees 3 --max-bins 64 --partitions 2")
     assert "weighted avg" in capsys.readouterr().out
     run("score ./features ./models ./scores")
     assert spark.read.parquet(f"{tmp_path}/scores").where("probability >= 0").count() == 90
@@ -32,7 +32,12 @@ def test_from_readings_to_scores(spark, run, tmp_path, capsys):
     run("score-live ./raw ./models ./live --once")
     assert FeatureStore(spark, tmp_path / "live").read().where("model_no = 2").count() == 90
     run("ingest ./raw ./ingested --archive-dir ./archive --once")
-    assert len(list((tmp_path / "archive").glob("*.csv"))) == 3
+    first, second, _ = (path.name for path in (tmp_path / "archive").glob("*.csv"))
+    run("compact ./history")
+    run(f"quarantine ./history --files {first} --reason miscalibrated")
+    places = "./raw ./features ./models ./ledger ./history"
+    run(f"recover {places} --files {second} --reason miscalibrated --trees 3")
+    assert "retrained=True, feature_rows=30" in capsys.readouterr().out
 
 
 def test_a_missing_table_ends_with_a_message(run):

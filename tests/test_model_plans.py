@@ -6,6 +6,7 @@ import pytest
 
 from millwright.ml.split import training_sizes
 from millwright.plans import training
+from millwright.schema import MODEL_FEATURES
 from millwright.sources import plant
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of
@@ -37,3 +38,50 @@ def test_the_saved_model_scores_every_clean_reading(spark, data_dir, readings):
     assert_same_rows([row[:8] for row in scores], readings)
     assert all(0 <= probability <= 1 for *_, probability, _ in scores)
     assert by_hand.roc_auc(row[7:9] for row in scores) >= 0.85
+
+
+def test_with_hundreds_of_failures_most_are_caught(spark, data_root):
+    report = training.train_and_save_model(spark, str(data_root / "sf0.1"))
+    failures = report.where("label = '1'").first()
+    assert failures.support >= 500 and failures.recall >= 0.5 and failures.roc_auc >= 0.8
+
+
+def test_fine_thresholds_reach_into_the_tails(spark, data_dir, readings):
+    rows = {row.feature: row for row in training.forest_split_thresholds(spark, data_dir).collect()}
+    assert rows.keys() == set(MODEL_FEATURES)
+    for place, sensor in ((2, "temperature"), (3, "vibration"), (5, "current")):
+        values, row = [each[place] for each in readings if each[7] in (0, 1)], rows[sensor]
+        assert (row.readings, row.max_value) == (len(values), max(values))
+        assert row.thresholds > 64 and row.top_threshold <= row.max_value
+        assert row.rows_above == sum(x > row.top_threshold for x in values) <= len(values) / 100
+
+
+def test_quantiles_lie_at_their_ranks(spark, data_dir, readings):
+    quantiles = training.approx_feature_quantiles(spark, data_dir).where("feature = 'temperature'")
+    for label, _, percent, count, value in rows_of(quantiles):
+        values = [row[2] for row in readings if row[7] == label]
+        assert count == len(values) and value in values
+        assert sum(x < value for x in values) / count <= percent / 100 + 0.001
+        assert sum(x <= value for x in values) / count >= percent / 100 - 0.001
+
+
+def test_the_studies_agree_on_the_smallest_plant(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    labelled = training.stratified_split(spark, data_dir).count()
+    holdout = rows_of(training.holdout_predictions(spark, data_dir))
+    assert len(holdout) == -(-labelled // 5)
+    assert all(predicted == (probability > 0.5) for *_, probability, predicted in holdout)
+
+    ranking = training.feature_importance(spark, data_dir).orderBy("place").collect()
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
+    assert ranking[0].feature not in ("pressure", "usage_hours")
+
+    forest, rule = training.forest_vs_rule(spark, data_dir).orderBy("scorer").collect()
+    assert forest[1:3] == rule[1:3] and min(forest.roc_auc, rule.roc_auc) > 0.6
+
+    folds = training.forest_depth_search(spark, data_dir).collect()
+    assert {row.train_rows + row.test_rows for row in folds} == {labelled} and len(folds) == 9
+    assert sum(row.chosen for row in folds) == 3 and max(row.mean_auc for row in folds) > 0.75
+
+    days = training.retrain_backtest(spark, data_dir).orderBy("day").collect()
+    assert [day.train_rows for day in days[1:]] == [d.train_rows + d.test_rows for d in days[:2]]

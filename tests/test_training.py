@@ -1,6 +1,11 @@
 """Training, saving, scoring and the studies built on them."""
 
+import json
+import subprocess
+import sys
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Observation
@@ -9,7 +14,7 @@ from pyspark.sql import functions as F
 from millwright.jobs.feature_store import FeatureStore
 from millwright.jobs.train import load_features, load_latest_model, score_features, train_model
 from millwright.ml import experiments
-from millwright.ml.forest import FailureModel, fit_with_holdout
+from millwright.ml.forest import FailureModel, ForestSettings, fit_with_holdout
 from millwright.ml.matrix import UnusableFeaturesError
 from millwright.ml.split import TooFewLabelsError
 from millwright.operators.features import machine_features
@@ -56,6 +61,33 @@ def test_a_model_scores_the_same_after_refitting_or_reloading(spark, features, t
     assert all(0 <= row.probability <= 1 for row in model.score(wild.drop("failure")).collect())
 
 
+_FIT_ON_ONE_CORE = """
+import json, sys
+from millwright.ml.forest import ForestSettings, fit_with_holdout
+from millwright.session import local_session
+table = local_session(cores=1, memory="1g").read.parquet(sys.argv[1])
+fit = fit_with_holdout(table, ForestSettings(trees=10, max_depth=4))
+print(json.dumps([fit.model.record, sorted(row.probability for row in fit.holdout.collect())]))
+"""
+
+
+def test_the_number_of_cores_does_not_change_the_model(spark, data_root, tmp_path):
+    path = str(tmp_path / "features")
+    feature_plans.machine_features(spark, str(data_root / "sf0.001")).write.parquet(path)
+    command, root = [sys.executable, "-c", _FIT_ON_ONE_CORE, path], Path(__file__).parents[1]
+    with subprocess.Popen(command, cwd=root, stdout=subprocess.PIPE) as one_core:
+        fit = fit_with_holdout(spark.read.parquet(path), ForestSettings(trees=10, max_depth=4))
+        scores = sorted(row.probability for row in fit.holdout.collect())
+        assert json.loads(one_core.communicate(timeout=600)[0]) == [fit.model.record, scores]
+    assert len(set(scores)) > 20
+
+
+def test_a_bound_on_the_fitted_rows_keeps_the_rare_label(features):
+    fit = fit_with_holdout(features, replace(SMALL_FOREST, max_fit_rows=100))
+    assert 70 <= fit.model.record["fit_rows"] <= 100 and fit.holdout.count() == 77
+    assert by_hand.roc_auc(rows_of(fit.holdout.select("failure", "probability"))) > 0.95
+
+
 def test_training_saves_each_model_as_the_latest_and_reports_on_it(spark, features, tmp_path):
     StoredTable(spark, tmp_path / "features").replace(features)
     features.drop("pressure", "vib_std_5", "machine_id").write.parquet(str(tmp_path / "older"))
@@ -64,7 +96,9 @@ def test_training_saves_each_model_as_the_latest_and_reports_on_it(spark, featur
         assert (run.train_rows, run.holdout_rows) == (307, 77) and run.roc_auc > 0.95
         supports = {row.label: row.support for row in run.report.collect()}
         assert supports == {"0": 62, "1": 15, "macro avg": 77, "weighted avg": 77}
-        assert load_latest_model(spark, tmp_path / "models")[0] == number
+        latest, model = load_latest_model(spark, tmp_path / "models")
+        assert (latest, model.record["fit_rows"]) == (number, 307)
+        assert (tmp_path / "models" / "_LATEST").read_text() == f"{run.model_path}\n"
     assert score_features(features, tmp_path / "models").count() == len(READINGS)
 
 
