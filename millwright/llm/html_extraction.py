@@ -38,9 +38,9 @@ class LabellerSettings:
 
     max_pages: int = 512
     max_blocks: int = 96
-    layouts: int = 2048
+    layouts: int = 3072
     hidden: int = 32
-    steps: int = 400
+    steps: int = 700
     batch_pages: int = 32
     learning_rate: float = 0.01
     seed: int = 42

@@ -15,13 +15,14 @@ _FRAME_NAMES = frozenset(
     contentinfo copyright sidebar side aside complementary widget related recommended teaser share
     social byline cookie cookies consent notice alert dialog modal popup banner ad ads advert
     adverts advertisement sponsor sponsored promo form search login signup newsletter subscribe
-    comment comments reply replies discussion""".split()
+    comment comments reply replies responses discussion thread feedback meta author tags gdpr legal
+    toolbar""".split()
 )
 _ARTICLE_NAMES = frozenset("article main content post entry story".split())
 
 _TAG_BITS = {tag: bit for bit, tag in enumerate(sorted(TEXT_TAGS | LAYOUT_TAGS | {""}))}
 _FRAME, _ARTICLE = 1 << 2 * len(_TAG_BITS), 2 << 2 * len(_TAG_BITS)
-_PATH_BITS, _WORD_BUCKETS, _LAYOUT_NUMBERS = 192, 48, 16
+_PATH_BITS, _WORD_BUCKETS, _LAYOUT_NUMBERS = 192, 48, 18
 WIDTH = _PATH_BITS + _WORD_BUCKETS + _LAYOUT_NUMBERS
 UNKNOWN = -1
 
@@ -60,7 +61,7 @@ class Outline:
         for number, block in enumerate(self.blocks):
             path = self._paths[block.element]
             if number == self._headline:
-                labels[number] = 1 if path & _ARTICLE else UNKNOWN
+                labels[number] = 1 if path & _ARTICLE else 0 if path & _FRAME else UNKNOWN
             elif path & _FRAME or block.link_share > 0.9 or (has_article and not path & _ARTICLE):
                 labels[number] = 0
             elif self._trusted[block.element] and block.link_share < 0.5:
@@ -111,7 +112,8 @@ class Outline:
         after = np.append(before[1:], 0)
         homes = np.array([self._homes[at] for at in places])
         prose_at_home = np.bincount(homes, self._prose)[homes]
-        paths = [self._paths[at] for at in places]
+        first_with_path = {}
+        styles = np.array([first_with_path.setdefault(self._paths[at], at) for at in places])
         order, headline = np.arange(len(places)), self._headline
         shared, rise, side = np.zeros_like(depth), np.zeros_like(depth), np.zeros_like(depth)
         if headline is not None:
@@ -129,7 +131,9 @@ class Outline:
                 prose_at_home / max(self._prose_within[0], 1),
                 prose_at_home == prose_at_home.max(),
                 np.log(np.bincount(homes)[homes]) / 3,
-                [path == other for path, other in zip(paths, [0, *paths])],
+                np.diff(styles, prepend=-1) == 0,
+                np.bincount(styles, self._prose)[styles] / max(self._prose_within[0], 1),
+                np.log(np.bincount(styles)[styles]) / 3,
                 np.full(len(places), headline is None),
                 side < 0,
                 side > 0,

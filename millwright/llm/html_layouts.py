@@ -25,8 +25,18 @@ _MARKUP = {
     "main": ("main", "main content"),
     "article": ("article", "article post story entry"),
     "body": ("div", "post-body entry-content text"),
+    "paragraph": ("div", "text block lead"),
     "wrapper": ("div", "page container row inner"),
 }
+# What an article holds besides plain paragraphs.
+_OTHER_BLOCKS = (
+    *(f"<{tag}>{{0}}</{tag}>" for tag in ("h2", "h3", "blockquote", "pre")),
+    "<blockquote><p>{0}</p></blockquote>",
+    "<ul><li>{0}</li></ul>",
+    "<ol><li>{0}</li><li>{0}</li></ol>",
+    "<table><tr><td>{0}</td><td>{0}</td></tr></table>",
+    "<figure><figcaption>{0}</figcaption></figure>",
+)
 _MAX_PARAGRAPHS = 24
 # A non-character that follows each block of the article until the page has been parsed.
 _MARK = "\ufdd0"
@@ -55,7 +65,8 @@ class _Layout:
         self._filler, self._random = filler, random
         self._tagged = random.choice((0, 0, 0.5, 1))
         self._named = random.choice((0, 0, 0.5, 1))
-        self._paragraph_tag = random.choice(("p", "p", "p", "p", "div", "br"))
+        self._paragraph_tag = random.choice(("p",) * 5 + ("div", "br", "boxed", "named"))
+        self._in_table = self._chance(0.12)
         self._openings: dict[str, tuple[str, str]] = {}
 
     def page(self, headline: str, paragraphs: Sequence[str]) -> str:
@@ -63,10 +74,11 @@ class _Layout:
         before = self._some(self._advert, self._menu, self._notice, share=0.15)
         after = self._some(self._comments, self._sidebar, self._form, self._advert, share=0.3)
         column = self._maybe_box("main", before + self._article(headline, paragraphs) + after)
-        columns = [column, self._some(self._sidebar, share=0.6)]
+        beside = self._random.choice((self._sidebar, self._sidebar, self._menu))
+        columns = [column, self._some(beside, share=0.7)]
         self._random.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{part}</td>" for part in columns), "</tr></table>"]
+        if self._in_table:
+            return self._as_table(columns)
         top = self._some(self._header, self._menu, self._notice, self._advert, share=0.55)
         bottom = self._some(self._comments, self._form, self._advert, self._notice, share=0.25)
         middle = self._maybe_box("wrapper", "".join(columns))
@@ -79,6 +91,12 @@ class _Layout:
         text = self._maybe_box("article", "".join(map(self._paragraph, paragraphs)))
         return f"<html><body>{text}</body></html>" if self._chance(0.5) else text
 
+    def _as_table(self, columns: Sequence[str]) -> str:
+        top = self._random.choice((self._header(), self._menu(), self._words(4), ""))
+        bottom = self._random.choice((self._footer(), self._remark(), self._words(25), ""))
+        rows = ("<tr><td>" + "<td>".join(cells) for cells in ([top], columns, [bottom]))
+        return f"<html><body><table>{''.join(rows)}</table></body></html>"
+
     def _article(self, headline: str, paragraphs: Sequence[str]) -> str:
         parts = [self._paragraph(text) for text in paragraphs]
         if self._chance(0.2):
@@ -89,6 +107,8 @@ class _Layout:
             parts.insert(self._random.randint(1, len(parts)), inset)
         tag = self._random.choice(("h1",) * 8 + ("h2", ""))
         title = f"<{tag}>{html.escape(headline)}</{tag}>" if tag else ""
+        if self._chance(0.6 if self._in_table else 0.05):
+            return title + "".join(parts)
         if self._chance(0.15):
             return title + self._box("article", "".join(parts))
         title = self._box("header", title) if self._chance(0.1) else title
@@ -101,9 +121,10 @@ class _Layout:
             words[at : at + 2] = [f'<a href="/">{" ".join(words[at : at + 2])}</a>']
         text, tag = " ".join(words), self._paragraph_tag
         if self._chance(0.12):
-            tag = self._random.choice(("h2", "h3", "li", "li", "blockquote", "pre"))
-        forms = {"br": "{}<br>", "li": "<ul><li>{}</li></ul>"}
-        return forms.get(tag, f"<{tag}>{{}}</{tag}>").format(text)
+            return self._random.choice(_OTHER_BLOCKS).format(text)
+        if tag in ("boxed", "named"):
+            return self._box("paragraph", f"<p>{text}</p>" if tag == "boxed" else text)
+        return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
         name = self._line(3, ("div", "p", "h1", "h2"), 0.5)

@@ -30,6 +30,13 @@ DESIGNS = {
         <div class="u3"><h3>{w}</h3><div class="v5"><b>{w}</b><p>{l}</p></div>
         <div class="v5"><b>{w}</b><p>{l}</p></div><div class="v5"><b>{w}</b><p>{l}</p></div></div>
         <div class="j8"><h4>{w}</h4>{links}<p>{s}</p></div></div><div class="f6">© {s}</div>""",
+    "wrapped": """<form id="aspnetForm"><div class="hd">{links}</div><div class="col"><div>
+        <h1>{title}</h1><div class="txt">{first}</div><div class="txt">{rest}</div></div></div>
+        <div class="col2"><h3>{w}</h3><p>{s}</p>{links}</div><div class="ft"><p>{s}</div></form>""",
+    "talkative": """<div>{links}</div><div><div><h1>{title}</h1>{first}{rest}</div><div><h2>{w}</h2>
+        <div><div>{w}</div><p>{l}</p><p>{l}</p></div><div><div>{w}</div><p>{l}</p><p>{l}</p></div>
+        <div><div>{w}</div><p>{l}</p></div><div><div>{w}</div><p>{l}</p><p>{l}</p></div></div></div>
+        <div><p>{s}</p></div>""",
     "table": """<table><tr><td colspan=2>{w}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}
         <tr><td colspan=2><small>{s}</small></table>""",
 }
