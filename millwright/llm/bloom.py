@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 PROBES = 3
 SLOTS_PER_KEY = 10
+# Up to this size a filter costs nothing worth saving, so few keys get almost no false positives.
+MIN_SLOTS = 2**19
 # The filters never grow beyond this. More keys only raise their rate of false positives.
 MAX_FILTER_BYTES = 32 * 2**20
 
@@ -29,8 +31,8 @@ class BitSlicedBloom:
         """
         width = max(1, -(-sets // 8))
         largest = members.groupBy("set_no").count().agg(F.max("count")).first()[0] or 1
-        wanted, allowed = (SLOTS_PER_KEY * largest).bit_length(), (max_bytes // width).bit_length()
-        size = 2 ** max(3, min(wanted, allowed - 1))
+        wanted = (max(MIN_SLOTS, SLOTS_PER_KEY * largest) - 1).bit_length()
+        size = 2 ** max(3, min(wanted, (max_bytes // width).bit_length() - 1))
         start, stride = F.col("key").bitwiseAND(2**32 - 1), F.shiftrightunsigned("key", 32)
         slots = [(start + probe * stride).bitwiseAND(size - 1) for probe in range(PROBES)]
         bits = F.array(*(slot * width * 8 + F.col("set_no") for slot in slots))
