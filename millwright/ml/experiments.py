@@ -131,7 +131,7 @@ def daily_backtest(
     A random holdout shares rolling windows with its training rows; this shows what daily
     retraining achieves in service. The measures are null where a label is too rare to tell.
     """
-    deck = prepare_deck(features.where(F.isnotnull("timestamp")), settings.seed, 0)
+    deck = prepare_deck(features.where(F.isnotnull("timestamp")), settings.seed, 0, ["timestamp"])
     day = utc_day("timestamp")
     per_day = deck.rows.groupBy(day.alias("day")).agg(F.count("*"), failure_count())
     train_rows, train_failures = sum(deck.counts.values()), deck.counts.get(1, 0)
