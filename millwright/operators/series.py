@@ -3,8 +3,11 @@
 A plain ``Window.partitionBy(keys)`` sends each group to one task. That is what ordinary groups get
 here. Hot groups are cut by range into consecutive pieces, the same window runs over each piece,
 and a small table of pieces restores what one cannot see: the totals of the others, and the last
-few rows before it. The cut is on the whole sort order, so it also divides bursts at one instant,
-rows without a time and heaps of identical rows.
+few rows before it.
+
+Usually fixed bounds on the first sort column, the time, give even pieces, and the rows are shuffled
+once. Bursts at one instant, rows without a time and heaps of identical rows need a cut on the whole
+sort order, for which the rows are stored and shuffled twice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +15,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from millwright.operators.skew import HotKeys, piece_count, salt
 from millwright.sources.scratch import materialize
@@ -22,6 +26,8 @@ WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 # ``monotonically_increasing_id`` puts the partition number above this many bits.
 _ROW_BITS = 33
+# Bounds shared by many groups cut each of them, so this limits the pieces that are broadcast.
+_MAX_PIECES = 1_000_000
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
 
@@ -74,8 +80,10 @@ def over_series(
     if not hot:
         return rows.withColumns(columns)
     ordinary_rows, hot_rows = hot.separate(rows)
+    task = hot_rows, keys, order, folds, trailing, hot.pieces
+    windowed = _between_fixed_bounds(*task)
     return ordinary_rows.withColumns(columns).unionByName(
-        _over_pieces(hot_rows, keys, order, folds, trailing, hot.pieces)
+        _over_pieces(*task) if windowed is None else windowed
     )
 
 
@@ -128,6 +136,61 @@ def _window_columns(
     return columns
 
 
+def _between_fixed_bounds(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    trailing: Trailing | None,
+    ranges: int,
+) -> DataFrame | None:
+    """The window columns with one shuffle; None if the first sort column cannot cut evenly."""
+    if not isinstance(rows.schema[order[0]].dataType, NumericType | TimestampType):
+        return None
+    piece, rows_back = ["_group", "_range"], trailing.rows_back if trailing else 0
+    ranged = _with_quantile_range(rows, order[0], ranges).withColumn("_group", F.struct(*keys))
+    group = _forward(["_group"], ["_range"])
+    readers = F.collect_list("_range").over(group.rowsBetween(1, max(1, rows_back)))
+    pieces = materialize(
+        ranged.groupBy(*piece)
+        .agg(F.count("*").alias("_size"), *_totals(folds))
+        .withColumns({**_window_columns(group, _carried(folds), None), "_readers": readers})
+        .drop(*folds)
+    )
+    count, total, largest = pieces.agg(F.count("*"), F.sum("_size"), F.max("_size")).first()
+    if count > _MAX_PIECES or (count and largest * ranges > 1.5 * total):
+        return None
+    placed = ranged.join(F.broadcast(pieces), piece).withColumn("_own", F.lit(True))
+    if rows_back:
+        # Spark keeps only each piece's last rows before this shuffle.
+        lent = _last(placed, piece, order, rows_back).withColumn("_range", F.explode("_readers"))
+        placed = placed.unionByName(lent.withColumn("_own", F.lit(False)).drop("recency"))
+    own = F.col("_own")
+    own_folds = {name: fold._replace(value=F.when(own, fold.value)) for name, fold in folds.items()}
+    columns = _window_columns(_forward(["_range", *keys], order), own_folds, trailing)
+    return (
+        placed.repartitionById(ranges, "_range")
+        .withColumns(columns)
+        .where(own)
+        .withColumns({name: _with_carry(name, fold) for name, fold in folds.items()})
+        .select(*dict.fromkeys([*rows.columns, *columns]))
+    )
+
+
+def _with_quantile_range(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Add ``_range``: how many of the column's quantiles lie below a value, or all for a null."""
+    value, place = F.col(column).cast("double"), F.col("_range")
+    shares = F.expr(f"array({', '.join(f'{n / count}D' for n in range(1, count))})")
+    quantiles = rows.agg(F.percentile_approx(value, shares, max(10_000, 10 * count))).first()[0]
+    texts = (f"double('{bound}')" for bound in quantiles or ["NaN"])
+    bounds = F.expr(f"array({', '.join(texts)})")
+    rows = rows.withColumn("_range", F.when(value.isNull(), count - 1).otherwise(0))
+    for step in (2**bit for bit in reversed(range(count.bit_length()))):
+        is_above = (F.get(bounds, place + step - 1) < value).eqNullSafe(True)
+        rows = rows.withColumn("_range", place + step * is_above.cast("int"))
+    return rows
+
+
 def _over_pieces(
     rows: DataFrame,
     keys: Sequence[str],
@@ -191,18 +254,26 @@ def _pieces(ranges: DataFrame, folds: Mapping[str, Fold], rows_back: int) -> Dat
     totals = ranges.groupBy("_group", "_range").agg(
         F.min("_row").alias("_piece"),
         F.max("_row").alias("_last_row"),
-        *(_AGGREGATES[fold.kind](fold.value).alias(name) for name, fold in folds.items()),
+        *_totals(folds),
     )
-    carried = {
+    group = _forward(["_group"], ["_piece"])
+    piece_and_next = F.collect_list("_piece").over(group.rowsBetween(0, rows_back))
+    columns = {**_window_columns(group, _carried(folds), None), "_piece_and_next": piece_and_next}
+    return totals.withColumns(columns).drop("_group", *folds)
+
+
+def _totals(folds: Mapping[str, Fold]) -> list[Column]:
+    return [_AGGREGATES[fold.kind](fold.value).alias(name) for name, fold in folds.items()]
+
+
+def _carried(folds: Mapping[str, Fold]) -> dict[str, Fold]:
+    """Folds over the pieces' ``_totals`` that give what the other pieces add to each."""
+    return {
         f"_carried_{name}": Fold(
             fold.kind, F.col(name), WHOLE_GROUP if fold.frame == WHOLE_GROUP else BEFORE_ROW
         )
         for name, fold in folds.items()
     }
-    group = _forward(["_group"], ["_piece"])
-    piece_and_next = F.collect_list("_piece").over(group.rowsBetween(0, rows_back))
-    columns = {**_window_columns(group, carried, None), "_piece_and_next": piece_and_next}
-    return totals.withColumns(columns).drop("_group", *folds)
 
 
 def _with_carry(name: str, fold: Fold) -> Column:

@@ -56,10 +56,8 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("count", [0, 14, 400])
-def test_windows_equal_a_walk_through_each_sorted_group(spark, either_plan, keys, count):
-    rows, value = random_rows(count, seed=count), F.col("value")
+def check_windows(spark, rows: list[tuple], keys: list[str], hot: HotKeys | None = None) -> None:
+    value = F.col("value")
     result = over_series(
         small_table(spark, rows, SCHEMA).repartition(5),
         keys,
@@ -71,6 +69,7 @@ def test_windows_equal_a_walk_through_each_sorted_group(spark, either_plan, keys
             "lowest_of_all": Fold("min", value, WHOLE_GROUP),
         },
         Trailing(3, lambda series: {"recent": F.sum(value).over(series.rowsBetween(-3, 0))}),
+        hot,
     )
     expected = [
         (
@@ -87,6 +86,20 @@ def test_windows_equal_a_walk_through_each_sorted_group(spark, either_plan, keys
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("count", [0, 14, 400])
+def test_windows_equal_a_walk_through_each_sorted_group(spark, either_plan, keys, count):
+    check_windows(spark, random_rows(count, seed=count), keys)
+
+
+def test_hot_groups_that_are_spread_in_time_are_not_stored(spark, monkeypatch):
+    monkeypatch.delattr("millwright.operators.series._over_pieces")
+    chance = random.Random(1)
+    rows = [(key, chance.randrange(300) or None, value) for key, _, value in random_rows(600, 1)]
+    hashes = small_table(spark, rows, SCHEMA).select(F.xxhash64("key")).distinct()
+    check_windows(spark, rows, ["key"], HotKeys(["key"], [key for key, in rows_of(hashes)], 24))
+
+
 def test_last_rows_are_the_end_of_each_sorted_group(spark, either_plan):
     rows = random_rows(400, seed=3)
     result = last_rows(small_table(spark, rows, SCHEMA), ["key"], ["time", "value"], 30)
