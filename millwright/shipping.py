@@ -1,13 +1,15 @@
 """Making this package importable by Python workers that do not have it installed."""
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 from millwright.sources.scratch import lasting_folder
@@ -29,6 +31,20 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def pickled_by_value() -> Iterator[None]:
+    """Within the block, this package's code travels inside pickles instead of by its name.
+
+    That is for the process of a Python stream source, to which Spark sends no files.
+    """
+    package = sys.modules[__package__]
+    cloudpickle.register_pickle_by_value(package)
+    try:
+        yield
+    finally:
+        cloudpickle.unregister_pickle_by_value(package)
+
+
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
