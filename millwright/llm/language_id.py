@@ -54,8 +54,9 @@ class LanguageModel:
         """Learn from rows of ``text`` and ``lang``; those without a language are ignored.
 
         A language with more than ``max_texts_per_language`` rows is sampled down to about that many
-        by a hash of the text. Labelled texts quote other languages, so a language contains an
-        n-gram only if it uses it at least ``min_share`` as often as the one that uses it most.
+        by a hash of the text, and copies count once. Labelled texts quote other languages, so a
+        language contains an n-gram only if it uses it at least ``min_share`` as often as the one
+        that uses it most.
         """
         labelled = examples.select("text", "lang").where(F.col("lang").isNotNull())
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -70,7 +71,7 @@ class LanguageModel:
         rated = labelled.join(F.broadcast(rates), "lang")
         sample = rated.where(uniform_draw("text") < F.col("rate")).select("text", "set_no")
         with scratch_scope():
-            members = materialize(_typical_ngrams(sample, min_share))
+            members = materialize(_typical_ngrams(sample.distinct(), min_share))
             filters = BitSlicedBloom.build(members, len(sizes), max_filter_bytes)
         return cls(tuple(lang for lang, _ in sizes), filters, filters.false_positive_rates())
 
