@@ -9,7 +9,7 @@ A version either stands alone or is a *layer* of changes on an earlier one, whic
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -97,10 +97,10 @@ class Versions:
         """Name a folder of a published version in the ``POINTER`` file."""
         self.root.write_file(POINTER, f"{path}\n".encode(), replace=True)
 
-    def discard_superseded(self) -> None:
+    def discard_superseded(self, still_needed: Collection[str] = ()) -> None:
         """Delete old versions that this object published. Those of other runs always stay."""
         if len(self._own) > VERSIONS_KEPT:
-            needed = set(self.layers(VERSIONS_KEPT).values())
+            needed = {*self.layers(VERSIONS_KEPT).values(), *still_needed}
             for version in [own for own in self._own if own.path not in needed]:
                 version.delete()
                 self._own.remove(version)
