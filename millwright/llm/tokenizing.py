@@ -15,7 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # What a worker remembers, in pieces and in bytes for each. Others are encoded anew in each chunk.
-_MAX_KNOWN_PIECES = 600_000
+_MAX_KNOWN_PIECES = 1_300_000
 _MAX_KNOWN_LENGTH = 32
 _PIECES_PER_CALL = 512
 
@@ -55,7 +55,7 @@ class BulkEncoder:
     def _by_piece(self, texts: list[bytes]) -> list[bytes]:
         pieces, firsts = _cut_into_pieces(texts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         for first in range(0, len(unknown), _PIECES_PER_CALL):
