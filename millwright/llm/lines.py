@@ -4,6 +4,8 @@ Lines end at line feeds. The normal form of a line is its words, the runs of let
 lower case and parted by single spaces.
 """
 
+from itertools import zip_longest
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -51,7 +53,7 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
         shared = _shared_prefix(one, other)
         one, other = one[shared:][::-1], other[shared:][::-1]
     short, long = sorted((one, other), key=len)
-    if len(long) <= allowed:
+    if len(long) <= allowed or _edits_word_by_word(one, other) <= allowed:
         return True
     places: dict[str, int] = {}
     for place, character in enumerate(long):
@@ -66,6 +68,13 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
     return len(short) + rises.bit_count() - falls.bit_count() <= allowed
 
 
+def _edits_word_by_word(one: str, other: str) -> int:
+    """An upper bound on the edit distance, which is tight if some words were merely replaced."""
+    pairs = zip_longest(one.split(" "), other.split(" "), fillvalue="")
+    replaced = sum(max(len(word), len(opposite)) for word, opposite in pairs if word != opposite)
+    return replaced + abs(one.count(" ") - other.count(" "))
+
+
 def _shared_prefix(one: str, other: str) -> int:
     low, high = 0, min(len(one), len(other))
     while low < high:

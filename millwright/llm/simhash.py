@@ -13,8 +13,10 @@ BITS = 64
 
 # For each value of a byte, the vote on each of its bits, lowest first.
 _VOTES_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1) * 2.0 - 1
-# For each value of a byte, a vote whose strength follows a Pareto distribution of index 1/3.
+# Votes whose strengths follow a Pareto distribution of index 1/3, and rows of eight of them.
 _HEAVY_VOTES = np.outer(128**3 // np.arange(1, 129) ** 3, [-1, 1]).ravel()
+_BALLOT_BITS = 12
+_BALLOTS = _HEAVY_VOTES[scramble(~np.arange(2**_BALLOT_BITS, dtype=np.uint64))[:, None].view("u1")]
 
 
 def vote(
@@ -41,8 +43,8 @@ def heavy_tailed_vote(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """
     fingerprints = np.empty((len(firsts), 8), np.uint8)
     for place in range(8):
-        hashes = scramble(hashes + MULTIPLIER)
-        votes = _HEAVY_VOTES.take(hashes.view(np.uint8)).reshape(-1, 8)
+        hashes = hashes * MULTIPLIER
+        votes = _BALLOTS.take((hashes >> BITS - _BALLOT_BITS).view(np.int64), axis=0)
         fingerprints[:, place] = np.packbits(np.add.reduceat(votes, firsts) > 0, bitorder="little")
     return fingerprints.view(np.int64).ravel()
 

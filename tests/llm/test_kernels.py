@@ -53,7 +53,7 @@ def test_local_components_come_with_a_spanning_forest(edges):
 
 
 @examples
-@given(st.text("abcé", max_size=14), st.text("abcé", max_size=14))
+@given(st.text("ab é", max_size=14), st.text("ab é", max_size=14))
 def test_edit_distance(one, other):
     edits = by_hand.edit_distance(one, other)
     assert within_edits(one, other, edits) and not within_edits(one, other, edits - 1)
