@@ -89,11 +89,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def document_key() -> Column:
-    """Tells documents apart even if ids are null or reused. It sorts by id, nulls last."""
+    """Tells documents apart even if ids are null or reused. It sorts by id, nulls last.
+
+    Its type is that of a stored key, so that a join with one needs no cast and no second shuffle.
+    """
     return F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID)).alias("id"),
         F.xxhash64("doc_id", "text").alias("digest"),
-    )
+    ).cast("struct<id: long, digest: long>")
 
 
 def uniform_draw(*columns: Column | str) -> Column:

@@ -6,6 +6,7 @@ from millwright.llm.line_dedup import deduplicate_lines
 from millwright.llm.lines import line_fingerprints, within_edits
 from tests.llm import by_hand
 from tests.llm.made_up import clashes_untouched, documents, odd_rows, prose, reworded, with_clashes
+from tests.llm.plans import shuffles_of_the_first_input
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,7 +55,9 @@ def test_most_lines_with_one_word_changed_have_close_fingerprints(spark):
 
 def test_odd_rows(spark):
     rows = [(2, "Read more!\n\nown words\nREAD  MORE"), (3, "read, more\r"), *odd_rows()]
-    result = deduplicate_lines(with_clashes(documents(spark, rows))).collect()
+    rewritten = deduplicate_lines(with_clashes(documents(spark, rows)))
+    assert shuffles_of_the_first_input(rewritten) == 1
+    result = rewritten.collect()
     untouched = {(doc_id, text, 0) for doc_id, text, _ in odd_rows()}
     expected = [(2, "Read more!\n\nown words", 1), (3, "", 1), *untouched]
     assert_same_rows([(row.doc_id, row.text, row.n_removed) for row in result], expected)
