@@ -71,9 +71,10 @@ def drop_near_duplicates(
         .where(F.col("group_first").isNull() | (F.col("group_first") == F.col("first")))
         .select(F.col("first").alias(key))
     )
-    # Repeated rows are merged before the shuffle, and the join then reuses its partitioning.
+    # Repeated rows are merged before the shuffle, and the join then reuses its partitioning. Spark
+    # would move a semi join in front of that step; as the keys are distinct, an inner one will do.
     once = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(kept.hint("merge"), key, "left_semi").drop(key)
+    return once.join(kept.hint("merge"), key).drop(key)
 
 
 def _first_members(rows: DataFrame, member: str, radius: int) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from millwright.llm.near_dedup import drop_near_duplicates, near_duplicate_group
 from millwright.sources.literals import small_table
 from tests.llm import by_hand
 from tests.llm.made_up import clashes_untouched, documents, odd_rows, prose, reworded, with_clashes
+from tests.llm.plans import shuffles_of_the_first_input
 from tests.support import assert_same_rows, configured, rows_of
 
 
@@ -111,6 +112,7 @@ def test_odd_rows_and_chains_of_near_copies(spark):
     groups = [(a, value % 2**64, b) for a, value, b in rows_of(near_duplicate_groups(table))]
     assert_same_rows(groups, expected)
     kept = drop_near_duplicates(table)
+    assert shuffles_of_the_first_input(kept) == 1
     assert kept.columns == table.columns and clashes_untouched(survivors := kept.collect())
     # Two different texts have the id 9007, and one row of each stays.
     assert_same_rows([row[:1] for row in survivors], [*{row[2:] for row in expected}, (9007,)])
