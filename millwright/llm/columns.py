@@ -15,6 +15,8 @@ CHUNK_BYTES = 2**17
 # Charged to every text, so that a chunk of tiny texts has a bounded number of rows too.
 _ROW_BYTES = 128
 _LARGEST_ID = 2**63 - 1
+# A batch on its way to Python exists several times outside the JVM's heap. Spark allows it 64 MiB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,16 +44,23 @@ def text_function(
 
 def arrow_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from one over Arrow arrays."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(compute, returns)
 
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through a function of this package."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(convert, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship this package, and keep batches small unless the session has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow array of structs with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
