@@ -33,6 +33,8 @@ MIN_SCORE = 0.25
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _COUNTING_CHUNK_BYTES = 2**20
+# N-grams are hashed this many at a time, however long a text is.
+_WINDOW = 2**20
 
 
 @dataclass(frozen=True)
@@ -138,16 +140,28 @@ def _count_ngrams(batches: Batches) -> Batches:
 
 def _ngrams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes and owners of the n-grams of each length, over lower-case letters and word gaps."""
+    all_letters, all_owners = _letters(texts)
+    longest = max(NGRAM_LENGTHS)
+    for start in range(0, len(all_owners), _WINDOW):
+        letters = all_letters[start : start + _WINDOW + longest - 1].astype(np.uint64)
+        owners = all_owners[start : start + len(letters) - 1].astype(np.intp)
+        rolling = letters + 1
+        for length in range(2, longest + 1):
+            rolling = rolling[:-1] * MULTIPLIER + letters[length - 1 :]
+            if length in NGRAM_LENGTHS:
+                last_owners = owners[length - 2 :]
+                whole = owners[: len(rolling)] == last_owners
+                whole[_WINDOW:] = False
+                yield scramble(rolling[whole]), last_owners[whole]
+
+
+def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A gap and then all letters, with one 0 for each gap, and the owners of all but the first."""
     characters = Characters.of(texts)
     letters = folding(LETTER).take(characters.codes)
-    kept = np.flatnonzero((letters != 0) | (np.roll(letters, 1) != 0))
+    is_letter = letters != 0
+    kept = is_letter | np.roll(is_letter, 1)
+    sizes = np.add.reduceat(kept, characters.bounds[:-1], dtype=np.int32)
+    owners = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts))), sizes)
     # Each text begins with the gap that ends the one before it.
-    letters = np.append(np.uint64(0), letters.take(kept))
-    owners = characters.owners().take(kept)
-    rolling = letters + 1
-    for length in range(2, max(NGRAM_LENGTHS) + 1):
-        rolling = rolling[:-1] * MULTIPLIER + letters[length - 1 :]
-        if length in NGRAM_LENGTHS:
-            last_owners = owners[length - 2 :]
-            whole = owners[: len(rolling)] == last_owners
-            yield scramble(rolling[whole]), last_owners[whole]
+    return np.append(np.uint32(0), letters[kept]), owners
