@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 
 # Elements of HTML by how they treat text. Running text lies in the first kind, within the second.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre".split())
@@ -27,12 +28,14 @@ _IMPLIED_ENDS = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The end of a name that tells what an element has or is about, as in "content-with-sidebar".
+_QUALIFIER = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_].*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role."""
+    """A block-level element. ``names`` are the words of its class, id, role and custom tag."""
 
     tag: str
     names: tuple[str, ...]
@@ -45,12 +48,14 @@ class Block:
     """A run of text between block boundaries, in the element numbered ``element``.
 
     ``shared_depth`` is that of the innermost element that also holds the block before it.
+    ``names`` are those of inline elements, if all of the text lies in such.
     """
 
     text: str
     link_share: float
     element: int
     shared_depth: int
+    names: tuple[str, ...]
 
 
 @dataclass(slots=True)
@@ -65,7 +70,7 @@ def parse_page(html: str) -> Page:
     """All visible text of a page, however broken its markup.
 
     Character references are decoded and white space is collapsed. Block-level tags and line breaks
-    end a block; other tags leave no trace.
+    end a block, and so do custom elements outside running text, which count as a ``div``.
     """
     parser = _BlockParser()
     parser.feed(html)
@@ -80,6 +85,7 @@ class _Open:
     element: int
     in_link: bool
     unread: bool
+    inline_names: tuple[str, ...] = ()
 
 
 class _BlockParser(HTMLParser):
@@ -88,13 +94,15 @@ class _BlockParser(HTMLParser):
         self.page = Page([Element("", (), 0, 0)], [])
         self._stack, self._open_tags = [_Open("", 0, False, False)], Counter()
         self._pieces, self._link_chars, self._shared_depth = [], 0, 0
+        self._piece_names: set[tuple[str, ...]] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID_TAGS:
             if tag in ("br", "hr") and not self._stack[-1].unread:
                 self.end_block()
             return
-        is_block, elements = tag in TEXT_TAGS or tag in LAYOUT_TAGS, self.page.elements
+        is_custom, elements = "-" in tag and not self._in_running_text(), self.page.elements
+        is_block = is_custom or tag in TEXT_TAGS or tag in LAYOUT_TAGS
         if is_block:
             self.end_block()
             ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
@@ -103,12 +111,15 @@ class _BlockParser(HTMLParser):
                     break
                 self.handle_endtag(current)
         outer, values = self._stack[-1], {name: value or "" for name, value in attrs}
-        element = outer.element
+        element, names = outer.element, _names(tag, values)
         if is_block:
-            elements.append(Element(tag, _names(values), element, elements[element].depth + 1))
+            depth = elements[element].depth + 1
+            elements.append(Element("div" if is_custom else tag, names, element, depth))
             element = len(elements) - 1
+        in_link = outer.in_link or "href" in values
         unread = outer.unread or tag in _UNREAD_TAGS or _is_hidden(tag, values)
-        self._stack.append(_Open(tag, element, outer.in_link or "href" in values, unread))
+        inline_names = () if is_block else outer.inline_names or names
+        self._stack.append(_Open(tag, element, in_link, unread, inline_names))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,9 +134,12 @@ class _BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
+        if (innermost := self._stack[-1]).unread:
+            return
+        self._pieces.append(data)
+        if visible := data.strip():
+            self._link_chars += len(visible) if innermost.in_link else 0
+            self._piece_names.add(innermost.inline_names)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![`` for the start of a comment, where the base class may raise."""
@@ -136,17 +150,25 @@ class _BlockParser(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             element, link_share = self._stack[-1].element, min(1, self._link_chars / len(text))
-            self.page.blocks.append(Block(text, link_share, element, self._shared_depth))
+            names = () if () in self._piece_names else tuple(sorted(chain(*self._piece_names)))
+            self.page.blocks.append(Block(text, link_share, element, self._shared_depth, names))
             self._shared_depth = self.page.elements[element].depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._piece_names = [], 0, set()
+
+    def _in_running_text(self) -> bool:
+        holder = self.page.elements[self._stack[-1].element]
+        return bool(self._piece_names) or holder.tag in TEXT_TAGS
 
 
-def _names(attributes: dict[str, str]) -> tuple[str, ...]:
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
     """Names with digits are left out: they are generated, and their letters mean nothing."""
     names = [name for key in _NAMING_ATTRIBUTES for name in attributes.get(key, "").split()]
-    parts = [part.rstrip("0123456789") for name in names for part in re.split(r"[-_]", name)]
+    if "-" in tag:
+        names.append(tag)
+    stems = [_QUALIFIER.sub("", name) for name in names]
+    parts = [part.rstrip("0123456789") for stem in stems for part in re.split(r"[-_]", stem)]
     words = [word for part in parts if part.isalpha() for word in _NAME_PART.findall(part)]
-    return tuple(word.lower() for word in words) or tuple(names)
+    return tuple(word.lower() for word in words) or tuple(filter(None, stems))
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:

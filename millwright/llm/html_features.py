@@ -1,5 +1,6 @@
 """What the block labeller reads of a page, and the labels that a page's own markup gives away."""
 
+import re
 import zlib
 from functools import lru_cache
 
@@ -18,6 +19,11 @@ _FRAME_NAMES = frozenset(
     comment comments reply replies responses discussion thread feedback meta author tags gdpr legal
     toolbar""".split()
 )
+# Words of the frame that still tell when they are run together with others, as in "pagefooter".
+_FRAME_STEMS = re.compile(
+    r"comment(?!ar)|sidebar|footer|cookie|advert|sponsor|menu|banner|newsletter|breadcrumb"
+    r"|^ads?(?:box|slot|unit|space|by)"
+)
 _ARTICLE_NAMES = frozenset("article main content post entry story".split())
 
 _TAG_BITS = {tag: bit for bit, tag in enumerate(sorted(TEXT_TAGS | LAYOUT_TAGS | {""}))}
@@ -25,6 +31,10 @@ _FRAME, _ARTICLE = 1 << 2 * len(_TAG_BITS), 2 << 2 * len(_TAG_BITS)
 _PATH_BITS, _WORD_BUCKETS, _LAYOUT_NUMBERS = 192, 48, 18
 WIDTH = _PATH_BITS + _WORD_BUCKETS + _LAYOUT_NUMBERS
 UNKNOWN = -1
+# What the text of the frame counts for when the headline is chosen, next to other text.
+_FRAME_WEIGHT = 0.01
+# An element with more of a page's prose than this may hold the article, whatever it is named.
+_WHOLE_PAGE = 0.95
 
 
 class Outline:
@@ -41,14 +51,17 @@ class Outline:
         self._headline = self._find_headline()
         self._paths, self._homes, self._trusted = [0], [0], [False]
         self._trace_paths()
+        self._block_paths = [
+            self._paths[block.element] | _FRAME * _names_a_frame("", block.names)
+            for block in self.blocks
+        ]
 
     def features(self) -> np.ndarray:
         """A row of ``WIDTH`` bytes for each block: its tag path, its hashed words and its place."""
+        leaves = (_TAG_BITS[self.elements[block.element].tag] for block in self.blocks)
         paths = b"".join(
-            (self._paths[at] | 1 << len(_TAG_BITS) + _TAG_BITS[self.elements[at].tag]).to_bytes(
-                _PATH_BITS // 8
-            )
-            for at in (block.element for block in self.blocks)
+            (path | 1 << len(_TAG_BITS) + leaf).to_bytes(_PATH_BITS // 8)
+            for path, leaf in zip(self._block_paths, leaves, strict=True)
         )
         bits = np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, _PATH_BITS)
         numbers = np.hstack([self._word_vectors(), self._layout()])
@@ -59,7 +72,7 @@ class Outline:
         labels = np.full(len(self.blocks), UNKNOWN, np.int8)
         has_article = any(self._trusted[block.element] for block in self.blocks)
         for number, block in enumerate(self.blocks):
-            path = self._paths[block.element]
+            path = self._block_paths[number]
             if number == self._headline:
                 labels[number] = 1 if path & _ARTICLE else 0 if path & _FRAME else UNKNOWN
             elif path & _FRAME or block.link_share > 0.9 or (has_article and not path & _ARTICLE):
@@ -69,10 +82,31 @@ class Outline:
         return labels
 
     def _find_headline(self) -> int | None:
-        """The top-level heading that the most prose follows, since a site's name may be one too."""
-        tags = (self.elements[block.element].tag for block in self.blocks)
-        tops = [number for number, tag in enumerate(tags) if tag == "h1"]
-        return tops[np.add.reduceat(self._prose, tops).argmax()] if tops else None
+        """The top-level heading that the most prose outside the frame follows.
+
+        A site's name and the title of the comments may be such headings too. If the frame has them
+        all, a second-level heading that opens an ``article`` element can be the headline.
+        """
+        framed, article_depths = [False], [0]
+        for element, prose in zip(self.elements[1:], self._prose_within[1:], strict=True):
+            is_wrapper = prose > _WHOLE_PAGE * self._prose_within[0] and element.tag != "section"
+            is_frame = _names_a_frame(element.tag, element.names) and not is_wrapper
+            framed.append(framed[element.parent] or is_frame)
+            is_article = element.tag == "article"
+            article_depths.append(element.depth if is_article else article_depths[element.parent])
+        tops, openings, has_own_top = [], [], False
+        for number, block in enumerate(self.blocks):
+            tag, article_depth = self.elements[block.element].tag, article_depths[block.element]
+            if tag == "h1":
+                tops.append(number)
+                has_own_top |= article_depth > 0 or not framed[block.element]
+            elif tag == "h2" and block.shared_depth < article_depth:
+                openings.append(number)
+        headings = tops if has_own_top else sorted(tops + openings)
+        if not headings:
+            return None
+        weights = np.where([framed[block.element] for block in self.blocks], _FRAME_WEIGHT, 1)
+        return headings[np.add.reduceat(weights * self._prose, headings).argmax()]
 
     def _trace_paths(self) -> None:
         above_headline = set()
@@ -80,14 +114,19 @@ class Outline:
         while at:
             above_headline.add(at)
             at = self.elements[at].parent
-        in_article = any(self.elements[at].tag == "article" for at in above_headline)
+        holders = [self.elements[at] for at in above_headline]
+        in_article = any(holder.tag == "article" for holder in holders)
+        in_frame = any(_names_a_frame(holder.tag, holder.names) for holder in holders)
+        is_located = in_article or (bool(holders) and not in_frame)
         for number, element in enumerate(self.elements[1:], start=1):
             outer, tag, names = element.parent, element.tag, element.names
             # A wrapper around most of the page may be named for what lies beside the article.
-            is_wrapper = self._prose_within[number] > self._prose_within[0] * (
-                0.5 if number in above_headline else 0.95
-            )
-            is_frame = (tag in _FRAME_TAGS or not _FRAME_NAMES.isdisjoint(names)) and not is_wrapper
+            share = self._prose_within[number] / max(self._prose_within[0], 1)
+            if number in above_headline:
+                is_wrapper = share > 0.5 or tag in ("article", "main")
+            else:
+                is_wrapper = share > _WHOLE_PAGE and not is_located
+            is_frame = _names_a_frame(tag, names) and not is_wrapper
             is_frame |= tag == "article" and in_article and number not in above_headline
             is_article = not is_frame and tag != "body" and bool(_ARTICLE_NAMES & {tag, *names})
             path = self._paths[outer] | _own_bits(tag, names)
@@ -144,6 +183,12 @@ class Outline:
         ).T
 
 
+@lru_cache(maxsize=2**12)
+def _names_a_frame(tag: str, names: tuple[str, ...]) -> bool:
+    telling = (name in _FRAME_NAMES or _FRAME_STEMS.search(name) for name in names)
+    return tag in _FRAME_TAGS or any(telling)
+
+
 @lru_cache(maxsize=2**12)
 def _own_bits(tag: str, names: tuple[str, ...]) -> int:
     first = _ARTICLE.bit_length()

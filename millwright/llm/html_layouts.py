@@ -111,7 +111,7 @@ class _Layout:
             return title + "".join(parts)
         if self._chance(0.15):
             return title + self._box("article", "".join(parts))
-        title = self._box("header", title) if self._chance(0.1) else title
+        title = self._box("header", title) if self._chance(0.2) else title
         return self._box("article", title + self._maybe_box("body", "".join(parts), 0.3))
 
     def _paragraph(self, text: str) -> str:
@@ -140,6 +140,8 @@ class _Layout:
         return self._box("notice", self._remark() + self._link(2) * self._chance(0.5))
 
     def _advert(self) -> str:
+        if self._chance(0.2 * self._named):
+            return f'<span class="ad">{self._words(25)}</span><br>'
         return self._box("advert", self._line(25, ("span", "span", "p"), 0.4))
 
     def _form(self) -> str:
@@ -163,7 +165,8 @@ class _Layout:
         return self._box("footer", self._some(self._menu, self._remark, share=0.4) + rights)
 
     def _heading(self) -> str:
-        return self._line(3, ("h2", "h3", "h4")) * self._chance(0.7)
+        tags = ("h1", "h2", "h3", "h4") if self._named == 1 else ("h2", "h3", "h4")
+        return self._line(3, tags) * self._chance(0.7)
 
     def _remark(self) -> str:
         return self._line(40, ("p", "p", "div"))

@@ -39,6 +39,24 @@ DESIGNS = {
         <div><p>{s}</p></div>""",
     "table": """<table><tr><td colspan=2>{w}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}
         <tr><td colspan=2><small>{s}</small></table>""",
+    "titled comments": """<header><h1>{w}</h1></header><article><h1>{title}</h1>{first}{rest}
+        </article><section class="comments"><h1>{w}</h1>{thread}</section><footer>{s}</footer>""",
+    "second-level title": """<header><h1><a href=/>{w}</a></h1></header><article><header>
+        <h2>{title}</h2></header>{first}{rest}</article><aside><p>{l}</p></aside>""",
+    "custom elements": """<site-header>{w}</site-header><cookie-banner>{s}</cookie-banner><main>
+        <h1>{title}</h1>{first}{rest}<comment-list><p>{l}</p><p>{l}</p></comment-list></main>
+        <site-footer>{s}</site-footer>""",
+    "inline adverts": """<nav>{links}</nav><article><h1>{title}</h1>{first}<ins class="adunit">{s}
+        </ins><span class="sponsored">{s}</span>{rest}</article><footer>{s}</footer>""",
+    "qualified names": """<div class="layout with-sidebar"><div class="content-with-sidebar">
+        <h1>{title}</h1>{first}{rest}</div></div><div class="responses">{thread}</div>""",
+    "signed": """<nav>{links}</nav><article class="post tag-social author-kim has-comments">
+        <h1>{title}</h1>{first}{rest}</article><div class="comments">{thread}</div>""",
+    "joined names": """<div id="mainmenu">{links}</div><div id="cookiebar">{s}</div>
+        <div id="maincontent"><h1>{title}</h1>{first}<div class="adbox">{s}</div>{rest}
+        <div class="usercomments"><p>{l}</p><p>{l}</p></div></div><div id="pagefooter">{s}</div>""",
+    "outweighed": """<div><h1>{title}</h1>{first}{rest}</div><div id="comments">{thread}{thread}
+        {thread}{thread}{thread}{thread}</div>""",
 }
 
 
@@ -49,6 +67,7 @@ def made_up_page(design: str, random: Random) -> tuple[str, str]:
         "s": lambda: prose(random, random.randint(6, 20)) + ".",
         "l": lambda: prose(random, random.randint(20, 80)) + ".",
         "links": lambda: "".join(f"<li><a href=/>{prose(random, 1)}</a></li>" for _ in range(5)),
+        "thread": lambda: "".join(f"<div><p>{parts['l']()}</p></div>" for _ in range(14)),
         "title": lambda: lines[0][:40].strip(),
         "first": lambda: f"<p>{lines[1]}</p>",
         "rest": lambda: "".join(f"<p>{line}</p>" for line in lines[2:]),

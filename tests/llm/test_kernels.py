@@ -1,6 +1,8 @@
 """The code that runs inside tasks, against plain versions and round trips."""
 
 import os
+import re
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from millwright.llm import rans
+from millwright.llm import language_id, rans
 from millwright.llm.components import label_components
 from millwright.llm.html_blocks import parse_page
 from millwright.llm.html_features import WIDTH, Outline
@@ -36,6 +38,29 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(pairs) == len(dict(pairs)) == len({word for _, word in pairs})
 
 
+@pytest.mark.parametrize("window", [1, 3, 16])
+def test_ngrams_are_the_same_in_windows_of_any_size(monkeypatch, window):
+    random = Random(window)
+    texts = ["".join(random.choices("abcÉ字 .1", k=random.randint(0, 40))) for _ in range(300)]
+
+    def ngrams() -> Counter:
+        runs = language_id._ngrams([text.encode() for text in texts])
+        return Counter(pair for hashes, owners in runs for pair in zip(owners, hashes))
+
+    at_once = ngrams()
+    monkeypatch.setattr(language_id, "_WINDOW", window)
+    assert ngrams() == at_once
+    spaced = [re.sub("[ .1]+", " ", f" {text} ") for text in texts]
+    expected = Counter(
+        (owner, text[at : at + length])
+        for owner, text in enumerate(spaced)
+        for length in language_id.NGRAM_LENGTHS
+        for at in range(len(text) - length + 1)
+    )
+    uses = [sorted((key[0], n) for key, n in counts.items()) for counts in (at_once, expected)]
+    assert uses[0] == uses[1]
+
+
 def test_votes_are_weighted_and_a_tie_clears_the_bit():
     hashes, owners = np.array([0b0011, 0b0101, 0b0011, 0b0101], np.uint64), np.array([0, 0, 1, 1])
     assert vote(hashes, owners, 3, np.array([1.0, 1, 1, 2])).tolist() == [0b0001, 0b0101, 0]
@@ -161,13 +186,24 @@ def test_lstm_gradients_match_finite_differences():
         ('<p hidden>a<p>b<span style="display: none">c</span><button>d</button>', ["b"]),
         ("&lt;p&gt; 1 < 2 &amp;amp;", ["<p> 1 < 2 &amp;"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("<x-a>a</x-a><x-b>b <x-c>c</x-c></x-b><p><x-d>d</x-d> e", ["a", "b c", "d e"]),
     ],
-    ids=["inline", "unread", "lists", "hidden", "references", "deep"],
+    ids=["inline", "unread", "lists", "hidden", "references", "deep", "custom"],
 )
 def test_pages_are_cut_into_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
+def test_inline_names_pass_to_a_block_only_if_they_cover_all_its_text():
+    page = parse_page('<p> <ins class="ad"><b>a</b></ins> <p>b <span class="ad">c</span>')
+    assert [block.names for block in page.blocks] == [("ad",), ()]
+
+
+def test_names_leave_out_what_an_element_only_has_or_is_about():
+    page = parse_page('<news-story class="content-with-sidebar has-comments tag-social">a')
+    assert page.elements[1].names == ("content", "news", "story")
+
+
 MARKUP = "<p>|</p>|<h1>|<div>|</div>|<a href>|</a>|<li>|<td>|<tr>|<svg>|<![|<!--|-->|&|<|>|x y|<br>"
 
 
