@@ -1,6 +1,7 @@
 """How the forest does beyond what it has seen: ahead in time, and on new machines."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,17 @@ from millwright.operators.features import machine_features
 from millwright.operators.series import over_series, position
 from millwright.operators.skew import lookup
 from millwright.schema import LABEL
+from millwright.sources.literals import small_table
 from millwright.sources.scratch import materialize, scratch_scope
 
 HORIZON_HOURS = 3
+SWEPT_HORIZONS = (1, 3, 12)
 TEST_DAYS = 3
 
+_SWEEP_SCHEMA = (
+    "horizon_hours double, train_rows long, test_rows long, failures_ahead long, roc_auc double"
+)
+
 
 def with_failure_ahead(rows: DataFrame, readings: DataFrame, hours: float) -> DataFrame:
     """Add ``target``: 1 if the row's machine fails strictly later, by at most ``hours``, else 0.
@@ -58,9 +65,41 @@ def failure_forecast(
     Training ends a horizon before the first test day, so not even a target looks into those days.
     With under two training rows of either target, ``probability`` and ``roc_auc`` are null.
     """
+    return _forecast(machine_features(readings), readings, horizon_hours, test_days, settings)
+
+
+def horizon_sweep(
+    readings: DataFrame,
+    horizons: Sequence[float] = SWEPT_HORIZONS,
+    test_days: int = TEST_DAYS,
+    settings: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """One row for each horizon, in hours, with the size and quality of its ``failure_forecast``.
+
+    ``failures_ahead`` counts the test rows that a failure follows in time. ``train_rows`` is null
+    if no row can be tested. The features are computed once for all horizons.
+    """
+    totals = F.max("train_rows"), F.count("*"), F.count_if(F.col("target") == 1), F.max("roc_auc")
+    summaries = []
+    with scratch_scope():
+        features = materialize(machine_features(readings))
+        for hours in horizons:
+            with scratch_scope():
+                forecast = _forecast(features, readings, hours, test_days, settings)
+                summaries.append((float(hours), *forecast.agg(*totals).first()))
+    return small_table(readings.sparkSession, summaries, _SWEEP_SCHEMA)
+
+
+def _forecast(
+    features: DataFrame,
+    readings: DataFrame,
+    horizon_hours: float,
+    test_days: int,
+    settings: ForestSettings,
+) -> DataFrame:
     horizon, now = round(horizon_hours * HOUR), F.unix_micros("timestamp")
     newest = readings.agg(F.max(now)).first()[0]
-    settled = machine_features(readings).where(now + horizon <= F.lit(newest))
+    settled = features.where(now + horizon <= F.lit(newest))
     targets = with_failure_ahead(settled, readings, horizon_hours)
     rows = materialize(targets.drop(LABEL).withColumnRenamed("target", LABEL))
     days = rows.select(utc_day("timestamp").alias("day")).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.jobs import train
-from millwright.ml import experiments, forest, matrix, outlook, profile, scaler, split
+from millwright.ml import experiments, explain, forest, matrix, outlook, profile, scaler, split
 from millwright.operators import arrivals, cleaning, features
 from millwright.plans.features import (
     CLEAN_READINGS_SQL,
@@ -167,6 +167,17 @@ def failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.failure_forecast(plant.sensor_readings(spark, data_dir))
 
 
+def forecast_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's quality 1, 3 and 12 hours ahead, to choose how much warning to promise."""
+    return outlook.horizon_sweep(plant.sensor_readings(spark, data_dir))
+
+
+def machine_risk_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alarm of the forest, how far each sensor has raised its probability."""
+    rows = _computed_features(spark, data_dir)
+    return explain.explain_alarms(rows, forest.fit_with_holdout(rows).model)
+
+
 def unseen_machine_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest does on a fifth of the machines when it has learned only from the others."""
     return outlook.unseen_machine_quality(_computed_features(spark, data_dir))

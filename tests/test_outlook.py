@@ -46,6 +46,19 @@ def test_a_forecast_learns_only_from_before_the_test_days(spark, fitted_on):
     assert result[0].roc_auc == 1 and sum(row.target for row in result) == 9
 
 
+def test_a_sweep_shows_how_far_ahead_failures_announce_themselves(spark):
+    # Every day the machine runs hot for three hours and then fails. Nothing shows before that.
+    rows = [
+        reading(hour, "m", 75.0 if hour % 24 > 20 else 60.0, failure=int(hour % 24 == 0))
+        for hour in range(24 * 8)
+    ]
+    sweep = outlook.horizon_sweep(readings_table(spark, rows), (3, 9, 500), 2, SMALL_FOREST)
+    near, far, beyond = sorted(rows_of(sweep))
+    assert near == (3, 141, 45, 3, 1)
+    assert far[:4] == (9, 135, 39, 9) and 0.5 < far[4] < 0.95
+    assert beyond == (500, None, 0, 0, None)
+
+
 @pytest.mark.parametrize("count", [0, 30])
 def test_without_failures_to_learn_from_a_forecast_has_no_probabilities(spark, count):
     table = readings_table(spark, [reading(hour) for hour in range(count)])
