@@ -24,14 +24,16 @@ from millwright.llm.columns import (
     unused_name,
 )
 from millwright.llm.text import MULTIPLIER, Characters, Words, scramble
-from millwright.llm.tiling import greedy_tiles
+from millwright.llm.tiling import tile_each
 from millwright.operators.skew import lookup, shuffle_lookup
 from millwright.sources.scratch import materialize
 
 _STRETCHES = "words array<long>, starts array<long>, ends array<long>, seeds array<long>"
-_TILING = "covered long, spans array<struct<start: long, end: long>>"
+_TILINGS = "array<struct<covered: long, spans: array<struct<start: long, end: long>>>>"
 # A seed in more items than this belongs to a template, such as a question's standard opening.
 _TEMPLATE_ITEMS = 8
+# A document is tiled with at most this many of its candidate items at a time.
+_BUNDLE_ITEMS = 1024
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,7 @@ def _find_leaks(
     stretches = materialize(scanned.select("key", "doc_id", "found.*"))
     suspects = materialize(stretches.where(F.array_size("seeds") > 0).dropDuplicates(["key"]))
     candidates = materialize(_candidates(suspects, items, rule))
-    patterns = items.select("item", "item_id", "length", F.col("words").alias("pattern"))
-    pairs = lookup(candidates, patterns, ["item"], "inner").join(suspects.hint("merge"), "key")
-    tiling = _tiling(rule.min_match)
-    coverage = (tiling["covered"] / F.col("length")).alias("coverage")
-    tiled = materialize(pairs.select("key", "item_id", coverage, tiling["spans"].alias("spans")))
+    tiled = materialize(_tile(candidates, suspects, items, rule))
     return stretches, tiled.where(F.col("coverage") >= rule.min_coverage)
 
 
@@ -151,6 +149,27 @@ def _candidates(suspects: DataFrame, items: DataFrame, rule: LeakRule) -> DataFr
     )
 
 
+def _tile(
+    candidates: DataFrame, suspects: DataFrame, items: DataFrame, rule: LeakRule
+) -> DataFrame:
+    """The ``coverage`` and ``spans`` of every candidate pair.
+
+    Items come to a document in bundles, so a page that lists a whole benchmark is not copied for
+    each of them.
+    """
+    patterns = items.select("item", F.struct("item_id", "length", "words").alias("pattern"))
+    bundles = (
+        lookup(candidates, patterns, ["item"], "inner")
+        .groupBy("key", F.expr(f"item div {_BUNDLE_ITEMS}"))
+        .agg(F.collect_list("pattern").alias("pattern"))
+        .join(suspects.hint("merge"), "key")
+        .select("key", "pattern", _tilings(rule.min_match).alias("tiling"))
+    )
+    pairs = bundles.select("key", F.inline(F.arrays_zip("pattern", "tiling")))
+    coverage = (F.col("tiling.covered") / F.col("pattern.length")).alias("coverage")
+    return pairs.select("key", "pattern.item_id", coverage, "tiling.spans")
+
+
 def _words_reached(rule: LeakRule) -> Column:
     """How many words of an item lie in the seeds of a group. The item's length bounds the group."""
     spans = F.transform(F.collect_set("place"), lambda at: F.sequence(at, at + rule.min_match - 1))
@@ -188,18 +207,20 @@ def _stretches(width: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Col
     return text_function(scan, _STRETCHES)("text")
 
 
-def _tiling(min_match: int) -> Column:
-    """The words of an item that tiles cover, and where in the document those tiles lie."""
+def _tilings(min_match: int) -> Column:
+    """For each item of a bundle, the words that tiles cover and where those lie in the document."""
 
-    def tile(patterns: pa.Array, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    def tile(bundles: pa.Array, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         covered, counts, spans = [], [], []
-        for pattern, text, firsts, lasts in zip(patterns, texts, starts, ends, strict=True):
-            tiles = greedy_tiles(pattern.as_py(), text.as_py(), min_match)
-            covered.append(sum(tile.length for tile in tiles))
-            counts.append(len(tiles))
-            spans += sorted((firsts[at].as_py(), lasts[at + n - 1].as_py()) for _, at, n in tiles)
+        for row in zip(bundles, texts, starts, ends, strict=True):
+            patterns, text, firsts, lasts = (value.as_py() for value in row)
+            for tiles in tile_each(patterns, text, min_match):
+                covered.append(sum(tile.length for tile in tiles))
+                counts.append(len(tiles))
+                spans += sorted((firsts[at], lasts[at + n - 1]) for _, at, n in tiles)
         start, end = np.array(spans, np.int64).reshape(-1, 2).T
         located = lists(records(start=start, end=end), counts)
-        return records(covered=np.array(covered, np.int64), spans=located)
+        tilings = records(covered=np.array(covered, np.int64), spans=located)
+        return lists(tilings, bundles.value_lengths().to_numpy())
 
-    return arrow_function(tile, _TILING)("pattern", "words", "starts", "ends")
+    return arrow_function(tile, _TILINGS)("pattern.words", "words", "starts", "ends")

@@ -1,8 +1,8 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), for one pair of sequences."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), for sequences of tokens."""
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -17,6 +17,25 @@ class Tile(NamedTuple):
     length: int
 
 
+def tile_each(
+    patterns: Iterable[Sequence[int]], text: Sequence[int | None], min_match: int
+) -> Iterator[list[Tile]]:
+    """The ``greedy_tiles`` of each pattern with one text, which is read only once.
+
+    A pattern meets just the windows of ``min_match`` tokens that it shares, since tiles consist of
+    those. A text that quotes every pattern thus costs its length once, and not once for each.
+    """
+    starts_by_hash = _window_starts(text, min_match)
+    for pattern in patterns:
+        seeds = {window_hash for _, window_hash in _running_hashes(pattern, min_match)}
+        starts = (start for seed in seeds for start in starts_by_hash.get(seed, ()))
+        shared = {place for start in starts for place in range(start, start + min_match)}
+        places = sorted(shared | {place + 1 for place in shared})
+        excerpt = [text[place] if place in shared else None for place in places]
+        tiles = greedy_tiles(pattern, excerpt, min_match)
+        yield [tile._replace(text_start=places[tile.text_start]) for tile in tiles]
+
+
 def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match: int) -> list[Tile]:
     """Mark the longest run that is unmarked in both sequences, until none has ``min_match`` tokens.
 
@@ -48,9 +67,7 @@ def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match:
 
 def _maximal_matches(pattern: list, text: list, search: int) -> Iterator[Tile]:
     """The shared unmarked runs of at least ``search`` tokens that extend to neither side."""
-    starts_by_hash = defaultdict(list)
-    for start, window_hash in _running_hashes(pattern, search):
-        starts_by_hash[window_hash].append(start)
+    starts_by_hash = _window_starts(pattern, search)
     for there, window_hash in _running_hashes(text, search):
         for here in starts_by_hash.get(window_hash, ()):
             if here and there and pattern[here - 1] == text[there - 1] is not None:
@@ -62,7 +79,14 @@ def _maximal_matches(pattern: list, text: list, search: int) -> Iterator[Tile]:
                 yield Tile(here, there, length)
 
 
-def _running_hashes(tokens: list, width: int) -> Iterator[tuple[int, int]]:
+def _window_starts(tokens: Sequence, width: int) -> dict[int, list[int]]:
+    starts_by_hash = defaultdict(list)
+    for start, window_hash in _running_hashes(tokens, width):
+        starts_by_hash[window_hash].append(start)
+    return starts_by_hash
+
+
+def _running_hashes(tokens: Sequence, width: int) -> Iterator[tuple[int, int]]:
     """The start and Karp-Rabin hash of every window of ``width`` unmarked tokens."""
     leaving_weight, value, run = pow(_BASE, width, _MODULUS), 0, 0
     for position, token in enumerate(tokens):

@@ -4,6 +4,7 @@ import pytest
 
 from millwright.llm import queries, tables
 from millwright.llm.decontamination import contamination_report, drop_contaminated
+from millwright.llm.tiling import tile_each
 from millwright.sources.literals import small_table
 from tests.llm import by_hand
 from tests.llm.made_up import documents, odd_rows, prose, reworded, with_clashes
@@ -36,6 +37,24 @@ def test_the_report_is_that_of_tiling_every_pair(spark):
     assert_same_rows(report.drop("spans"), expected)
 
 
+def test_leaving_out_unshared_windows_changes_no_tile():
+    random = Random(4)
+    for _ in range(200):
+        patterns = [random.choices([1, 2, 3], k=random.randint(0, 16)) for _ in range(3)]
+        text = random.choices([1, 2, 3, 4, None], [9, 9, 9, 2, 1], k=random.randint(0, 50))
+        min_match = random.randint(1, 4)
+        expected = [by_hand.greedy_tiles(pattern, text, min_match) for pattern in patterns]
+        assert list(tile_each(patterns, text, min_match)) == expected
+
+
+def test_every_item_is_found_on_a_page_that_lists_the_whole_benchmark(spark):
+    random = Random(3)
+    items = [prose(random, 30) for _ in range(5000)]
+    benchmark = small_table(spark, enumerate(items), BENCHMARK_SCHEMA)
+    [row] = contamination_report(documents(spark, [(1, "\n".join(items))]), benchmark).collect()
+    assert tuple(row) == (1, True, len(items), 0, 1.0, [(0, len(items[0]))])
+
+
 @pytest.fixture
 def leaky(spark):
     random = Random(2)
