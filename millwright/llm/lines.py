@@ -14,6 +14,9 @@ from millwright.llm.columns import arrow_function, lists, records, text_function
 from millwright.llm.simhash import heavy_tailed_vote
 from millwright.llm.text import MULTIPLIER, WORD, Characters, Words, folding, run_starts, scramble
 
+# Long lines are compared this many characters at a time.
+_STRIP = 512
+
 
 def line_fingerprints(text: Column | str) -> Column:
     """For each line with a word: ``line_no``, its normal form's ``digest`` and its SimHash."""
@@ -48,24 +51,72 @@ def are_similar(left: Column | str, right: Column | str, min_similarity: float)
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
-    """Whether the Levenshtein distance is at most ``allowed``, by bit vectors (Myers, 1999)."""
+    """Whether the Levenshtein distance is at most ``allowed``.
+
+    Tighter limits are tried first, so long lines that differ little are accepted in linear time.
+    """
     for _ in ("start", "end"):
         shared = _shared_prefix(one, other)
         one, other = one[shared:][::-1], other[shared:][::-1]
     short, long = sorted((one, other), key=len)
     if len(long) <= allowed or _edits_word_by_word(one, other) <= allowed:
         return True
+    limit = len(long) - len(short) + _STRIP
+    while limit < allowed:
+        if within_band(short, long, limit):
+            return True
+        limit *= 4
+    return within_band(short, long, allowed)
+
+
+def within_band(short: str, long: str, allowed: int, strip: int = _STRIP) -> bool:
+    """Whether ``allowed`` edits turn ``short`` into ``long``, by bit vectors (Myers, 1999).
+
+    The table has a row for each character of ``short``. Only the columns from ``low`` to ``high``,
+    which so few edits can reach, are held (Ukkonen, 1985): the distance at the ``edge``, and where
+    it rises and falls from there. That window moves on after each ``strip`` of rows.
+    """
+    surplus = len(long) - len(short)
+    if surplus > allowed:
+        return False
+    reach = (allowed - surplus) // 2
+    places: dict[str, int] = {}
+    low = high = edge = rises = falls = 0
+    for first in range(0, len(short), strip):
+        last = min(first + strip, len(short))
+        while high < min(len(long), last + surplus + reach):
+            piece = long[high : high + strip]
+            for character, bits in _places(piece).items():
+                places[character] = places.get(character, 0) | bits << (high - low)
+            rises |= ((1 << len(piece)) - 1) << (high - low)
+            high += len(piece)
+        everywhere = (1 << (high - low)) - 1
+        for character in short[first:last]:
+            equal = places.get(character, 0) | falls
+            level = ((equal & rises) + rises ^ rises | equal) & everywhere
+            gains, losses = (falls | everywhere ^ (level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (losses | ~(level | gains)) & everywhere, gains & level
+        edge += last - first
+        # Distances never fall along the diagonal that ends in the answer.
+        if edge + _climb(rises, falls, last + surplus - low) > allowed:
+            return False
+        if (passed := last - reach - low) > 0 and last < len(short):
+            edge += _climb(rises, falls, passed)
+            places = {character: bits >> passed for character, bits in places.items()}
+            low, rises, falls = low + passed, rises >> passed, falls >> passed
+    return True
+
+
+def _places(text: str) -> dict[str, int]:
     places: dict[str, int] = {}
-    for place, character in enumerate(long):
+    for place, character in enumerate(text):
         places[character] = places.get(character, 0) | 1 << place
-    everywhere = (1 << len(long)) - 1
-    rises, falls = everywhere, 0
-    for character in short:
-        equal = places.get(character, 0) | falls
-        level = ((equal & rises) + rises ^ rises | equal) & everywhere
-        gains, losses = (falls | everywhere ^ (level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & everywhere, gains & level
-    return len(short) + rises.bit_count() - falls.bit_count() <= allowed
+    return places
+
+
+def _climb(rises: int, falls: int, columns: int) -> int:
+    before = (1 << columns) - 1
+    return (rises & before).bit_count() - (falls & before).bit_count()
 
 
 def _edits_word_by_word(one: str, other: str) -> int:

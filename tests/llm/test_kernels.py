@@ -16,7 +16,7 @@ from millwright.llm import language_id, rans
 from millwright.llm.components import label_components
 from millwright.llm.html_blocks import parse_page
 from millwright.llm.html_features import WIDTH, Outline
-from millwright.llm.lines import within_edits
+from millwright.llm.lines import within_band, within_edits
 from millwright.llm.lstm import BiLstm
 from millwright.llm.quality import isotonic_fit
 from millwright.llm.simhash import vote
@@ -84,6 +84,26 @@ def test_edit_distance(one, other):
     assert within_edits(one, other, edits) and not within_edits(one, other, edits - 1)
 
 
+def test_a_moving_band_gives_the_exact_edit_distance():
+    random = Random(2)
+    for _ in range(600):
+        one = other = "".join(random.choices("abc", k=random.randint(0, 60)))
+        for _ in range(random.randint(0, 8)):
+            at, new = random.randint(0, len(other)), random.choices("abc", k=random.randint(0, 5))
+            other = other[:at] + "".join(new) + other[at + random.randint(0, 5) :]
+        short, long = sorted((one, other), key=len)
+        edits, strip = by_hand.edit_distance(one, other), random.randint(1, 9)
+        for allowed in (edits // 2, edits - 1, edits, edits + 1, 3 * edits):
+            assert within_band(short, long, allowed, strip) == (edits <= allowed)
+
+
+def test_very_long_lines_with_insertions_far_apart():
+    line = "".join(Random(3).choices("abcde ", k=500_000))
+    longer = f"x {line[:200_000]}y {line[200_000:]} z"
+    assert within_edits(line, longer, len(line) // 5)
+    assert within_edits(line, longer, 6) and not within_edits(line, longer, 5)
+
+
 def test_tiling_matches_the_plain_greedy_method():
     random = Random(1)
     for _ in range(300):
