@@ -1,30 +1,51 @@
 """Fuzzy line deduplication across a whole corpus.
 
-Two lines are linked if the SimHashes of their normal forms differ in few bits and the forms pass an
-edit similarity. Of each connected group, one occurrence stays.
-
-Lines travel as hashes, merged into distinct forms before the shuffle, and only forms with a close
-fingerprint are fetched as text. A million variants of one footer are not compared pair by pair:
-first a spanning forest of the candidates is verified, and then only those candidates that it left
-in different groups. The groups are the same as if every candidate had been verified.
+Two lines are candidates if the SimHashes of their character n-grams share a key and differ in few
+enough bits. They are linked if their normal forms then pass an edit similarity. Of each connected
+group, one occurrence stays. The search is by hashes, so it can miss a similar pair, above all one
+with edits in nearly every word. It never links a dissimilar one.
+
+Lines travel as hashes, and only candidates are fetched as text. A million variants of one footer
+are not compared pair by pair: first each form in a crowded bucket is verified against the one
+before it, and then only those candidates that are left in different groups. The groups are the
+same as if every candidate had been verified.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.columns import document_key, unused_name, with_fields
+from millwright.llm.columns import (
+    Batches,
+    document_key,
+    lists,
+    map_batches,
+    unused_name,
+    with_fields,
+)
 from millwright.llm.components import connected_components
-from millwright.llm.hamming import spanning_links, summarize_close_pairs
-from millwright.llm.lines import are_similar, line_fingerprints, normal_forms, only_lines
+from millwright.llm.lines import (
+    KEYS,
+    allowed_edits,
+    are_similar,
+    line_fingerprints,
+    normal_forms,
+    only_lines,
+)
+from millwright.llm.text import run_starts
 from millwright.operators.skew import lookup, shuffle_lookup
+from millwright.settings import shuffle_partitions
 from millwright.sources.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 
-MAX_DISTANCE = 3
+# Of 256 bits. Unrelated lines differ in about half of them.
+MAX_DISTANCE = 96
 MIN_SIMILARITY = 0.8
-# Forms with one fingerprint and group are joined in slices of about this many.
+# A bucket with more forms is crowded. This changes no result.
+_CROWD_FORMS = 16
+# The forms of a bucket are joined in slices of about this many.
 _SLICE_FORMS = 256
+_BITS = [f"bits_{part}" for part in range(4)]
 
 
 def deduplicate_lines(
@@ -51,21 +72,25 @@ def deduplicate_lines(
 
 def _surviving_lines(texts: DataFrame, radius: int, min_similarity: float) -> DataFrame:
     """The ``first`` place, a document's key and a line number, of each group."""
-    forms = materialize(
-        texts.select("key", F.inline(line_fingerprints("text")))
-        .groupBy("fingerprint", "digest")
-        .agg(F.min(F.struct("key", "line_no")).alias("first"))
-        .select("fingerprint", "first", F.monotonically_increasing_id().alias("form"))
-    )
-    forest = materialize(_candidate_forest(forms, radius))
-    suspects = materialize(_fetch_lines(texts, forms, forest))
-    verified = materialize(_verify(_with_lines(forest, suspects), min_similarity))
-    grouped = materialize(_regroup(suspects.withColumn("group", F.col("form")), verified))
-    if verified.count() < forest.count():
-        bridges = _verify(_pairs_across_groups(grouped, radius, min_similarity), min_similarity)
-        grouped = materialize(_regroup(grouped.drop("line"), bridges.distinct()))
-    winners = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    loners = forms.join(suspects.select("form"), "form", "left_anti")
+    found = texts.select("key", F.inline(line_fingerprints("text", min_similarity)))
+    lines = materialize(found.withColumn("form", F.monotonically_increasing_id()))
+    firsts = F.min(F.struct("key", "line_no")).alias("first"), F.min("form").alias("form")
+    forms = materialize(lines.groupBy("digest").agg(*firsts).drop("digest"))
+    members = materialize(_bucket_members(lines, forms))
+    close = _are_close(radius, min_similarity)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        ends = "one.form", "other.form"
+        ordered = F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
+        links = materialize(pairs.where(close).select(*ordered).distinct())
+        suspects = materialize(_fetch_lines(texts, forms, links))
+        return materialize(_verify(_with_lines(links, suspects), min_similarity))
+
+    chains = verified(_neighbours_in_crowds(members))
+    bridges = verified(_pairs_across_groups(members, connected_components(chains)))
+    groups = connected_components(chains.union(bridges)).toDF("form", "group")
+    winners = forms.join(groups, "form").groupBy("group").agg(F.min("first").alias("first"))
+    loners = forms.join(groups, "form", "left_anti")
     return loners.select("first").union(winners.select("first"))
 
 
@@ -73,13 +98,75 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("first.key").agg(F.collect_list("first.line_no").alias("line_numbers"))
 
 
-def _candidate_forest(forms: DataFrame, radius: int) -> DataFrame:
-    """Links from each form to the first with its fingerprint, and between those of close ones."""
-    totals = F.min("form").alias("leader"), F.count("*").alias("forms")
-    leaders = materialize(forms.groupBy("fingerprint").agg(*totals))
-    shared = shuffle_lookup(forms, leaders.where(F.col("forms") > 1), ["fingerprint"], "inner")
-    stars = shared.where(F.col("form") != F.col("leader")).select("form", "leader")
-    return spanning_links(leaders.drop("forms"), radius, "leader").union(stars)
+def _bucket_members(lines: DataFrame, forms: DataFrame) -> DataFrame:
+    """A row for each key that a form shares with others, with its length and its sketch's bits."""
+    distinct = lookup(lines, forms.select("form"), ["form"], "inner")
+    sketches = distinct.select("form", "length", F.posexplode("sketches").alias("level", "sketch"))
+    keys = sketches.select("form", "level", "sketch.keys")
+    shared = materialize(_shared_keys(keys, forms.count()))
+    bits = [F.col("sketch.bits")[part].alias(name) for part, name in enumerate(_BITS)]
+    described = sketches.select("form", "level", "length", *bits)
+    return shared.join(described.hint("merge"), ["form", "level"]).drop("level")
+
+
+def _shared_keys(sketches: DataFrame, forms: int) -> DataFrame:
+    """The keys that occur more than once: their ``bucket``, its ``size`` and the form ``before``.
+
+    Most keys occur once, so they are shuffled as arrays, by ranges, instead of a row for each.
+    """
+    ranges = max(4 * shuffle_partitions(sketches.sparkSession), forms * KEYS // 2**19)
+    span = min(KEYS * 2**32 // ranges + 1, 2**30)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint32).reshape(-1, KEYS)
+            buckets = (keys + (np.arange(KEYS) << 32)).ravel()
+            parts = buckets // span
+            order = np.argsort(parts, kind="stable")
+            firsts = run_starts(parts[order])
+            sizes = np.diff(firsts, append=len(order))
+            columns = {name: batch[name].take(order // KEYS) for name in ("form", "level")}
+            columns["rest"] = (buckets[order] % span).astype(np.int32)
+            packed = {name: lists(values, sizes) for name, values in columns.items()}
+            yield pa.record_batch({"start": parts[order[firsts]] * span, **packed})
+
+    def repeated(part: pa.Table) -> pa.Table:
+        form, level, rest = (
+            part[name].combine_chunks().flatten().to_numpy() for name in ("form", "level", "rest")
+        )
+        order = np.argsort(rest)
+        sizes = np.diff(run_starts(rest[order]), append=len(order))
+        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        order = order[np.lexsort((form[order], rest[order]))]
+        leads = np.diff(rest[order].astype(np.int64), prepend=-1) != 0
+        return pa.table(
+            {
+                "bucket": rest[order].astype(np.int64) + part["start"][0].as_py(),
+                "size": np.repeat(sizes, sizes),
+                "form": form[order],
+                "level": level[order],
+                "before": pa.array(np.roll(form[order], 1), mask=leads),
+            }
+        )
+
+    arrays = "start long, form array<long>, level array<int>, rest array<int>"
+    rows = "bucket long, size long, form long, level int, before long"
+    return map_batches(sketches, pack, arrays).groupBy("start").applyInArrow(repeated, rows)
+
+
+def _are_close(radius: int, min_similarity: float) -> Column:
+    """Whether neither the lengths nor the bits of ``one`` and ``other`` rule out a link."""
+    one, other = F.col("one.length"), F.col("other.length")
+    flips = [F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _BITS]
+    near = F.abs(one - other) <= allowed_edits(F.greatest(one, other), min_similarity)
+    return near & (sum(map(F.bit_count, flips)) <= radius)
+
+
+def _neighbours_in_crowds(members: DataFrame) -> DataFrame:
+    """Each form of a crowded bucket as ``one``, with the form before it as ``other``."""
+    crowds = members.where(F.col("size") > _CROWD_FORMS)
+    earlier = crowds.withColumn("before", F.col("form"))
+    return crowds.alias("one").join(earlier.alias("other").hint("merge"), ["bucket", "before"])
 
 
 def _fetch_lines(texts: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
@@ -104,61 +191,20 @@ def _verify(pairs: DataFrame, min_similarity: float) -> DataFrame:
     return pairs.where(similar).select("source", "target")
 
 
-def _regroup(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the values of ``group`` that the links connect."""
-    components = connected_components(links).toDF("group", "component")
-    merged = shuffle_lookup(members, components, ["group"])
-    return merged.withColumn("group", F.coalesce("component", "group")).drop("component")
+def _pairs_across_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The forms, ``one`` and ``other``, that share a bucket and lie in different groups.
 
-
-def _pairs_across_groups(grouped: DataFrame, radius: int, min_similarity: float) -> DataFrame:
-    """The candidates that lie in different groups, ``source`` and ``target``, with their lines.
-
-    Cells of forms with one fingerprint and group are paired first, so that no pair is ever made
-    within a group, and none whose lengths alone rule it out.
+    ``one`` is never of a crowded bucket's largest group, so no pair is made within that group.
     """
-    cell, length = ["fingerprint", "group"], F.char_length("line")
-    cells = materialize(
-        grouped.groupBy(*cell).agg(
-            F.min("form").alias("cell"),
-            F.ceil(F.count("*") / _SLICE_FORMS).alias("slices"),
-            F.min(length).alias("shortest"),
-            F.max(length).alias("longest"),
-        )
-    )
-    pairs = _unsettled_fingerprints(cells, radius)
-    for end in ("source", "target"):
-        side = cells.select(F.col("fingerprint").alias(f"{end}_bits"), F.struct("*").alias(end))
-        pairs = pairs.join(side, f"{end}_bits")
-    one, other = F.col("source"), F.col("target")
-    pairs = pairs.where(
-        (one.group != other.group)
-        & ((one.fingerprint != other.fingerprint) | (one.group < other.group))
-        & (one.longest + 1 >= min_similarity * other.shortest)
-        & (other.longest + 1 >= min_similarity * one.shortest)
-    )
-    for end in ("source", "target"):
-        slices = F.explode(F.sequence(F.lit(0), F.col(end).slices - 1)).alias(f"{end}_slice")
-        pairs = pairs.select("*", F.col(end).cell.alias(f"{end}_cell"), slices).drop(end)
-    members = shuffle_lookup(grouped, cells, cell, "inner").select(
-        "cell", F.pmod(F.xxhash64("form"), F.col("slices")), "group", "line"
-    )
-    for end in ("source", "target"):
-        keys = [f"{end}_cell", f"{end}_slice"]
-        pairs = pairs.join(members.toDF(*keys, end, f"{end}_line"), keys)
-    return pairs
-
-
-def _unsettled_fingerprints(cells: DataFrame, radius: int) -> DataFrame:
-    """Close or equal fingerprints whose forms are not all in one group yet."""
-
-    def unsettled(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict:
-        bits, low, high = (rows[name].to_numpy() for name in ("fingerprint", "low", "high"))
-        differ = (low[left] != high[right]) | (high[left] != low[right])
-        return {"source_bits": bits[left[differ]], "target_bits": bits[right[differ]]}
-
-    extremes = F.min("group").alias("low"), F.max("group").alias("high")
-    ranges = materialize(cells.groupBy("fingerprint").agg(*extremes))
-    close = summarize_close_pairs(ranges, radius, unsettled, "source_bits long, target_bits long")
-    mixed = ranges.where(F.col("low") != F.col("high"))
-    return close.union(mixed.select("fingerprint", "fingerprint"))
+    grouped = lookup(members.drop("before"), components.toDF("form", "group"), ["form"])
+    grouped = grouped.withColumn("group", F.coalesce("group", "form"))
+    cells = grouped.where(F.col("size") > _CROWD_FORMS).groupBy("bucket", "group").count()
+    largest = materialize(cells.groupBy("bucket").agg(F.max_by("group", "count").alias("largest")))
+    settled = F.col("group").eqNullSafe(F.col("largest"))
+    marked = lookup(grouped, largest, ["bucket"]).withColumn("settled", settled)
+    slices = F.ceil(F.col("size") / _SLICE_FORMS)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    one = marked.where(~F.col("settled")).withColumn("slice", every_slice).alias("one")
+    other = marked.withColumn("slice", F.pmod(F.xxhash64("form"), slices)).alias("other")
+    pairs = one.join(other.hint("merge"), ["bucket", "slice"])
+    return pairs.where(F.col("other.settled") | (F.col("one.group") < F.col("other.group")))

@@ -8,20 +8,32 @@ from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from millwright.llm.columns import arrow_function, lists, records, text_function
+from millwright.llm.columns import arrow_function, lists, matrix_rows, records, text_function
 from millwright.llm.simhash import heavy_tailed_vote
-from millwright.llm.text import MULTIPLIER, WORD, Characters, Words, folding, run_starts, scramble
+from millwright.llm.text import MULTIPLIER, WORD, Characters, folding, scramble
 
+# A sketch has this many keys, each from the strongest voters of three of its bits.
+KEYS = 256 // 3
 # Long lines are compared this many characters at a time.
 _STRIP = 512
+# Up to this length, Spark's plain table of distances is faster than bit vectors in Python.
+_SHORT = 128
 
 
-def line_fingerprints(text: Column | str) -> Column:
-    """For each line with a word: ``line_no``, its normal form's ``digest`` and its SimHash."""
-    returns = "array<struct<line_no: long, digest: long, fingerprint: long>>"
-    return text_function(_fingerprint_lines, returns)(text)
+def line_fingerprints(text: Column | str, min_similarity: float) -> Column:
+    """For each line with a word: ``line_no``, its form's ``digest``, ``length`` and ``sketches``.
+
+    A sketch has the 256 ``bits`` of a SimHash of character n-grams, and ``keys`` to look it up by.
+    Longer lines get longer n-grams, since they share short ones by chance. A line has a sketch for
+    its own n and for that of any shorter line that could reach ``min_similarity`` with it.
+    """
+    sketch = "struct<bits: array<long>, keys: binary>"
+    returns = f"array<struct<line_no: long, digest: long, length: long, sketches: array<{sketch}>>>"
+    return text_function(lambda texts: _fingerprint_lines(texts, min_similarity), returns)(text)
 
 
 def normal_forms(text: Column | str, line_numbers: Column | str) -> Column:
@@ -39,15 +51,20 @@ def only_lines(text: Column | str, line_numbers: Column | str) -> Column:
 def are_similar(left: Column | str, right: Column | str, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the longer length is at least ``min_similarity``."""
 
-    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        verdicts = []
-        for one, other in zip(lefts.to_pylist(), rights.to_pylist(), strict=True):
-            allowed = (1 - min_similarity) * max(len(one), len(other)) + 1e-9
-            near = abs(len(one) - len(other)) <= allowed
-            verdicts.append(near and within_edits(one, other, int(allowed)))
-        return pa.array(verdicts, pa.bool_())
+    def compare(lefts: pa.Array, rights: pa.Array, limits: pa.Array) -> pa.Array:
+        pairs = zip(lefts.to_pylist(), rights.to_pylist(), limits.to_pylist(), strict=True)
+        return pa.array([None not in pair and within_edits(*pair) for pair in pairs], pa.bool_())
+
+    left, right = (F.col(line) if isinstance(line, str) else line for line in (left, right))
+    longer = F.greatest(F.char_length(left), F.char_length(right))
+    allowed, long = allowed_edits(longer, min_similarity), longer > _SHORT
+    by_bits = arrow_function(compare, "boolean")(F.when(long, left), F.when(long, right), allowed)
+    return F.when(long, by_bits).otherwise(F.levenshtein(left, right) <= allowed)
 
-    return arrow_function(compare, "boolean")(left, right)
+
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """By how many edits two similar lines may differ, given the length of the longer."""
+    return F.floor((1 - min_similarity) * longer + 1e-9)
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
@@ -134,30 +151,58 @@ def _shared_prefix(one: str, other: str) -> int:
     return low
 
 
-def _fingerprint_lines(texts: list[bytes]) -> pa.Array:
-    characters = Characters.of(texts)
-    words, breaks = Words.of(characters), np.flatnonzero(characters.codes == ord("\n"))
-    line_of_word = np.searchsorted(breaks, words.starts)
-    firsts = run_starts(line_of_word)
-    owners = words.owners[firsts]
-    sizes = np.diff(firsts, append=len(line_of_word))
-    positions = (np.arange(len(line_of_word)) - np.repeat(firsts, sizes)).astype(np.uint64)
-    digests = np.add.reduceat(scramble(words.hashes + positions * MULTIPLIER), firsts)
+def _fingerprint_lines(texts: list[bytes], min_similarity: float) -> pa.Array:
+    numbered = [[pair for pair in enumerate(_forms(text)) if pair[1]] for text in texts]
+    forms = [form for lines in numbered for _, form in lines]
+    lengths = np.array([len(form) for form in forms], np.int64)
+    digests = np.array([xxhash.xxh3_64_intdigest(form.encode()) for form in forms], np.uint64)
+    lowest, highest = _gram_width(np.floor(lengths * min_similarity)), _gram_width(lengths)
+    counts = highest - lowest + 1
+    bits, keys = np.empty((counts.sum(), 4), np.int64), np.empty((counts.sum(), KEYS), np.uint32)
+    for width in range(2, highest.max(initial=0) + 1):
+        if len(chosen := np.flatnonzero((lowest <= width) & (width <= highest))):
+            rows = (np.cumsum(counts) - 1 - highest + width)[chosen]
+            bits[rows], keys[rows] = _sketch([forms[number] for number in chosen], width)
+    packed = pa.array([row.tobytes() for row in keys], pa.binary())
     found = records(
-        line_no=line_of_word[firsts] - np.searchsorted(breaks, characters.bounds[owners]),
+        line_no=np.array([number for lines in numbered for number, _ in lines], np.int64),
         digest=digests.view(np.int64),
-        fingerprint=heavy_tailed_vote(words.hashes, firsts),
+        length=lengths,
+        sketches=lists(records(bits=matrix_rows(bits), keys=packed), counts),
     )
-    return lists(found, np.bincount(owners, minlength=len(texts)))
+    return lists(found, np.array([len(lines) for lines in numbered]))
+
+
+def _gram_width(lengths: np.ndarray) -> np.ndarray:
+    """2 for up to 4 characters, 3 for up to 16, 4 for up to 64, and so on."""
+    return 2 + np.searchsorted(4 ** np.arange(1, 17), lengths)
+
+
+def _sketch(forms: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits and keys of each form. The fewer n-grams it has, the more bits each votes on."""
+    padded = (" " * (width - 1)).join(["", *forms, ""])
+    grams = codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    for offset in range(1, width):
+        grams = grams[:-1] * MULTIPLIER + codes[offset:]
+    counts = np.array([len(form) + width - 1 for form in forms])
+    bits, voters = heavy_tailed_vote(scramble(grams), counts, ballots=4 ** max(0, 6 - width))
+    first, second, third = np.hsplit(voters[:, : 3 * KEYS], 3)
+    return bits, scramble((first * MULTIPLIER + second) * MULTIPLIER + third) >> 32
+
+
+def _forms(text: bytes) -> list[str]:
+    codes = Characters.of([text]).codes[:-1]
+    folded = folding(WORD).take(codes)
+    folded[codes == ord("\n")] = ord("\n")
+    lines = folded.tobytes().decode("utf-32-le").replace("\0", " ").split("\n")
+    return [" ".join(line.split()) for line in lines]
 
 
 def _normalize_lines(texts: pa.Array, line_numbers: pa.Array) -> pa.Array:
     forms = []
     for text, numbers in zip(texts.cast(pa.large_binary()), line_numbers.to_pylist(), strict=True):
         lines = text.as_py().split(b"\n")
-        for number in numbers:
-            folded = folding(WORD).take(Characters.of([lines[number]]).codes)
-            forms.append(" ".join(folded.tobytes().decode("utf-32-le").replace("\0", " ").split()))
+        forms += [_forms(lines[number])[0] for number in numbers]
     found = records(line_no=line_numbers.flatten(), line=pa.array(forms, pa.string()))
     return lists(found, line_numbers.value_lengths().to_numpy())
 

@@ -7,16 +7,12 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millwright.llm.text import MULTIPLIER, scramble
+from millwright.llm.text import scramble
 
 BITS = 64
 
 # For each value of a byte, the vote on each of its bits, lowest first.
 _VOTES_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1) * 2.0 - 1
-# Votes whose strengths follow a Pareto distribution of index 1/3, and rows of eight of them.
-_HEAVY_VOTES = np.outer(128**3 // np.arange(1, 129) ** 3, [-1, 1]).ravel()
-_BALLOT_BITS = 12
-_BALLOTS = _HEAVY_VOTES[scramble(~np.arange(2**_BALLOT_BITS, dtype=np.uint64))[:, None].view("u1")]
 
 
 def vote(
@@ -34,19 +30,29 @@ def vote(
     return fingerprints.view(np.int64).ravel()
 
 
-def heavy_tailed_vote(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Fingerprints for short texts, whose terms are the runs of ``hashes`` from ``firsts``.
+def heavy_tailed_vote(
+    hashes: np.ndarray, counts: np.ndarray, ballots: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Four fingerprints for each run of ``counts`` terms, and the strongest voter of each bit.
 
-    A term's hash gives it a strength as well as a sign on every bit (Li, Samorodnitsky and
-    Hopcroft, 2013). Few votes are then close, so replacing one of n terms flips about 64 / n bits
-    where equal strengths flip 29 / sqrt(n): two instead of five among thirty terms.
+    A term votes on ``ballots`` of the 256 bits. Its hash gives each vote a sign and a strength from
+    a Pareto distribution of index 1/3 (Li, Samorodnitsky and Hopcroft, 2013), so few votes are
+    close. A bit without a vote follows the next one that has any. Every run needs a term.
     """
-    fingerprints = np.empty((len(firsts), 8), np.uint8)
-    for place in range(8):
-        hashes = hashes * MULTIPLIER
-        votes = _BALLOTS.take((hashes >> BITS - _BALLOT_BITS).view(np.int64), axis=0)
-        fingerprints[:, place] = np.packbits(np.add.reduceat(votes, firsts) > 0, bitorder="little")
-    return fingerprints.view(np.int64).ravel()
+    draws = (scramble(~np.arange(ballots, dtype=np.uint64)) | 1)[:, None] * hashes
+    size, nobody = 256 * len(counts), np.iinfo(np.uint32).max
+    cells = ((draws >> 56).view(np.int64) + np.repeat(np.arange(0, size, 256), counts)).ravel()
+    ranks = (draws >> 24).astype(np.int32).ravel() | 1
+    roots = 1 / ranks
+    tally = np.bincount(cells, roots * roots * roots, size)
+    strongest = np.full(size, nobody, np.uint32)
+    np.minimum.at(strongest, cells, np.abs(ranks).view(np.uint32))
+    empty = np.flatnonzero(strongest == nobody)
+    while len(empty):
+        following = empty & ~255 | empty + 1 & 255
+        tally[empty], strongest[empty] = tally[following], strongest[following]
+        empty = empty[strongest[empty] == nobody]
+    return np.packbits(tally > 0).view(np.int64).reshape(-1, 4), strongest.reshape(-1, 256)
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -1,8 +1,9 @@
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
 
-from millwright.llm.line_dedup import deduplicate_lines
+from millwright.llm.line_dedup import MIN_SIMILARITY, deduplicate_lines
 from millwright.llm.lines import line_fingerprints, within_edits
 from tests.llm import by_hand
 from tests.llm.made_up import clashes_untouched, documents, odd_rows, prose, reworded, with_clashes
@@ -10,12 +11,21 @@ from tests.llm.plans import shuffles_of_the_first_input
 from tests.support import assert_same_rows, rows_of
 
 
-def fingerprints_by_place(table) -> dict[tuple[int, int], int]:
-    lines = table.select("doc_id", F.inline(line_fingerprints("text")))
-    return {(doc_id, number): value for doc_id, number, _, value in rows_of(lines)}
+def sketches_by_place(table) -> dict[tuple[int, int], list]:
+    lines = table.select("doc_id", F.inline(line_fingerprints("text", MIN_SIMILARITY)))
+    return {(row.doc_id, row.line_no): row.sketches for row in lines.collect()}
 
 
-def test_the_groups_are_those_of_verifying_every_close_pair(spark):
+def distance(ones: list, others: list) -> float:
+    """The differing bits of the nearest two sketches, for each 64 that they have."""
+    return min(sum(map(by_hand.distance, a.bits, b.bits)) for a in ones for b in others) / 4
+
+
+def similar(one: str, other: str) -> bool:
+    return within_edits(one, other, max(len(one), len(other)) // 5)
+
+
+def test_the_groups_are_those_of_verifying_every_pair(spark):
     random = Random(1)
     footer, phrase = prose(random, 60), prose(random, 6).split()
     pool = [reworded(random, footer, random.randint(0, 3)) for _ in range(120)]
@@ -26,15 +36,10 @@ def test_the_groups_are_those_of_verifying_every_close_pair(spark):
     random.shuffle(pool)
     rows = [(number, "\n".join(pool[number::40])) for number in range(40)]
     table = documents(spark, rows)
-    values = fingerprints_by_place(table)
-    forms = {(n, at): " ".join(by_hand.words(rows[n][1].split("\n")[at])) for n, at in values}
-
-    def linked(one: tuple, other: tuple) -> bool:
-        allowed = max(len(forms[one]), len(forms[other])) // 5
-        close = by_hand.distance(values[one], values[other]) <= 3
-        return close and within_edits(forms[one], forms[other], allowed)
-
-    removed = set(values) - set(map(min, by_hand.groups(list(values), linked)))
+    places = {(n, at): line for n, text in rows for at, line in enumerate(text.split("\n"))}
+    forms = {at: form for at, line in places.items() if (form := " ".join(by_hand.words(line)))}
+    groups = by_hand.groups(list(forms), lambda one, other: similar(forms[one], forms[other]))
+    removed = set(forms) - set(map(min, groups))
     expected = []
     for number, text in rows:
         lines = text.split("\n")
@@ -48,9 +53,40 @@ def test_most_lines_with_one_word_changed_have_close_fingerprints(spark):
     random = Random(2)
     lines = [prose(random, 40) for _ in range(300)]
     table = documents(spark, [(n, f"{x}\n{reworded(random, x)}") for n, x in enumerate(lines)])
-    values = fingerprints_by_place(table)
-    assert sum(by_hand.distance(values[n, 0], values[n, 1]) <= 3 for n in range(300)) >= 240
-    assert min(by_hand.distance(values[n, 0], values[n + 1, 0]) for n in range(299)) > 10
+    values = sketches_by_place(table)
+    assert sum(distance(values[n, 0], values[n, 1]) <= 3 for n in range(300)) >= 240
+    assert min(distance(values[n, 0], values[n + 1, 0]) for n in range(299)) > 10
+
+
+def test_near_copies_are_found_about_as_often_as_by_edit_similarity_alone(spark):
+    random = Random(3)
+
+    # The typing errors and dates are made up for the test.
+    def mistyped(line: str) -> str:
+        places = random.sample(range(len(line)), len(line) // 10)
+        return "".join("x" if at in places else letter for at, letter in enumerate(line))
+
+    def dated(line: str) -> str:
+        year, month, day = random.randint(1990, 2030), random.randint(1, 12), random.randint(1, 28)
+        return f"{line} {year} {month} {day}"
+
+    pairs = []
+    for words in (5, 7, 10, 15, 20, 60):
+        for _ in range(100):
+            a, b, c, d = (prose(random, words) for _ in range(4))
+            pairs += [
+                ((words, "one word"), a, reworded(random, a)),
+                ((words, "a fifth"), b, reworded(random, b, words // 5)),
+                ((words, "mistyped"), c, mistyped(c)),
+                ((words, "dated"), dated(d), dated(d)),
+            ]
+    table = documents(spark, [(n, f"{one}\n{other}") for n, (_, one, other) in enumerate(pairs)])
+    removed = dict(rows_of(deduplicate_lines(table).select("doc_id", "n_removed")))
+    wanted = {n: case for n, (case, one, other) in enumerate(pairs) if similar(one, other)}
+    found = Counter(case for n, case in wanted.items() if removed[n])
+    recall = {case: found[case] / count for case, count in Counter(wanted.values()).items()}
+    assert min(recall.values()) >= 0.95 and found.total() >= 0.99 * len(wanted), recall
+    assert not any(count for n, count in removed.items() if n not in wanted)
 
 
 def test_odd_rows(spark):
