@@ -57,24 +57,43 @@ def contamination_report(
 ) -> DataFrame:
     """For every row of ``documents``, what it holds of a benchmark (``item_id``, ``text``).
 
-    Returns ``doc_id``, ``contaminated``, the number ``n_items`` of leaked items and, for the best
-    covered of them, ``item_id``, ``coverage`` and the ``spans`` of its tiles in code points. The
-    last three are null for a clean document. Ties go to the lowest item id, and items with the
-    same words count once. Repeated documents get the same answer each.
+    Returns ``doc_id``, ``contaminated``, the number ``n_items`` of leaked items, the ``item_id``
+    and ``coverage`` of the best covered, and the distinct ``spans`` of the tiles of all of them, in
+    order and in code points. The last three are null for a clean document. Ties go to the lowest
+    item id, and items with the same words count once. Repeated documents get the same answer each.
+    ``leaked_items`` tells the items apart.
     """
     stretches, leaks = _find_leaks(documents, benchmark, rule)
-    ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "spans")
+    ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage")
     worst = leaks.groupBy("key").agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
-    return shuffle_lookup(stretches.select("key", "doc_id"), materialize(worst), ["key"]).select(
+    tiles = leaks.select("key", F.explode("spans").alias("span"))
+    spans = tiles.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    found = materialize(worst.join(spans, "key"))
+    return shuffle_lookup(stretches.select("key", "doc_id"), found, ["key"]).select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "best.item_id",
         "best.coverage",
-        "best.spans",
+        "spans",
     )
 
 
+def leaked_items(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
+    """``doc_id``, ``item_id``, ``coverage`` and ``spans`` for each document and item leaked in it.
+
+    Items with the same words are each listed under their own id. Repeated rows are listed once.
+    """
+    stretches, leaks = _find_leaks(documents, benchmark, rule)
+    holders = stretches.select("key", "doc_id").distinct()
+    digest = F.xxhash64(_whole_text(rule)["words"]).alias("digest")
+    names = benchmark.select("item_id", digest).distinct()
+    named = leaks.drop("item_id").join(holders, "key").join(names, "digest")
+    return named.select("doc_id", "item_id", "coverage", "spans")
+
+
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
@@ -107,8 +126,12 @@ def _find_leaks(
     return stretches, tiled.where(F.col("coverage") >= rule.min_coverage)
 
 
+def _whole_text(rule: LeakRule) -> Column:
+    return _stretches(rule.min_match, lambda hashes: np.ones(len(hashes), bool))
+
+
 def _distinct_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    whole = _stretches(rule.min_match, lambda hashes: np.ones(len(hashes), bool)).alias("whole")
+    whole = _whole_text(rule).alias("whole")
     return (
         benchmark.select("item_id", whole)
         .groupBy("whole.words", "whole.seeds")
@@ -167,7 +190,8 @@ def _tile(
     )
     pairs = bundles.select("key", F.inline(F.arrays_zip("pattern", "tiling")))
     coverage = (F.col("tiling.covered") / F.col("pattern.length")).alias("coverage")
-    return pairs.select("key", "pattern.item_id", coverage, "tiling.spans")
+    digest = F.xxhash64("pattern.words").alias("digest")
+    return pairs.select("key", "pattern.item_id", digest, coverage, "tiling.spans")
 
 
 def _words_reached(rule: LeakRule) -> Column:

@@ -1,9 +1,10 @@
+from itertools import accumulate
 from random import Random
 
 import pytest
 
 from millwright.llm import queries, tables
-from millwright.llm.decontamination import contamination_report, drop_contaminated
+from millwright.llm.decontamination import contamination_report, drop_contaminated, leaked_items
 from millwright.llm.tiling import tile_each
 from millwright.sources.literals import small_table
 from tests.llm import by_hand
@@ -52,7 +53,24 @@ def test_every_item_is_found_on_a_page_that_lists_the_whole_benchmark(spark):
     items = [prose(random, 30) for _ in range(5000)]
     benchmark = small_table(spark, enumerate(items), BENCHMARK_SCHEMA)
     [row] = contamination_report(documents(spark, [(1, "\n".join(items))]), benchmark).collect()
-    assert tuple(row) == (1, True, len(items), 0, 1.0, [(0, len(items[0]))])
+    starts = accumulate((len(item) + 1 for item in items), initial=0)
+    spans = [(start, start + len(item)) for start, item in zip(starts, items)]
+    assert tuple(row) == (1, True, len(items), 0, 1.0, spans)
+
+
+def test_each_leaked_item_has_its_own_coverage_and_spans(spark):
+    random = Random(5)
+    whole, part, rest, absent = (prose(random, words) for words in (10, 9, 3, 10))
+    text = f"{part}. Then: {whole}"
+    items = [(1, whole), (2, f"{part} {rest}"), (3, absent), (4, whole.upper())]
+    benchmark = small_table(spark, items, BENCHMARK_SCHEMA)
+    table = documents(spark, [(7, text), (7, text), (None, text), (8, rest)])
+    first, last = (0, len(part)), (len(text) - len(whole), len(text))
+    leaks = [(1, 1.0, [last]), (2, 0.75, [first]), (4, 1.0, [last])]
+    rows = leaked_items(table, benchmark).orderBy("doc_id", "item_id").collect()
+    assert rows == [(doc_id, *leak) for doc_id in (None, 7) for leak in leaks]
+    report = contamination_report(table, benchmark).orderBy("doc_id").collect()
+    assert [row.spans for row in report] == [[first, last]] * 3 + [None]
 
 
 @pytest.fixture
