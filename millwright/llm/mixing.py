@@ -35,6 +35,8 @@ from millwright.sources.scratch import materialize, scratch_scope
 
 _MEMBERSHIP = "n_tokens long, posteriors array<double>"
 _ROWS_PER_TASK = 100_000
+# Copies are made in runs of this many, so that a high rate needs no array of its size.
+_RUN_COPIES = 4096
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +46,8 @@ class MixSettings:
     """``budget`` is the mixture's tokens as a multiple of the corpus's.
 
     Tokens are what lies between ASCII white space. No document is used more than ``max_rate`` times
-    on average. The descent ends when no total is off, or still moves, by ``tolerance`` of the
-    corpus's tokens, or after ``max_steps``.
+    on average; ``math.inf`` lifts that ceiling. The descent ends when no total is off, or still
+    moves, by ``tolerance`` of the corpus's tokens, or after ``max_steps``.
     """
 
     budget: float = 1.0
@@ -105,9 +107,12 @@ class Mixture:
 
     def sample(self, documents: DataFrame) -> DataFrame:
         """The mixture itself: each row, unchanged, as many times as it has ``copies``."""
-        copy = unused_name(documents, "copy")
-        copies = F.array_repeat(F.lit(0), self._copies(self._assessment()["rate"]))
-        return documents.withColumn(copy, F.explode(copies)).drop(copy)
+        total, run, copy = (unused_name(documents, name) for name in ("total", "run", "copy"))
+        counted = documents.withColumn(total, self._copies(self._assessment()["rate"]))
+        runs = F.sequence(F.lit(0), F.col(total), F.lit(_RUN_COPIES))
+        copies = F.array_repeat(F.lit(0), F.least(F.col(total) - F.col(run), F.lit(_RUN_COPIES)))
+        repeated = counted.withColumn(run, F.explode(runs)).withColumn(copy, F.explode(copies))
+        return repeated.drop(total, run, copy)
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         """Take documents through the projected steps, with Nesterov's momentum."""
@@ -140,7 +145,7 @@ class Mixture:
                 return mixture
             if np.abs(mixture.expected - [previous, ahead]).max() <= slack:
                 break
-        logger.info("Expected tokens %s for the targets %s", mixture.expected, self.targets)
+        logger.warning("Expected tokens %s miss the targets %s", mixture.expected, self.targets)
         return mixture
 
     def _totals(self, members: DataFrame) -> np.ndarray:

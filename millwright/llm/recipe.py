@@ -1,11 +1,13 @@
 """How the ready-made queries and the corpus pipeline train their models and what they aim for."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.domains import DomainClassifier
 from millwright.llm.language_id import LanguageModel
-from millwright.llm.mixing import Mixture
+from millwright.llm.mixing import MixSettings, Mixture
 
 LOW_QUALITY = "low_quality"
 # Shares of the training tokens: half English, the other languages lifted, and a trace of junk.
@@ -28,7 +30,7 @@ def language_model(documents: DataFrame) -> LanguageModel:
 
 
 def domain_mixture(documents: DataFrame, labels: DataFrame) -> Mixture:
-    """Fit the documents to ``DOMAIN_WEIGHTS``.
+    """Fit the documents to ``DOMAIN_WEIGHTS``, repeating a rare domain as often as that takes.
 
     A labelled document's domain is ``low_quality`` if it is marked so, and otherwise its language.
     """
@@ -36,7 +38,8 @@ def domain_mixture(documents: DataFrame, labels: DataFrame) -> Mixture:
     marks = labels.select("doc_id", "quality").dropna().distinct()
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
     domains = languages.join(marks, "doc_id").select("doc_id", domain)
-    return Mixture.fit(documents, DomainClassifier.fit(documents, domains), DOMAIN_WEIGHTS)
+    classifier = DomainClassifier.fit(documents, domains)
+    return Mixture.fit(documents, classifier, DOMAIN_WEIGHTS, MixSettings(max_rate=math.inf))
 
 
 def _fold(folds: int) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from millwright.llm import queries, recipe
 from millwright.llm.domains import DomainClassifier
 from millwright.llm.mixing import MixSettings, Mixture
+from millwright.sources.literals import small_table
 from tests.llm.made_up import clashes_untouched, documents, odd_rows, prose, with_clashes
 
 
@@ -57,6 +58,25 @@ def test_a_domain_that_runs_short_is_used_to_the_ceiling(corpus, classifier):
     assert {row.rate for row in rows if row.lang == "en"} == {0}
 
 
+def test_the_recipe_lifts_a_rare_language_to_its_whole_share(spark):
+    random = Random(2)
+    languages = ["en"] * 396 + ["de"] * 4
+    table = documents(spark, [(n, prose(random, 40, x), x) for n, x in enumerate(languages)])
+    labels = small_table(spark, [(n, 1) for n in range(400)], "doc_id long, quality long")
+    mixture = recipe.domain_mixture(table, labels)
+    rows = mixture.assess(table).collect()
+    weights = np.array([recipe.DOMAIN_WEIGHTS[lang] for lang in ("de", "en")])
+    assert expected_tokens(rows) == pytest.approx(16_000 * weights / weights.sum(), rel=1e-3)
+    sample = Counter(row.doc_id for row in mixture.sample(table).collect())
+    assert sample == +Counter({row.doc_id: row.copies for row in rows})
+
+
+@pytest.mark.parametrize("rate", [0, 4096, 10_000])
+def test_every_copy_is_made_at_any_rate(corpus, classifier, rate):
+    mixture = Mixture.fit(corpus, classifier, {}, MixSettings(budget=rate, max_rate=np.inf))
+    assert mixture.sample(corpus.limit(2)).count() == 2 * rate
+
+
 def test_odd_rows_and_a_classifier_without_domains(spark, corpus, classifier):
     table = with_clashes(documents(spark, odd_rows()))
     mixture = Mixture.fit(table, classifier, {"en": 1}, MixSettings(tolerance=1e-3))
