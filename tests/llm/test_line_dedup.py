@@ -1,8 +1,12 @@
 from collections import Counter
+from itertools import combinations, pairwise
 from random import Random
+from string import ascii_lowercase
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from millwright.llm import line_dedup
 from millwright.llm.line_dedup import MIN_SIMILARITY, deduplicate_lines
 from millwright.llm.lines import line_fingerprints, within_edits
 from tests.llm import by_hand
@@ -89,6 +93,47 @@ def test_near_copies_are_found_about_as_often_as_by_edit_similarity_alone(spark)
     assert not any(count for n, count in removed.items() if n not in wanted)
 
 
+def test_unrelated_lines_are_told_apart_without_a_table_of_distances(monkeypatch):
+    random = Random(4)
+    monkeypatch.setattr("millwright.llm.lines.within_band", lambda *_: 1 / 0)
+    words = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 8))) for _ in range(200)]
+    lines = [" ".join(random.choices(words, k=80)) for _ in range(100)]
+    assert not any(similar(one[:250], other[:240]) for one, other in pairwise(lines))
+
+
+def test_lines_at_the_very_limit_of_edits_are_still_similar():
+    random = Random(5)
+    for _ in range(2000):
+        line, edits = prose(random, random.randint(1, 30)), random.randint(0, 20)
+        # The typing errors are made up for the test.
+        edited, slips = line, random.sample([("#", 0), ("#", 1), ("", 1)], random.randint(1, 3))
+        for added, dropped in random.choices(slips, k=edits):
+            at = random.choice([0, len(edited), random.randint(0, len(edited))])
+            edited = edited[:at] + added + edited[at + dropped :]
+        assert within_edits(line, edited, edits)
+
+
+def test_slices_give_each_close_pair_once_however_they_are_batched():
+    random = Random(6)
+    rows = [
+        {"bucket": random.randrange(5), "slice": 0, "length": length, "form": form}
+        | {"group": form // 2, "settled": False, "home": True, "shortest": length - length // 5}
+        | {f"bits_{part}": random.getrandbits(64) - 2**63 for part in range(4)}
+        for form, length in enumerate(random.choices(range(20, 60), k=200))
+    ]
+    rows.sort(key=lambda row: (row["bucket"], row["length"]))
+    expected = [
+        sorted([a["form"], b["form"]])
+        for a, b in combinations(rows, 2)
+        if a["bucket"] == b["bucket"] and a["group"] != b["group"] and a["length"] >= b["shortest"]
+        if sum(by_hand.distance(a[f"bits_{part}"], b[f"bits_{part}"]) for part in range(4)) <= 125
+    ]
+    for size in (1, 7, 200):
+        batches = pa.Table.from_pylist(rows).to_batches(size)
+        pairs = pa.Table.from_batches(line_dedup._pairs_across_groups(125, batches))
+        assert sorted(map(sorted, rows_of(pairs))) == sorted(expected) != []
+
+
 def test_odd_rows(spark):
     rows = [(2, "Read more!\n\nown words\nREAD  MORE"), (3, "read, more\r"), *odd_rows()]
     rewritten = deduplicate_lines(with_clashes(documents(spark, rows)))
