@@ -43,7 +43,7 @@ _FOREST_OPTIONS = {
     "max_depth": "most levels in a tree",
     "max_bins": "most candidate thresholds per feature",
     "seed": "decides the split and the samples",
-    "partitions": "tasks that hold the training rows, up to a million each",
+    "partitions": "tasks that hold a small training set; a large one takes as many as it needs",
     "max_fit_rows": "fit on a sample of at most this many rows",
 }
 
