@@ -2,15 +2,19 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millwright.jobs.feature_store import FeatureStore, Partitioning
 from millwright.jobs.retention import superseded_versions
 from millwright.operators.features import machine_features
 from millwright.schema import FEATURE_TABLE_FIELDS
+from millwright.settings import MAX_BROADCAST_BYTES, MIN_SPLIT_ROWS
 from millwright.sources import versions
+from millwright.sources.scratch import materialize
 from tests import by_hand
+from tests.llm.plans import shuffles_of_the_first_input
 from tests.made_up import odd_readings, reading, readings_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 
 @pytest.mark.parametrize("window_rows", [1, 5, 12])
@@ -95,3 +99,19 @@ def test_files_that_are_already_merged_are_skipped(spark, tmp_path):
         assert_same_rows(stored_features(store), by_hand.features(offered))
     copies = store.read().where("temperature = 61").select("file_name", "temp_mean_5")
     assert_same_rows(copies, [("z.parquet", 60.5), ("a.parquet", 182 / 3)])
+
+
+def test_a_large_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
+    rows = [reading(hour, f"m{number}", 60.0 + hour) for hour in range(50) for number in range(40)]
+    store, plans, write = FeatureStore(spark, tmp_path), [], DataFrameWriter.partitionBy
+
+    def watched(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        plans.append(writer._df)
+        return write(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", watched)
+    with configured(spark, {MIN_SPLIT_ROWS.name: "100", MAX_BROADCAST_BYTES.name: "0"}):
+        for arrival in (rows[1000:], rows[:1000]):
+            store.merge(materialize(readings_table(spark, arrival)))
+        assert list(map(shuffles_of_the_first_input, plans)) == [1, 1]
+    assert_same_rows(stored_features(store), by_hand.features(rows))
