@@ -101,6 +101,17 @@ def test_files_that_are_already_merged_are_skipped(spark, tmp_path):
     assert_same_rows(copies, [("z.parquet", 60.5), ("a.parquet", 182 / 3)])
 
 
+def test_revised_rows_are_replaced_without_shuffling_the_table(spark, tmp_path):
+    rows = [reading(hour / 100, "m", 60.0 + hour % 7) for hour in range(5000)]
+    store = FeatureStore(spark, tmp_path)
+    for arrival in (rows[2:], rows[1:2], rows[:1]):
+        store.merge(readings_table(spark, arrival))
+    with configured(spark, {MAX_BROADCAST_BYTES.name: "10000"}):
+        current = stored_features(store)
+        assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(current, by_hand.features(rows))
+
+
 def test_a_large_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     rows = [reading(hour, f"m{number}", 60.0 + hour) for hour in range(50) for number in range(40)]
     store, plans, write = FeatureStore(spark, tmp_path), [], DataFrameWriter.partitionBy
