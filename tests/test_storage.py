@@ -1,5 +1,6 @@
 """Versioned outputs, the ledger and scratch space."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from millwright.jobs.ledger import Ledger
 from millwright.jobs.retention import superseded_versions
 from millwright.sources.folders import OwnFolder
 from millwright.sources.literals import small_table
-from millwright.sources.scratch import scratch_folder, scratch_scope, shared_root
+from millwright.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from millwright.sources.versions import VERSIONS_KEPT, NothingStoredError, StoredTable, Versions
 from tests.support import assert_same_rows, hours, rows_of
 
@@ -113,3 +114,24 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(configured) == "hdfs:/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def shuffle_files_left(spark, write) -> set[Path]:
+    """The new shuffle files that are still there shortly after ``write`` stored shuffled rows."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = files()
+    write(spark.range(1000, numPartitions=2).repartition(3, "id"))
+    deadline = time.monotonic() + 5
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return files() - before
+
+
+def test_storing_an_intermediate_result_frees_its_shuffle_files(spark):
+    settings = spark.conf.getAll
+    assert not shuffle_files_left(spark, materialize)
+    assert spark.conf.getAll == settings
