@@ -135,3 +135,9 @@ def test_storing_an_intermediate_result_frees_its_shuffle_files(spark):
     settings = spark.conf.getAll
     assert not shuffle_files_left(spark, materialize)
     assert spark.conf.getAll == settings
+
+
+def test_replacing_a_table_frees_its_shuffle_files(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    assert not shuffle_files_left(spark, table.replace)
+    assert table.read().count() == 1000
