@@ -107,7 +107,8 @@ def _forecast(
     start = F.unix_date(F.lit(first_day).cast("date")).cast("bigint") * (24 * HOUR)
     earlier, later = rows.where(now + horizon < start), rows.where(now >= start)
     try:
-        scored = materialize(_fit(earlier, settings).score(later))
+        scored = _fit(earlier, settings).score(later)
+        scored = materialize(scored.select("machine_id", "timestamp", LABEL, "probability"))
     except TooFewLabelsError:
         scored = later.withColumn("probability", F.lit(None).cast("double"))
     return scored.select(

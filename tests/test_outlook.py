@@ -77,3 +77,11 @@ def test_held_out_machines_are_scored_but_not_learned(spark, fitted_on):
     assert all(row[4:] == (None,) * 6 for row in trained)
     assert all((row.tp + row.fn, row.fp + row.tn) == (6, 24) for row in held_out)
     assert held_out[0].pooled_auc > 0.9
+
+
+def test_a_forecast_stores_its_scores_without_the_features(spark, monkeypatch):
+    stored, materialize = [], outlook.materialize
+    monkeypatch.setattr(outlook, "materialize", lambda t: stored.append(t) or materialize(t))
+    rows = [reading(hour, "m", 60.0, failure=int(hour % 12 == 0)) for hour in range(24 * 3)]
+    outlook.failure_forecast(readings_table(spark, rows), 3, 1, SMALL_FOREST)
+    assert stored[-1].columns == ["machine_id", "timestamp", "failure", "probability"]
