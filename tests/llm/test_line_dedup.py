@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millwright.llm import line_dedup
 from millwright.llm.line_dedup import MIN_SIMILARITY, deduplicate_lines
 from millwright.llm.lines import line_fingerprints, within_edits
+from millwright.sources.scratch import materialize
 from tests.llm import by_hand
 from tests.llm.made_up import clashes_untouched, documents, odd_rows, prose, reworded, with_clashes
 from tests.llm.plans import shuffles_of_the_first_input
@@ -147,3 +148,13 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
+
+
+def test_keys_shuffled_in_passes_give_the_buckets_of_a_single_pass(spark, monkeypatch):
+    texts = [(number, f"Page {number} of the made-up manual for the pump") for number in range(20)]
+    table = spark.createDataFrame(texts, "form long, text string")
+    lines = materialize(table.select("form", F.inline(line_fingerprints("text", MIN_SIMILARITY))))
+    assert line_dedup._PASS_KEYS < line_dedup.KEYS
+    in_passes = sorted(rows_of(line_dedup._bucket_members(lines, lines)))
+    monkeypatch.setattr(line_dedup, "_PASS_KEYS", line_dedup.KEYS)
+    assert in_passes and in_passes == sorted(rows_of(line_dedup._bucket_members(lines, lines)))
