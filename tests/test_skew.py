@@ -1,7 +1,7 @@
 """Hot keys: the results stay exact, and the work is really spread."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +155,15 @@ def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark):
         assert largest_partition_share(lookup(rows, table, ["key"], "inner")) < 0.12
         plan = lookup(table.select("key"), table, ["key"])._jdf.queryExecution().executedPlan()
         assert "Broadcast" not in plan.toString()
+
+
+@pytest.mark.parametrize("hot_rows", [0, 12_000])
+def test_sorting_tasks_follow_the_rows_and_not_the_sessions_partitions(spark, hot_rows):
+    rows = spark.range(24_000).selectExpr("id", f"if(id < {hot_rows}, -1, id div 10) AS key")
+    limits = {settings.MAX_SORT_ROWS.name: "500", settings.MIN_SPLIT_ROWS.name: "100"}
+    with configured(spark, limits):
+        placed = over_series(rows, ["key"], ["id"], {"place": position()})
+        found = rows_of(placed.select("id", "place", F.spark_partition_id()))
+    expected = [(row, (row if row < hot_rows else row % 10) + 1) for row in range(24_000)]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(task for *_, task in found).values()) < 1_000
