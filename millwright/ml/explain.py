@@ -1,11 +1,14 @@
 """Which sensor is behind an alarm, for the technician who gets it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.ml.forest import FailureModel
 from millwright.ml.matrix import with_model_features
 from millwright.schema import MODEL_FEATURES, ROLLING_PREFIXES, SENSORS, rolling_name
+from millwright.settings import MAX_SORT_ROWS
 
 # The sensor that each feature is made from.
 SENSOR_OF = {sensor: sensor for sensor in SENSORS} | {
@@ -13,6 +16,38 @@ SENSOR_OF = {sensor: sensor for sensor in SENSORS} | {
     for sensor in ROLLING_PREFIXES
     for statistic in ("mean", "std")
 }
+# The shares of a sample this large between which the median is all but sure to lie.
+_SAMPLE_ROWS = 100_000
+_BAND = [0.49, 0.51]
+_BAND_STEPS = 2_000
+
+
+def approximate_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+    """The median of each column over all its values; None if it has none.
+
+    Sketching is slow, so a large table's values are sketched only within a band around the median
+    of a sample, and merely counted outside it. A median that the band misses is sketched in full.
+    """
+    medians, total = {}, rows.count()
+    if total > MAX_SORT_ROWS.of(rows.sparkSession):
+        sample = rows.sample(min(1.0, _SAMPLE_ROWS / total), seed=0)
+        bands = sample.agg(*(F.percentile_approx(name, _BAND) for name in names)).first()
+        summaries = rows.agg(*map(_band_summary, names, bands)).first()
+        for name, (count, below, within, steps) in zip(names, summaries, strict=True):
+            if below < count / 2 <= below + within:
+                medians[name] = steps[round((count / 2 - below) / within * _BAND_STEPS)]
+    if missed := [name for name in names if name not in medians]:
+        sketches = (F.percentile_approx(name, 0.5).alias(name) for name in missed)
+        medians |= rows.agg(*sketches).first().asDict()
+    return medians
+
+
+def _band_summary(name: str, band: Sequence[float] | None) -> Column:
+    value, (low, high) = F.col(name), band or (0.0, 0.0)
+    within = F.when(value.between(low, high), value)
+    shares = F.expr(f"array({', '.join(f'{n / _BAND_STEPS}D' for n in range(_BAND_STEPS + 1))})")
+    counts = F.count(value), F.count_if(value < low), F.count(within)
+    return F.struct(*counts, F.percentile_approx(within, shares))
 
 
 def explain_alarms(features: DataFrame, model: FailureModel) -> DataFrame:
@@ -21,14 +56,11 @@ def explain_alarms(features: DataFrame, model: FailureModel) -> DataFrame:
     The row is scored again with the sensor's ``value`` and rolling statistics set to the table's
     approximate medians. ``contribution`` is how far the probability then falls. Sensors can stand
     in for each other, so contributions need not add up. Repeated rows are each explained, and a
-    table without alarms gives no rows. ``features`` is read twice and never shuffled.
+    table without alarms gives no rows. ``features`` is read several times and never shuffled.
     """
     rows = with_model_features(features).select("machine_id", "timestamp", *MODEL_FEATURES)
-    medians = rows.agg(*(F.percentile_approx(name, 0.5) for name in MODEL_FEATURES)).first()
-    typical = {
-        name: F.lit(median).cast("double")
-        for name, median in zip(MODEL_FEATURES, medians, strict=True)
-    }
+    medians = approximate_medians(rows, MODEL_FEATURES)
+    typical = {name: F.lit(median).cast("double") for name, median in medians.items()}
     cases = [
         F.struct(
             F.lit(sensor).alias("sensor"),
@@ -37,10 +69,10 @@ def explain_alarms(features: DataFrame, model: FailureModel) -> DataFrame:
         )
         for sensor in SENSORS
     ]
-    alarms = model.score(rows).where(F.col("prediction") == 1)
-    by_sensor = alarms.select(
-        *rows.columns, F.col("probability").alias("alarm"), F.inline(F.array(*cases))
-    )
+    # Drops the other rows like a filter, for which Spark would score each alarm a second time.
+    if_alarm = F.inline(F.when(F.col("prediction") == 1, F.array(*cases)))
+    alarm = F.col("probability").alias("alarm")
+    by_sensor = model.score(rows).select(*rows.columns, alarm, if_alarm)
     calmed = {
         name: F.when(F.col("sensor") == sensor, typical[name]).otherwise(F.col(name))
         for name, sensor in SENSOR_OF.items()

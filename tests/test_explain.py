@@ -1,17 +1,20 @@
 """Alarms explained by sensor."""
 
+from dataclasses import replace
 from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
+from millwright.ml import explain
 from millwright.ml.explain import explain_alarms
 from millwright.ml.forest import fit_with_holdout
 from millwright.operators.features import machine_features
 from millwright.schema import SENSORS
+from millwright.settings import MAX_SORT_ROWS
 from millwright.sources.scratch import materialize
 from tests.made_up import SMALL_FOREST, learnable_readings, readings_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +52,23 @@ def test_a_contribution_is_what_scoring_with_medians_takes_away(features, model)
 
 def test_no_rows_give_no_explanations(features, model):
     assert explain_alarms(features.limit(0), model).collect() == []
+
+
+def test_rows_are_scored_once_as_they_are_and_once_calmed(features):
+    model = fit_with_holdout(features, replace(SMALL_FOREST, binned_above=0)).model
+    plan = explain_alarms(features, model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("vote(") == 2
+
+
+@pytest.mark.parametrize("band", [[0.49, 0.51], [0.1, 0.2]])
+def test_medians_of_a_large_table_hold_wherever_the_band_lies(spark, monkeypatch, band):
+    monkeypatch.setattr(explain, "_BAND", band)
+    rows = spark.range(5_001).selectExpr(
+        "double(id * id) AS skewed",
+        "double(id % 3) AS tied",
+        "if(id <= 100, double(id), NULL) AS sparse",
+        "double(NULL) AS absent",
+    )
+    with configured(spark, {MAX_SORT_ROWS.name: "1000"}):
+        medians = explain.approximate_medians(rows, rows.columns)
+    assert medians == {"skewed": 2_500**2, "tied": 1, "sparse": 50, "absent": None}
