@@ -8,7 +8,7 @@ from millwright.jobs.feature_store import FeatureStore, Partitioning
 from millwright.jobs.retention import superseded_versions
 from millwright.operators.features import machine_features
 from millwright.schema import FEATURE_TABLE_FIELDS
-from millwright.settings import MAX_BROADCAST_BYTES, MIN_SPLIT_ROWS
+from millwright.settings import MAX_BROADCAST_BYTES, MAX_SORT_ROWS, MIN_SPLIT_ROWS
 from millwright.sources import versions
 from millwright.sources.scratch import materialize
 from tests import by_hand
@@ -126,3 +126,16 @@ def test_a_large_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
             store.merge(materialize(readings_table(spark, arrival)))
         assert list(map(shuffles_of_the_first_input, plans)) == [1, 1]
     assert_same_rows(stored_features(store), by_hand.features(rows))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_the_tasks_of_a_merge_follow_its_rows(spark, tmp_path, broadcast_bytes):
+    rows = [reading(hour, f"m{number}", 60.0 + hour) for hour in range(10) for number in range(400)]
+    store = FeatureStore(spark, tmp_path)
+    limits = {MIN_SPLIT_ROWS.name: "100", MAX_SORT_ROWS.name: "250"}
+    with configured(spark, {**limits, MAX_BROADCAST_BYTES.name: broadcast_bytes}):
+        for arrival in (rows[2000:], rows[:2000]):
+            store.merge(materialize(readings_table(spark, arrival)))
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/*/*.parquet")]
+    assert sum(written) == 6000 and max(written) < 500
+    assert_same_rows(stored_features(store), by_hand.features(rows))
