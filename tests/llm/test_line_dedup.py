@@ -3,6 +3,7 @@ from itertools import combinations, pairwise
 from random import Random
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -158,3 +159,30 @@ def test_keys_shuffled_in_passes_give_the_buckets_of_a_single_pass(spark, monkey
     in_passes = sorted(rows_of(line_dedup._bucket_members(lines, lines)))
     monkeypatch.setattr(line_dedup, "_PASS_KEYS", line_dedup.KEYS)
     assert in_passes and in_passes == sorted(rows_of(line_dedup._bucket_members(lines, lines)))
+
+
+def test_only_lines_with_a_candidate_are_stored_and_not_once_for_each_key(spark):
+    random = Random(7)
+    # Unrelated runs of letters and near copies of a few, made up for the test.
+    texts = ["".join(random.choices(ascii_lowercase, k=120)) for _ in range(300)]
+    texts += [f"{text}s" for text in texts[:20]]
+    table = spark.createDataFrame(list(enumerate(texts)), "form long, text string")
+    lines = materialize(table.select("form", F.inline(line_fingerprints("text", MIN_SIMILARITY))))
+    members = [row.form for row in line_dedup._bucket_members(lines, lines).collect()]
+    assert sorted(members) == [*range(20), *range(300, 320)]
+
+
+def test_sifting_keeps_just_the_close_entries_and_all_of_a_large_bucket(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SIFTED_FORMS", 50)
+    monkeypatch.setattr(line_dedup, "_STEP_PAIRS", 16)
+    random, entries = np.random.default_rng(8), np.zeros(400, line_dedup._ENTRY)
+    entries["form"], entries["length"] = np.arange(400), random.integers(20, 60, 400)
+    entries["bits"] = random.integers(2**64, size=(400, 4), dtype=np.uint64)
+    entries["rest"][51:] = random.integers(1, 60, 349)
+    expected = set(range(51))
+    for a, b in combinations(np.sort(entries, order=["length", "form"]), 2):
+        comparable = a["rest"] == b["rest"] and a["length"] >= b["length"] - b["length"] // 5
+        if comparable and np.bitwise_count(a["bits"] ^ b["bits"]).sum() <= 120:
+            expected |= {a["form"], b["form"]}
+    assert 100 < len(expected) < 300
+    assert sorted(line_dedup._with_candidates(entries, 120, 0.8)["form"]) == sorted(expected)
