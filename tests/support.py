@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright import settings
@@ -42,6 +43,18 @@ def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
                 spark.conf.set(name, value)
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a running count of the rows that all passes have read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave a checkpoint as a crash just after the last micro-batch's work would have."""
     commits = output / "_checkpoint" / "commits"

@@ -14,7 +14,7 @@ from millwright.sources.scratch import materialize
 from tests import by_hand
 from tests.llm.plans import shuffles_of_the_first_input
 from tests.made_up import odd_readings, reading, readings_table
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, configured, counting_reads, hours, rows_of
 
 
 @pytest.mark.parametrize("window_rows", [1, 5, 12])
@@ -139,3 +139,43 @@ def test_the_tasks_of_a_merge_follow_its_rows(spark, tmp_path, broadcast_bytes):
     written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/*/*.parquet")]
     assert sum(written) == 6000 and max(written) < 500
     assert_same_rows(stored_features(store), by_hand.features(rows))
+
+
+@pytest.mark.parametrize(("rig_rows", "passes"), [(0, 2), (600, 3)], ids=["even", "hot"])
+def test_a_merge_makes_few_passes_over_its_readings(spark, tmp_path, rig_rows, passes):
+    rows = [reading(hour, f"m{number}", 60.0 + hour) for hour in range(10) for number in range(21)]
+    rows += [reading(place / 30, "rig", 60.0 + place % 7) for place in range(rig_rows)]
+    store, cached_before = FeatureStore(spark, tmp_path), set(spark._jsc.getPersistentRDDs())
+    with configured(spark, {MIN_SPLIT_ROWS.name: "100"}):
+        for arrival in (rows[::2], rows[1::2]):
+            readings, rows_read = counting_reads(readings_table(spark, arrival))
+            store.merge(readings)
+            assert rows_read.value == passes * len(arrival)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_before
+    assert_same_rows(stored_features(store), by_hand.features(rows))
+
+
+def test_a_reader_finds_the_replaced_rows_once_and_not_for_each_action(spark, tmp_path):
+    rows, store = [reading(1, "m", 61.0), reading(0, "m", 60.0)], FeatureStore(spark, tmp_path)
+    for row in rows:
+        store.merge(readings_table(spark, [row]))
+    current = stored_features(store)
+    assert "Window" not in current._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(current, by_hand.features(rows))
+
+
+def test_files_without_a_clean_reading_count_as_merged_but_have_no_slice(spark, tmp_path):
+    rows = [
+        *[reading(1, "m", file_name="twice.parquet")] * 2,
+        reading(None, "m", file_name=None),
+        reading(2, "", file_name=""),
+        reading(0, "m", None, file_name="incomplete.parquet"),
+        reading(0, None, file_name="unkeyed.parquet"),
+    ]
+    store = FeatureStore(spark, tmp_path)
+    for arrival in ([], rows):
+        store.merge(readings_table(spark, arrival))
+        assert_same_rows(store.files(), {row[-1:] for row in arrival})
+        assert_same_rows(stored_features(store), by_hand.features(arrival))
+    index = spark.read.parquet(f"{store.versions.published()[2]}/index")
+    assert_same_rows(index, [("m", 2, hours(1)), ("m", 1, None), ("", 1, hours(2))])
