@@ -179,3 +179,16 @@ def test_files_without_a_clean_reading_count_as_merged_but_have_no_slice(spark,
         assert_same_rows(stored_features(store), by_hand.features(arrival))
     index = spark.read.parquet(f"{store.versions.published()[2]}/index")
     assert_same_rows(index, [("m", 2, hours(1)), ("m", 1, None), ("", 1, hours(2))])
+
+
+def test_new_files_are_picked_from_the_offered_readings_in_one_pass(spark, tmp_path):
+    rows = [*odd_readings(80, seed=7), reading(3, "rig", file_name=None)]
+    known = [row for row in rows if row[-1] and row[-1] < "batch5"]
+    store = FeatureStore(spark, tmp_path)
+    store.merge(readings_table(spark, known))
+    for _ in range(2):
+        offered, rows_read = counting_reads(readings_table(spark, rows))
+        store.merge_new_files(offered)
+        assert rows_read.value == len(rows)
+    # A reading without a file name is never known, so it is merged each time.
+    assert_same_rows(stored_features(store), by_hand.features(rows + rows[-1:]))
