@@ -48,6 +48,14 @@ def test_the_default_forest_finds_the_failures_of_the_sample_plant(spark, data_r
     assert telling > max(shares["pressure"], shares["usage_hours"])
 
 
+def test_the_rows_of_a_split_are_not_counted_again(spark, monkeypatch):
+    odd = [*READINGS[:7], reading(None, failure=1), reading(7, None), reading(8, "m", None)]
+    table = materialize(machine_features(readings_table(spark, READINGS + odd)))
+    monkeypatch.setattr(type(table), "count", lambda _: pytest.fail("A pass only to count rows."))
+    fit = fit_with_holdout(table, SMALL_FOREST)
+    assert fit.model.record["fit_rows"] == fit.train_rows == 313
+
+
 def test_a_model_scores_the_same_after_refitting_or_reloading(spark, features, tmp_path):
     # A session that has been observed cannot be serialized, and so must not be part of the model.
     spark.range(1).observe(Observation(), F.count("*")).collect()
